@@ -148,3 +148,27 @@ def approx_rating_quantiles_per_movie(spark: SparkSession, base: str) -> DataFra
     q = profiles.approx_quantiles(clean_ratings(spark, base), "movie_id", "rating", [0.5, 0.9])
     return q.select("movie_id", F.col("q")[0].alias("median_rating"), F.col("q")[1].alias("p90_rating"),
                     F.col("n").alias("n_ratings"))
+
+
+MERGE_RECORD_SQL = f"""
+WITH v AS (SELECT *, CAST(to_timestamp(floor(epoch_us(ingested_at) / 86400000000) * 86400) AS DATE) AS batch_date
+           FROM ({VALID_RATINGS_SQL}) x),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_date, user_id, movie_id
+                                                  ORDER BY rated_at DESC, ingested_at DESC, rating DESC) AS rn FROM v) t
+      WHERE rn = 1),
+o AS (SELECT b.*, (SELECT max_by(struct_pack(r := p.rated_at, i := p.ingested_at, g := p.rating), (p.rated_at, p.ingested_at, p.rating))
+                   FROM b p WHERE p.user_id = b.user_id AND p.movie_id = b.movie_id AND p.batch_date < b.batch_date) AS prev
+      FROM b)
+SELECT batch_date, (SELECT count(*) FROM v WHERE v.batch_date = o.batch_date) AS n_valid,
+       count(*) FILTER (WHERE prev IS NULL) AS n_inserted,
+       count(*) FILTER (WHERE prev IS NOT NULL AND (rated_at, ingested_at, rating) > (prev.r, prev.i, prev.g)) AS n_updated
+FROM o GROUP BY batch_date
+"""
+
+
+def merge_rating_batches(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge the feed into a current-ratings table one ingestion date at a time; one record row per date."""
+    from factorlab.operators.merge import merge_by_day
+    from factorlab.session import new_output_dir
+
+    return merge_by_day(spark, tables.movie_ratings(spark, base), target or new_output_dir(spark, "merged_ratings"))
