@@ -64,8 +64,12 @@ def merge_by_day(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame
         record = record.join(done, "batch_date", "left_anti")
         changed = changed.join(done, "batch_date", "left_anti")
         bad = bad.join(done, "batch_date", "left_anti")
+    # Range-partitioning on (date, ids) keeps each date's rows in few tasks,
+    # so a date gets few files, while a large date still spreads over many.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for rows, folder in ((changed, "current"), (bad, "quarantine")):
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartitionByRange(n, "batch_date", "user_id", "movie_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_date").parquet(f"{target}/{folder}"))
     record.write.mode("append").parquet(record_path)
     return spark.read.parquet(record_path)
