@@ -26,18 +26,20 @@ def strip_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def split_fields(line: Column, sep: str) -> Column:
-    """Split a line on a literal separator and drop trailing empty fields.
-
-    This follows the usual ``String.split`` convention of delimited exports:
-    ``'1,10,3.5,'`` has three fields, not four. Empty fields in the middle are
-    kept.
+def split_fields(line: Column, sep: str | Column) -> Column:
+    """Split a line on a separator and drop trailing empty fields.
+
+    ``sep`` is a literal separator, or a column holding an already escaped
+    pattern. This follows the usual ``String.split`` convention of delimited
+    exports: ``'1,10,3.5,'`` has three fields, not four, and a line of
+    separators only has none. Empty fields in the middle are kept. Trailing
+    separators are cut with a regular expression before splitting, so the
+    whole expression is generated code and shared subexpressions are
+    evaluated once per row.
     """
-    parts = F.split(line, re.escape(sep), -1)
-    # Position, counted from the end, of the last non-empty field (0 when all are empty).
-    last_filled = F.array_position(F.reverse(F.transform(parts, lambda p: p != F.lit(""))), True)
-    keep = F.when(last_filled == 0, F.lit(0)).otherwise(F.size(parts) - last_filled + 1)
-    return F.slice(parts, F.lit(1), keep)
+    pattern = F.lit(re.escape(sep)) if isinstance(sep, str) else sep
+    trimmed = F.regexp_replace(line, F.concat(F.lit("(?:"), pattern, F.lit(r")+\z")), F.lit(""))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, pattern, -1))
 
 
 def field(fields: Column, i: int) -> Column:

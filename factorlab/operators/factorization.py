@@ -28,21 +28,31 @@ from factorlab.session import default_parallelism
 DEFAULT_SEED = 1234
 
 
-def auto_blocks(spark: SparkSession) -> int:
-    """Block count when none is given: one per available task slot."""
-    return default_parallelism(spark)
+ROWS_PER_BLOCK = 100_000
+
+
+def auto_blocks(spark: SparkSession, n_rows: int | None = None) -> int:
+    """Block count when none is given: about 100k rows per block, at most one per task slot.
+
+    Each block adds fixed work per iteration, so small inputs fit faster in
+    few blocks, while large inputs use every task slot.
+    """
+    slots = default_parallelism(spark)
+    if n_rows is None:
+        return slots
+    return max(1, min(slots, -(-n_rows // ROWS_PER_BLOCK)))
 
 
 def make_als(spark: SparkSession, rank: int, max_iter: int = 15, reg: float = 0.05, nonnegative: bool = False,
              user: str = "user_id", item: str = "item_id", rating: str = "rating",
-             seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALS:
+             seed: int = DEFAULT_SEED, blocks: int | None = None, n_rows: int | None = None) -> ALS:
     """An ALS estimator with explicit feedback and a fixed seed.
 
     The seed is always passed, since the estimator's default depends on the
     Python process; the block count also changes results, so it is fixed
-    too (one block per task slot when not given).
+    too (about 100k rows per block, at most one per task slot, when not given).
     """
-    n_blocks = blocks if blocks and blocks > 0 else auto_blocks(spark)
+    n_blocks = blocks if blocks and blocks > 0 else auto_blocks(spark, n_rows)
     return ALS(
         rank=rank, maxIter=max_iter, regParam=reg, nonnegative=nonnegative, implicitPrefs=False,
         userCol=user, itemCol=item, ratingCol=rating, seed=seed,
@@ -58,7 +68,9 @@ def fit(train: DataFrame, rank: int, max_iter: int = 15, reg: float = 0.05, nonn
     spark = train.sparkSession
     data = train.select(F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item),
                         F.col(rating).cast("float").alias(rating))
-    return make_als(spark, rank, max_iter, reg, nonnegative, user, item, rating, seed, blocks).fit(data)
+    # Counting is one scan of the input, small next to the fit's iterations.
+    n_rows = None if blocks else data.count()
+    return make_als(spark, rank, max_iter, reg, nonnegative, user, item, rating, seed, blocks, n_rows).fit(data)
 
 
 def factor_table(model: ALSModel, side: str) -> DataFrame:

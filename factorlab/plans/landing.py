@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,28 +113,33 @@ def typed_associations(spark: SparkSession, base: str) -> DataFrame:
 
 def judged_lines(lines: DataFrame) -> DataFrame:
     """Every line judged by its kind's loader: path, kind, dataset, file_id, line_no, value, reason."""
-    cols = ["path", "kind", "dataset", "file_id", "line_no", "value", "reason"]
-    parts = [readers.judge(lines.where(F.col("kind") == k), lay, full=True).select(*cols)
-             for k, lay in readers.LAYOUTS.items()]
-    parts.append(readers.judge_factor_lines(lines.where(F.col("kind").isin(*readers.FEATURE_KINDS))).select(*cols))
-    return reduce(DataFrame.unionByName, parts)
+    cols = ["path", "kind", "dataset", "file_id", "line_no", "value"]
+    delimited = readers.judge_delimited(lines.where(F.col("kind").isin(*readers.LAYOUTS)).select(*cols))
+    vectors = readers.judge_factor_lines(lines.where(F.col("kind").isin(*readers.FEATURE_KINDS)))
+    return delimited.unionByName(vectors.select(*cols, "reason"))
 
 
 def line_rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
     """Failing lines per kind and first failing reason, with the number of paths holding them."""
-    bad = judged_lines(landed_lines(spark, base)).where(F.col("reason").isNotNull())
-    return bad.groupBy("kind", "reason").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("path").alias("n_paths"))
+    judged = judged_lines(landed_lines(spark, base))
+    failing = F.col("reason").isNotNull()
+    # Conditional counts, filtered after aggregation, keep the parsing
+    # expressions in one projection instead of copying them into a filter.
+    counts = judged.groupBy("kind", "reason").agg(
+        F.count(F.when(failing, 1)).alias("n_lines"),
+        F.count_distinct(F.when(failing, F.col("path"))).alias("n_paths"))
+    return counts.where(F.col("n_lines") > 0)
 
 
 def _typed_valid(lines: DataFrame, kind: str) -> DataFrame:
     """Valid lines of one kind in their typed table layout, with path, file_id and line_no."""
     if kind in readers.FEATURE_KINDS:
-        j = readers.judge_factor_lines(lines.where(F.col("kind") == kind))
+        j = readers.stored(readers.judge_factor_lines(lines.where(F.col("kind") == kind)))
         return j.where(F.col("reason").isNull()).select("path", "file_id", "line_no", "dataset", "side", "id",
                                                         "features")
     lay = readers.LAYOUTS[kind]
-    j = readers.judge(lines.where(F.col("kind") == kind), lay, full=True).where(F.col("reason").isNull())
+    j = readers.stored(readers.judge(lines.where(F.col("kind") == kind), lay, full=True)).where(
+        F.col("reason").isNull())
     if kind == "ratings":
         return readers.project_movie_ratings(j, keep=("file_id",))
     if kind == "associations":
@@ -173,7 +177,7 @@ def ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, warehouse:
     todo = lines.join(files.select("file_id", "path", "kind", "dataset", "received_at"), "file_id")
     for kind in ALL_KINDS:
         _typed_valid(todo, kind).write.mode("errorifexists").parquet(f"{warehouse}/typed/{kind}/run={run}")
-    judged = judged_lines(todo)
+    judged = readers.stored(judged_lines(todo))
     judged.where(F.col("reason").isNotNull()).select("path", "file_id", "line_no", "kind", "value", "reason") \
         .write.mode("errorifexists").parquet(f"{warehouse}/quarantine/run={run}")
     counts = judged.groupBy("path").agg(

@@ -18,8 +18,10 @@ text and reason, so they can be written to a quarantine. With
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field as dc_field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,9 @@ class Layout:
     """Separator, field-count rule and field types of one file kind.
 
     Field types: 'text' (kept as is, never checked), 'int32', 'int64',
-    'decimal' (double), 'float', 'label' (the integer 0 or 1). ``checked``
-    lists the fields a line must pass to count as valid; a 'text' field
-    listed there is checked as the type given in ``typed_later``.
+    'decimal' (double), 'float', 'label' (the integer 0 or 1).
+    ``typed_later`` names 'text' fields that a later projection types; a
+    loader checks them as those types.
     """
 
     kind: str
@@ -93,14 +95,20 @@ def _check(text: Column, kind: str) -> Column | None:
     return None
 
 
-def judge(lines: DataFrame, layout: Layout, full: bool = True) -> DataFrame:
-    """Add the layout's fields (typed) and ``reason`` (null when valid).
+def _prepare(lines: DataFrame, sep: str | Column) -> DataFrame:
+    """Add ``_line`` (carriage return removed) and ``_parts`` (its fields) as columns.
 
-    With ``full`` the fields a later projection types are checked too, as a
-    loader does; without it only the reader's own rules apply.
+    They are computed once per row in their own projections; the checks then
+    refer to the stored columns instead of splitting the line again for
+    every field.
     """
-    line = T.strip_carriage_return(F.col("value"))
-    parts = T.split_fields(line, layout.sep)
+    with_line = lines.select("*", T.strip_carriage_return(F.col("value")).alias("_line"))
+    return with_line.select("*", T.split_fields(F.col("_line"), sep).alias("_parts"))
+
+
+def _reason_and_fields(layout: Layout, full: bool) -> tuple[Column, list[Column]]:
+    """First failing reason (null when valid) and typed fields, over ``_line`` and ``_parts``."""
+    line, parts = F.col("_line"), F.col("_parts")
     n = F.size(parts)
     count_bad = (n != layout.min_fields) if layout.exact else (n < layout.min_fields)
     checks = []
@@ -119,7 +127,34 @@ def judge(lines: DataFrame, layout: Layout, full: bool = True) -> DataFrame:
         .when(count_bad, F.lit("field_count"))
         .otherwise(field_reason.cast("string"))
     )
-    return lines.select("*", *cols, reason.alias("reason"))
+    return reason, cols
+
+
+def judge(lines: DataFrame, layout: Layout, full: bool = True) -> DataFrame:
+    """Add the layout's fields (typed) and ``reason`` (null when valid).
+
+    With ``full`` the fields a later projection types are checked too, as a
+    loader does; without it only the reader's own rules apply.
+    """
+    reason, cols = _reason_and_fields(layout, full)
+    return _prepare(lines, layout.sep).select(*lines.columns, *cols, reason.alias("reason"))
+
+
+def judge_delimited(lines: DataFrame, kind_col: str = "kind", full: bool = True) -> DataFrame:
+    """Add ``reason`` to lines of any delimited kind, each under its own kind's layout.
+
+    One scan serves every kind: the separator is chosen per row, and each
+    row evaluates only its own kind's checks.
+    """
+    sep = None
+    reason = None
+    for kind, layout in LAYOUTS.items():
+        cond = F.col(kind_col) == F.lit(kind)
+        pattern = F.lit(re.escape(layout.sep))
+        sep = F.when(cond, pattern) if sep is None else sep.when(cond, pattern)
+        r, _ = _reason_and_fields(layout, full)
+        reason = F.when(cond, r) if reason is None else reason.when(cond, r)
+    return _prepare(lines, sep).select(*lines.columns, reason.alias("reason"))
 
 
 def fail_on_reject(df: DataFrame) -> DataFrame:
@@ -132,9 +167,20 @@ def fail_on_reject(df: DataFrame) -> DataFrame:
     return df.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(msg)))
 
 
+def stored(judged: DataFrame) -> DataFrame:
+    """Keep judged lines (memory, spilling to disk) for the two outputs taken from them.
+
+    Valid rows and rejects both come from one judgement. Storing it means the
+    lines are judged once, and the filters that separate the outputs apply to
+    stored columns instead of being pushed into the parsing expressions.
+    """
+    return judged.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _split(judged: DataFrame, keep: list[str], strict: bool) -> tuple[DataFrame, DataFrame]:
     if strict:
         judged = fail_on_reject(judged)
+    judged = stored(judged)
     valid = judged.where(F.col("reason").isNull()).select("path", "line_no", *keep)
     rejects = judged.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
     return valid, rejects
@@ -230,6 +276,7 @@ def read_factor_lines(lines: DataFrame, strict: bool = False) -> tuple[DataFrame
     judged = judge_factor_lines(lines)
     if strict:
         judged = fail_on_reject(judged)
+    judged = stored(judged)
     valid = judged.where(F.col("reason").isNull())
     one = valid.groupBy("dataset", "side", "id").agg(
         F.max(F.struct("received_at", "file_id", "line_no", "features")).alias("b"))
