@@ -21,7 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+# Quantile grid from which each group's cut points are taken, and the target
+# number of distinct scores per range.
+GRID = 1024
+KEYS_PER_RANGE = 1_000_000
 
 
 def valid_scores(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -46,10 +49,20 @@ def _keyed(df: DataFrame, group: list[str], score: str, label: str, higher_is_po
     )
 
 
-def _ranged(keyed: DataFrame, group: list[str], ranges: int) -> DataFrame:
-    """Assign each distinct key a range number; range 0 holds the smallest keys."""
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts = keyed.groupBy(*group).agg(F.percentile_approx("key", fractions, 10000).alias("cuts"))
+def _ranged(keyed: DataFrame, group: list[str], keys_per_range: int) -> DataFrame:
+    """Assign each distinct key a range number; range 0 holds the smallest keys.
+
+    Each group gets about one range per ``keys_per_range`` distinct keys (at
+    most ``GRID``): its cut points are every step-th point of a fixed
+    quantile grid, so a small group is one range and a huge one is split
+    finely, and a key's range costs one comparison per cut of its own group.
+    """
+    fractions = [i / GRID for i in range(1, GRID)]
+    stats = keyed.groupBy(*group).agg(F.percentile_approx("key", fractions, 10 * GRID).alias("grid"),
+                                      F.count(F.lit(1)).alias("n_keys"))
+    n_ranges = F.least(F.lit(GRID), F.greatest(F.lit(1), F.ceil(F.col("n_keys") / F.lit(keys_per_range))))
+    step = F.ceil(F.lit(GRID) / n_ranges)
+    cuts = stats.select(*group, F.filter("grid", lambda c, i: ((i + 1) % step) == 0).alias("cuts"))
     # The cut table is tiny (groups x ranges); materialize it once so every
     # use of it, including a recomputation after a lost executor, sees the
     # same cut points.
@@ -66,7 +79,7 @@ def _whole(df: DataFrame, group: list[str]) -> tuple[DataFrame, list[str]]:
 
 
 def roc_points(df: DataFrame, group: list[str], score: str = "score", label: str = "label",
-               higher_is_positive=True, ranges: int = DEFAULT_RANGES, origin: bool = True) -> DataFrame:
+               higher_is_positive=True, keys_per_range: int = KEYS_PER_RANGE, origin: bool = True) -> DataFrame:
     """Exact ROC points per group: one per distinct score, plus an origin row.
 
     Input rows must already be valid (see ``valid_scores``). Columns: group
@@ -74,9 +87,9 @@ def roc_points(df: DataFrame, group: list[str], score: str = "score", label: str
     Thresholds are the original scores; ties move together.
     """
     if not group:
-        return roc_points(*_whole(df, group), score, label, higher_is_positive, ranges, origin).drop("_all")
+        return roc_points(*_whole(df, group), score, label, higher_is_positive, keys_per_range, origin).drop("_all")
     keyed = _keyed(df, group, score, label, higher_is_positive)
-    ranged = _ranged(keyed, group, ranges)
+    ranged = _ranged(keyed, group, keys_per_range)
 
     in_range = Window.partitionBy(*group, "rng").orderBy(F.desc("key")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -134,11 +147,11 @@ def auc_from_points(points: DataFrame, group: list[str]) -> DataFrame:
 
 
 def auc(df: DataFrame, group: list[str], score: str = "score", label: str = "label",
-        higher_is_positive=True, ranges: int = DEFAULT_RANGES) -> DataFrame:
+        higher_is_positive=True, keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
     """Exact AUC per group, ties counted one half."""
     if not group:
-        return auc(*_whole(df, group), score, label, higher_is_positive, ranges).drop("_all")
-    pts = roc_points(df, group, score, label, higher_is_positive, ranges, origin=False)
+        return auc(*_whole(df, group), score, label, higher_is_positive, keys_per_range).drop("_all")
+    pts = roc_points(df, group, score, label, higher_is_positive, keys_per_range, origin=False)
     return auc_from_points(pts, group)
 
 

@@ -50,7 +50,7 @@ def test_matches_brute_force_with_ties_and_many_ranges(spark, higher):
     groups = {g: [(round(rng.random(), 2), rng.randint(0, 1)) for _ in range(400)] for g in range(3)}
     rows = [(g, s, y) for g, rs in groups.items() for s, y in rs]
     df = spark.createDataFrame(rows, "g int, score double, label int")
-    got = {r.g: r.auc for r in roc.auc(df, ["g"], "score", "label", higher, ranges=5).collect()}
+    got = {r.g: r.auc for r in roc.auc(df, ["g"], "score", "label", higher, keys_per_range=40).collect()}
     for g, rs in groups.items():
         assert abs(got[g] - brute_auc(rs, higher)) < 1e-12
 
@@ -59,7 +59,7 @@ def test_auc_equals_trapezoid_area(spark):
     rng = random.Random(3)
     rows = [(round(rng.gauss(0, 1), 1), rng.randint(0, 1)) for _ in range(300)]
     df = spark.createDataFrame(rows, "score double, label int")
-    pts = sorted(((r.fpr, r.tpr) for r in roc.roc_points(df, [], "score", "label", ranges=4).collect()))
+    pts = sorted(((r.fpr, r.tpr) for r in roc.roc_points(df, [], "score", "label", keys_per_range=10).collect()))
     area = sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in zip(pts, pts[1:]))
     assert abs(area - roc.auc(df, [], "score", "label").first().auc) < 1e-9
 
