@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorlab.operators import cleaning, profiles
 from factorlab.operators.split import exclude_seen, with_bucket
 from factorlab.plans.common import clean_associations, clean_ratings, write_result
+from factorlab.plans.ratings import CLEAN_RATINGS_SQL
 from factorlab.sources import tables
 
 VALID_ASSOCIATIONS_SQL = """
@@ -69,6 +70,24 @@ WHERE bucket >= 7000
   AND NOT EXISTS (SELECT 1 FROM c t WHERE t.bucket < 8000 AND t.lncrna = e.lncrna AND t.disease = e.disease)
 """
 
+INTERACTION_SUMMARY_SQL = f"""
+WITH m AS (SELECT user_id AS r, movie_id AS c FROM ({CLEAN_RATINGS_SQL}) x),
+l AS (SELECT lncrna AS r, disease AS c FROM ({CLEAN_ASSOCIATIONS_SQL}) y),
+s AS (
+  SELECT 'movies' AS matrix, * FROM m
+  UNION ALL SELECT 'lncrna', * FROM l),
+rr AS (SELECT matrix, r, count(*) AS k FROM s GROUP BY matrix, r),
+cc AS (SELECT matrix, c, count(*) AS k FROM s GROUP BY matrix, c)
+SELECT matrix,
+       (SELECT count(*) FROM rr WHERE rr.matrix = t.matrix) AS n_rows,
+       (SELECT count(*) FROM cc WHERE cc.matrix = t.matrix) AS n_cols,
+       count(*) AS n_entries,
+       count(*) / ((SELECT count(*) FROM rr WHERE rr.matrix = t.matrix) * (SELECT count(*) FROM cc WHERE cc.matrix = t.matrix)::DOUBLE) AS density,
+       (SELECT max(k) FROM rr WHERE rr.matrix = t.matrix) AS max_row_entries,
+       (SELECT max(k) FROM cc WHERE cc.matrix = t.matrix) AS max_col_entries
+FROM s t GROUP BY matrix
+"""
+
 
 def latest_association_per_pair(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the association loads into the current-associations table and return it."""

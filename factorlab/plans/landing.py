@@ -99,24 +99,35 @@ def project_associations(spark: SparkSession, base: str) -> DataFrame:
     return readers.project_associations(valid)
 
 
-def typed_movie_ratings(spark: SparkSession, base: str) -> DataFrame:
-    """Rating lines typed with fractions kept; rows lacking an id or a rating left out."""
-    typed = project_movie_ratings(spark, base)
-    return typed.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+def _loadable(spark: SparkSession, base: str, layout: readers.Layout, quarantine: str | None) -> DataFrame:
+    """Valid lines of one kind as a loader judges them; rejects written to ``quarantine`` when given."""
+    judged = readers.stored(readers.judge(landed_lines(spark, base, [layout.kind]), layout, full=True))
+    if quarantine:
+        judged.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason") \
+            .write.mode("errorifexists").parquet(quarantine)
+    return judged.where(F.col("reason").isNull())
 
 
-def typed_associations(spark: SparkSession, base: str) -> DataFrame:
-    """Association lines typed; rows lacking an id or fdr left out."""
-    typed = project_associations(spark, base)
-    return typed.where(F.col("lncrna").isNotNull() & F.col("disease").isNotNull() & F.col("fdr").isNotNull())
+def typed_movie_ratings(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Rating lines typed with fractions kept; lines lacking an id or a rating left out (and quarantined)."""
+    return readers.project_movie_ratings(_loadable(spark, base, readers.RATINGS, quarantine))
+
+
+def typed_associations(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Association lines typed; lines lacking an id or fdr left out (and quarantined)."""
+    return readers.project_associations(_loadable(spark, base, readers.ASSOCIATIONS, quarantine))
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:
-    """Every line judged by its kind's loader: path, kind, dataset, file_id, line_no, value, reason."""
+    """Every line judged by its kind's loader: path, kind, dataset, file_id, line_no, value, reason.
+
+    The judgement is stored (memory, spilling to disk) so that filters on
+    ``reason`` read the stored column instead of re-parsing each line.
+    """
     cols = ["path", "kind", "dataset", "file_id", "line_no", "value"]
     delimited = readers.judge_delimited(lines.where(F.col("kind").isin(*readers.LAYOUTS)).select(*cols))
     vectors = readers.judge_factor_lines(lines.where(F.col("kind").isin(*readers.FEATURE_KINDS)))
-    return delimited.unionByName(vectors.select(*cols, "reason"))
+    return readers.stored(delimited.unionByName(vectors.select(*cols, "reason")))
 
 
 def line_rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
@@ -177,7 +188,7 @@ def ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, warehouse:
     todo = lines.join(files.select("file_id", "path", "kind", "dataset", "received_at"), "file_id")
     for kind in ALL_KINDS:
         _typed_valid(todo, kind).write.mode("errorifexists").parquet(f"{warehouse}/typed/{kind}/run={run}")
-    judged = readers.stored(judged_lines(todo))
+    judged = judged_lines(todo)
     judged.where(F.col("reason").isNotNull()).select("path", "file_id", "line_no", "kind", "value", "reason") \
         .write.mode("errorifexists").parquet(f"{warehouse}/quarantine/run={run}")
     counts = judged.groupBy("path").agg(

@@ -29,6 +29,7 @@ CASES = [
     (associations.association_stats_per_disease, associations.ASSOCIATION_STATS_SQL),
     (associations.prior_call_confusion, associations.PRIOR_CALL_CONFUSION_SQL),
     (associations.exclude_seen_pairs, associations.EXCLUDE_SEEN_SQL),
+    (associations.interaction_matrix_summary, associations.INTERACTION_SUMMARY_SQL),
     (evaluation.hash_holdout_split, evaluation.HASH_SPLIT_SQL),
     (evaluation.holdout_sizes_by_fraction, evaluation.HOLDOUT_SIZES_SQL),
     (evaluation.cold_start_pairs, evaluation.COLD_START_SQL),
