@@ -9,6 +9,7 @@ from factorlab.functions.vectors import format_vector_line
 from factorlab.operators import factorization as fz
 from factorlab.operators import roc
 from factorlab.operators.metrics import drop_unscored, rmse
+from factorlab.operators.tables import as_text, attach_labels
 from factorlab.plans.common import clean_ratings
 from factorlab.plans.landing import factor_lines, read_triples
 from factorlab.plans.models import association_holdout, rating_holdout
@@ -43,17 +44,11 @@ def attach_gold_labels(spark: SparkSession, base: str) -> DataFrame:
     Predictions come from the exported lncRNA model; labels come from the
     clean associations, one per pair, joined by key so no row order matters.
     """
-    train, test = association_holdout(spark, base)
+    _, test = association_holdout(spark, base)
     scored = fz.score_with_factors(test.select("lncrna", "disease"),
                                    exported_factors(spark, base, "lncrna", "user"),
                                    exported_factors(spark, base, "lncrna", "item"), "lncrna", "disease")
-    truth = test.select("lncrna", "disease", "gs").where(F.col("gs").isNotNull())
-    return scored.join(truth, ["lncrna", "disease"]).select("lncrna", "disease", "prediction", "gs")
-
-
-def _text(c: str) -> F.Column:
-    """Decimal text that reads back to the same value ('NaN' for NaN); empty for null."""
-    return F.coalesce(F.col(c).cast("string"), F.lit(""))
+    return attach_labels(scored, test, ["lncrna", "disease"], "gs").select("lncrna", "disease", "prediction", "gs")
 
 
 def export_scored_columns(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -62,7 +57,7 @@ def export_scored_columns(spark: SparkSession, base: str, out: str | None = None
     labelled = attach_gold_labels(spark, base).join(test.select("lncrna", "disease", "fdr"), ["lncrna", "disease"])
     lines = labelled.select(
         "lncrna", "disease",
-        F.concat_ws(",", _text("lncrna"), _text("disease"), _text("fdr"), _text("prediction"), _text("gs"))
+        F.concat_ws(",", as_text("lncrna"), as_text("disease"), as_text("fdr"), as_text("prediction"), as_text("gs"))
         .alias("line"))
     target = out or new_output_dir(spark, "scored_columns")
     write_lines(lines, "line", target)

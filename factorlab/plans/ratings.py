@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.operators import cleaning, profiles
+from factorlab.operators.tables import preview, query
 from factorlab.plans.common import clean_ratings, write_result
 from factorlab.sources import tables
 
@@ -105,14 +106,13 @@ def quarantine_invalid_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 def ratings_view_query(spark: SparkSession, base: str, view: str = "rating") -> DataFrame:
     """Register the raw feed as a temporary view (replacing an earlier one) and select it whole."""
-    tables.movie_ratings(spark, base).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM {view}")
+    return query(tables.movie_ratings(spark, base), view, f"SELECT * FROM {view}")
 
 
 def preview_ratings(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The n clean ratings with the smallest (user_id, movie_id), a repeatable preview."""
-    return (clean_ratings(spark, base).orderBy("user_id", "movie_id").limit(n)
-            .select("user_id", "movie_id", "rating", "rated_at"))
+    return preview(clean_ratings(spark, base), n, ["user_id", "movie_id"]).select(
+        "user_id", "movie_id", "rating", "rated_at")
 
 
 def rating_stats_per_movie(spark: SparkSession, base: str) -> DataFrame:

@@ -66,3 +66,22 @@ def test_mean_baseline(spark):
     r = mean_baseline(train, test).first()
     assert (r.train_mean, r.n_train, r.n_test) == (2.0, 2, 2)
     assert abs(r.rmse - (2.0 ** 0.5)) < 1e-12
+
+
+def test_rmse_matches_spark_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    df = spark.createDataFrame([(3.0, 2.5), (4.0, 4.5), (1.0, 2.0), (5.0, 4.0)], "rating double, prediction double")
+    want = RegressionEvaluator(labelCol="rating", predictionCol="prediction", metricName="rmse").evaluate(df)
+    assert abs(rmse(df).first().rmse - want) < 1e-12
+
+
+def test_generic_table_operations(spark):
+    from factorlab.operators.tables import as_text, attach_labels, preview, query
+
+    df = spark.createDataFrame([(2, 1.5), (1, float("nan")), (3, None)], "k int, v double")
+    assert [r.k for r in preview(df, 2, ["k"]).collect()] == [1, 2]
+    assert query(df, "t", "SELECT count(*) AS n FROM t").first().n == 3
+    assert [r[0] for r in df.orderBy("k").select(as_text("v")).collect()] == ["NaN", "1.5", ""]
+    truth = spark.createDataFrame([(1, 1), (2, None)], "k int, label int")
+    assert [(r.k, r.label) for r in attach_labels(df, truth, ["k"], "label").collect()] == [(1, 1)]

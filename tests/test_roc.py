@@ -80,3 +80,14 @@ def test_valid_scores_drops_defects(spark):
     df = spark.createDataFrame([(None, 1), (float("nan"), 0), (0.3, 2), (0.4, None), (0.5, 1)],
                                "score double, label int")
     assert roc.valid_scores(df).count() == 1
+
+
+def test_matches_spark_unbinned_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rng = random.Random(5)
+    rows = [(round(rng.random(), 2), float(rng.randint(0, 1))) for _ in range(500)]
+    df = spark.createDataFrame(rows, "score double, label double")
+    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+    ours = roc.auc(df.withColumn("label", F.col("label").cast("int")), [], "score", "label").first().auc
+    assert abs(ev.evaluate(df) - ours) < 1e-9

@@ -105,3 +105,14 @@ def test_merge_by_day_equals_latest_and_rerun_changes_nothing(spark, feed, scrat
     before = sorted(tuple(r) for r in record.collect())
     again = merge_by_day(spark, feed, target)
     assert sorted(tuple(r) for r in again.collect()) == before
+
+
+def test_movie_stats_survive_restart(spark, feed, scratch):
+    src, target, ckpt = (os.path.join(scratch, x) for x in ("src", "target", "ckpt"))
+    write_files(feed.where(F.col("ingested_at") < "2024-01-08"), src + "/a", 2)
+    feeds.start_movie_stats(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    write_files(feed.where(F.col("ingested_at") >= "2024-01-08"), src + "/b", 3)
+    feeds.start_movie_stats(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    clean = cleaning.latest_ratings(feed)
+    want = clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m"))
+    assert same_rows(feeds.movie_stats(spark, target).collect(), want.collect())
