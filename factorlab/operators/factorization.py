@@ -63,12 +63,19 @@ def make_als(spark: SparkSession, rank: int, max_iter: int = 15, reg: float = 0.
 
 def fit(train: DataFrame, rank: int, max_iter: int = 15, reg: float = 0.05, nonnegative: bool = False,
         user: str = "user_id", item: str = "item_id", rating: str = "rating",
-        seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALSModel:
-    """Fit ALS on rows with int ids and a numeric rating."""
+        seed: int = DEFAULT_SEED, blocks: int | None = None, materialize: bool = True) -> ALSModel:
+    """Fit ALS on rows with int ids and a numeric rating.
+
+    ALS reads its input several times while building blocks, so the input is
+    first stored in the checkpoint folder (reliable, lineage cut) unless the
+    caller says it already is (``materialize=False``).
+    """
     spark = train.sparkSession
     data = train.select(F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item),
                         F.col(rating).cast("float").alias(rating))
-    # Counting is one scan of the input, small next to the fit's iterations.
+    if materialize:
+        data = data.checkpoint(eager=True)
+    # Counting the stored rows is cheap next to the fit's iterations.
     n_rows = None if blocks else data.count()
     return make_als(spark, rank, max_iter, reg, nonnegative, user, item, rating, seed, blocks, n_rows).fit(data)
 

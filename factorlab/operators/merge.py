@@ -9,14 +9,20 @@ each time. The outcome of every day can instead be computed in one
 distributed pass: per pair, the stored row before a day is the best of the
 pair's earlier days, so a window over each pair's own days (a few rows per
 pair, never a hot group) tells whether the day inserts, updates or does
-nothing. Each day's winning rows are then written to the table's partition
-for that date, overwriting it, and the record of merged dates is appended
-last. A restart recomputes the same partitions, so rerunning any day
-changes nothing, and dates already in the record are skipped.
+nothing.
+
+A merge run writes the winning rows and the quarantined rows of the dates
+it merges into a folder of its own, then appends those dates to the record
+of merged dates; the record is the commit. Rows of a run that stopped before
+its record entry are never read, dates already in the record are skipped,
+so rerunning any day changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +32,10 @@ from factorlab.session import path_exists
 
 
 def daily_outcomes(feed: DataFrame) -> DataFrame:
-    """Per (batch_date, pair): the day's best valid row and whether it inserts or updates."""
+    """Per (batch_date, pair): the day's best valid row, its valid row count and its outcome."""
     valid = cleaning.valid_ratings(feed).withColumn("batch_date", utc_date("ingested_at"))
     day_best = valid.groupBy("batch_date", "user_id", "movie_id").agg(
-        F.max(cleaning.rating_precedence()).alias("best"))
+        F.max(cleaning.rating_precedence()).alias("best"), F.count(F.lit(1)).alias("n_rows"))
     w = Window.partitionBy("user_id", "movie_id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
     with_prev = day_best.withColumn("stored", F.max("best").over(w))
     return with_prev.withColumn(
@@ -43,41 +49,37 @@ def daily_outcomes(feed: DataFrame) -> DataFrame:
 def merge_by_day(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
     """Merge every not-yet-merged ingestion date into ``target``; return the per-date record.
 
-    Layout: ``target/current/batch_date=<d>`` holds the rows a date inserted
-    or updated, ``target/quarantine/batch_date=<d>`` the invalid rows with
-    their reason, and ``target/merged`` the record (batch_date, n_valid,
-    n_inserted, n_updated).
+    Layout: ``target/current/run=<id>`` holds the rows a run's dates
+    inserted or updated, ``target/quarantine/run=<id>`` their invalid rows
+    with the reason, and ``target/merged`` the record (batch_date, n_valid,
+    n_inserted, n_updated, run).
     """
     record_path = f"{target}/merged"
     done = spark.read.parquet(record_path).select("batch_date") if path_exists(spark, record_path) else None
     outcomes = daily_outcomes(feed)
-    n_valid = cleaning.valid_ratings(feed).groupBy(utc_date("ingested_at").alias("batch_date")).agg(
-        F.count(F.lit(1)).alias("n_valid"))
-    record = outcomes.groupBy("batch_date").agg(
-        F.count(F.when(F.col("outcome") == "inserted", 1)).alias("n_inserted"),
-        F.count(F.when(F.col("outcome") == "updated", 1)).alias("n_updated"),
-    ).join(n_valid, "batch_date").select("batch_date", "n_valid", "n_inserted", "n_updated")
-    changed = outcomes.where(F.col("outcome") != "unchanged").select(
-        "batch_date", "user_id", "movie_id", "best.rating", "best.rated_at", "best.ingested_at")
     bad = cleaning.quarantine_invalid_ratings(feed).withColumn("batch_date", utc_date("ingested_at"))
     if done is not None:
-        record = record.join(done, "batch_date", "left_anti")
-        changed = changed.join(done, "batch_date", "left_anti")
+        outcomes = outcomes.join(done, "batch_date", "left_anti")
         bad = bad.join(done, "batch_date", "left_anti")
-    # Range-partitioning on (date, ids) keeps each date's rows in few tasks,
-    # so a date gets few files, while a large date still spreads over many.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for rows, folder in ((changed, "current"), (bad, "quarantine")):
-        (rows.repartitionByRange(n, "batch_date", "user_id", "movie_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_date").parquet(f"{target}/{folder}"))
+    outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+    run = uuid.uuid4().hex[:12]
+    outcomes.where(F.col("outcome") != "unchanged").select(
+        "batch_date", "user_id", "movie_id", "best.rating", "best.rated_at", "best.ingested_at"
+    ).write.mode("errorifexists").parquet(f"{target}/current/run={run}")
+    bad.write.mode("errorifexists").parquet(f"{target}/quarantine/run={run}")
+    record = outcomes.groupBy("batch_date").agg(
+        F.sum("n_rows").alias("n_valid"),
+        F.count(F.when(F.col("outcome") == "inserted", 1)).alias("n_inserted"),
+        F.count(F.when(F.col("outcome") == "updated", 1)).alias("n_updated"),
+    ).withColumn("run", F.lit(run))
     record.write.mode("append").parquet(record_path)
-    return spark.read.parquet(record_path)
+    outcomes.unpersist()
+    return spark.read.parquet(record_path).drop("run")
 
 
 def merged_table(spark: SparkSession, target: str) -> DataFrame:
     """The current-ratings table after the merged dates: one row per pair."""
-    merged = spark.read.parquet(f"{target}/merged").select("batch_date")
-    rows = spark.read.parquet(f"{target}/current").join(merged, "batch_date", "left_semi")
+    merged = spark.read.parquet(f"{target}/merged").select("batch_date", "run")
+    rows = spark.read.parquet(f"{target}/current").join(merged, ["batch_date", "run"], "left_semi")
     best = rows.groupBy("user_id", "movie_id").agg(F.max(cleaning.rating_precedence()).alias("b"))
     return best.select("user_id", "movie_id", "b.rating", "b.rated_at", "b.ingested_at")
