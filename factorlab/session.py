@@ -42,14 +42,23 @@ def build_session(master: str | None = None, app_name: str = "factorlab",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is set."""
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir`` on shared
+    storage). Only a local-mode session without one gets a fresh temporary
+    folder, since there the driver and executors share one machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or tempfile.mkdtemp(prefix="factorlab-ckpt-")
-    sc.setCheckpointDir(target)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="factorlab-ckpt-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     return sc.getCheckpointDir()
 
 

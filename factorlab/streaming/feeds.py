@@ -25,7 +25,11 @@ from factorlab.session import path_exists
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    """Write one batch's rows once: a replayed batch whose folder is complete is skipped,
+    and a folder left unfinished by an interrupted attempt of this job is rewritten."""
+    path = f"{folder}/batch={batch_id}"
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True,
