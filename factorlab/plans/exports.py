@@ -10,7 +10,7 @@ from factorlab.operators import factorization as fz
 from factorlab.operators import roc
 from factorlab.operators.metrics import drop_unscored, rmse
 from factorlab.operators.tables import as_text, attach_labels
-from factorlab.plans.common import clean_ratings
+from factorlab.plans.common import clean_associations, clean_ratings
 from factorlab.plans.landing import factor_lines, read_triples
 from factorlab.plans.models import association_holdout, rating_holdout
 from factorlab.session import new_output_dir
@@ -96,3 +96,22 @@ def train_export_factors(spark: SparkSession, base: str, rank: int = 10, iterati
     both = users.select(F.lit("user").alias("side"), "id", "features").unionByName(
         items.select(F.lit("item").alias("side"), "id", "features"))
     return both.withColumn("line", format_vector_line(F.col("id"), F.col("features")))
+
+
+def export_association_factors(spark: SparkSession, base: str, rank: int = 5, iterations: int = 15,
+                               reg: float = 0.001, out: str | None = None) -> DataFrame:
+    """Fit non-negative ALS of fdr on all clean associations and export lncRNA and disease factor lines.
+
+    The lines go under ``userFeatures`` (lncRNAs) and ``productFeatures``
+    (diseases), the layout the scoring jobs read back. The default lambda is
+    small because fdr targets are small: a larger one shrinks every
+    prediction toward zero.
+    """
+    clean = clean_associations(spark, base)
+    model = fz.fit(clean, rank, iterations, reg, True, "lncrna", "disease", "fdr")
+    users, items = fz.factor_table(model, "user"), fz.factor_table(model, "item")
+    target = out or new_output_dir(spark, "association_factor_export")
+    write_factor_lines(users, items, target)
+    both = users.select(F.lit("user").alias("side"), "id", "features").unionByName(
+        items.select(F.lit("item").alias("side"), "id", "features"))
+    return both.withColumn("line", format_vector_line(F.col("id"), F.col("features")))

@@ -91,3 +91,38 @@ def model_save_and_reload(spark: SparkSession, base: str, rank: int = 10, path:
         loaded.itemFactors.agg(F.count(F.lit(1))).scalar().alias("n_items"),
         F.coalesce(F.col("max_abs_diff"), F.lit(0.0)).alias("max_abs_diff"),
     )
+
+
+ACTIVITY_BUCKETS = [
+    # (bucket, smallest number of training ratings of the user), ascending.
+    ("1", 1),
+    ("2-4", 2),
+    ("5-9", 5),
+    ("10-19", 10),
+    ("20-49", 20),
+    ("50+", 50),
+]
+
+
+def rmse_by_rater_activity(spark: SparkSession, base: str, rank: int = 10) -> DataFrame:
+    """Test RMSE of the explicit rating model per bucket of the user's training-set size.
+
+    Sparse raters are where a factor model is least reliable; this shows how
+    the held-out error falls as users rate more. Cold-start users (no
+    training rating) form the bucket '0' with no RMSE.
+    """
+    train, test = rating_holdout(spark, base)
+    model = fz.fit(train, rank, 15, 0.05, user="user_id", item="movie_id")
+    activity = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train"))
+    scored = fz.score(model, test.select("user_id", "movie_id", "rating"), "user_id", "movie_id") \
+        .join(activity, "user_id", "left").withColumn("n_train", F.coalesce("n_train", F.lit(0)))
+    bucket = F.lit("0")
+    for name, lower in ACTIVITY_BUCKETS:
+        bucket = F.when(F.col("n_train") >= lower, F.lit(name)).otherwise(bucket)
+    ok = ~F.isnan("prediction")
+    return scored.groupBy(bucket.alias("activity_bucket")).agg(
+        F.min("n_train").alias("min_train_ratings"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.count(F.when(ok, 1)).alias("n_scored"),
+        F.sqrt(F.avg(F.when(ok, F.pow(F.col("rating") - F.col("prediction"), 2)))).alias("rmse"),
+    )

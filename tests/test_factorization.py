@@ -102,3 +102,29 @@ def test_top_unseen_matches_brute_force(spark, planted, lowest):
         cands = sorted(((x @ y) * (1 if lowest else -1), i) for i, y in ys.items() if i not in seen.get(u, set()))
         want = [i for _, i in cands[:k]]
         assert [i for _, i, _ in sorted(got.get(u, []))] == want
+
+
+def test_rmse_by_rater_activity_partitions_the_test_rows(spark, small):
+    from factorlab.plans.models import rating_holdout, rmse_by_rater_activity
+
+    rows = rmse_by_rater_activity(spark, small).collect()
+    _, test = rating_holdout(spark, small)
+    assert sum(r.n_test for r in rows) == test.count()
+    assert all(r.n_scored <= r.n_test for r in rows)
+
+
+def test_association_factor_export_reads_back(spark, small, scratch):
+    from factorlab.plans.exports import export_association_factors
+    from factorlab.sources import readers
+
+    out = scratch + "/export"
+    got = export_association_factors(spark, small, out=out).collect()
+    assert min(min(r.features) for r in got) >= 0
+    lines = spark.read.text(out + "/userFeatures").withColumn("path", F.lit("u")) \
+        .withColumn("line_no", F.monotonically_increasing_id()).withColumn("kind", F.lit("user_features")) \
+        .withColumn("dataset", F.lit("lncrna")).withColumn("file_id", F.lit(1)) \
+        .withColumn("received_at", F.current_timestamp())
+    back, rejects = readers.read_factor_lines(lines)
+    assert rejects.count() == 0
+    want = {r.id: r.features for r in got if r.side == "user"}
+    assert {r.id: r.features for r in back.collect()} == want
