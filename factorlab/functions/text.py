@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT32_MAX = 2147483647
-INT32_MIN = -2147483648
 
 # A signed run of ASCII digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"

@@ -72,11 +72,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/factorlab/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for local file checks."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -90,4 +85,4 @@ def default_parallelism(spark: SparkSession) -> int:
 
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "new_output_dir", "path_exists",
-           "local_path", "default_parallelism"]
+           "default_parallelism"]
