@@ -107,12 +107,21 @@ def approx_quantiles(df: DataFrame, key: str, value: str, quantiles: list[float]
     )
 
 
+def exact_mean(col: str) -> F.Column:
+    """Mean summed in 38-digit decimal (18 after the point), then rounded once to double.
+
+    A double sum depends on the order partitions are combined in, which moves
+    the last bit of the mean from run to run; the decimal sum does not.
+    """
+    return F.avg(F.col(col).cast("decimal(38,18)")).cast("double")
+
+
 def association_stats_per_disease(clean: DataFrame) -> DataFrame:
     return clean.groupBy("disease").agg(
         F.count(F.lit(1)).alias("n_lncrna"),
         F.count(F.when(F.col("gs") == 1, 1)).alias("n_known"),
         F.count(F.when(F.col("gs").isNull(), 1)).alias("n_unlabelled"),
-        F.avg("fdr").alias("mean_fdr"),
+        exact_mean("fdr").alias("mean_fdr"),
         F.min("fdr").alias("min_fdr"),
     )
 
