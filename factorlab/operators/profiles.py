@@ -9,10 +9,16 @@ not joined onto every row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Keep an input that a job reads more than once (totals and groups), so it is computed once."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def rating_stats_per_movie(clean: DataFrame) -> DataFrame:
     return clean.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
@@ -34,6 +40,7 @@ def rating_stats_per_user(clean: DataFrame) -> DataFrame:
 
 
 def value_histogram(clean: DataFrame, value: str = "rating") -> DataFrame:
+    clean = reused(clean.select(value))
     total = clean.agg(F.count(F.lit(1))).scalar()
     return clean.groupBy(value).agg(F.count(F.lit(1)).alias("n_ratings")).select(
         value, "n_ratings", (F.col("n_ratings") / total).alias("share"))
@@ -56,7 +63,7 @@ def late_arrival_profile(feed: DataFrame) -> DataFrame:
     Lateness is measured in microseconds and reported in whole seconds
     rounded down. Each bucket includes its lower bound.
     """
-    rows = feed.where(F.col("rated_at").isNotNull())
+    rows = reused(feed.where(F.col("rated_at").isNotNull()).select("rated_at", "ingested_at"))
     micros = F.unix_micros("ingested_at") - F.unix_micros("rated_at")
     bucket = None
     for name, upper in LATENESS_BUCKETS:
@@ -82,8 +89,8 @@ def top_concentration(clean: DataFrame, key: str = "movie_id", k: int = 20) -> D
     only its k best, so nothing but k rows per partition reaches the final
     task. The cumulative window then runs over those k rows only.
     """
-    total = clean.agg(F.count(F.lit(1))).scalar()
-    counts = clean.groupBy(key).agg(F.count(F.lit(1)).alias("n_ratings"))
+    counts = reused(clean.groupBy(key).agg(F.count(F.lit(1)).alias("n_ratings")))
+    total = counts.agg(F.sum("n_ratings")).scalar()
     top = counts.orderBy(F.desc("n_ratings"), F.asc(key)).limit(k)
     w = Window.orderBy(F.desc("n_ratings"), F.asc(key))
     return top.select(
@@ -128,6 +135,7 @@ def association_stats_per_disease(clean: DataFrame) -> DataFrame:
 
 def matrix_summary(pairs: DataFrame, name: str, row: str, col: str) -> DataFrame:
     """Size and sparsity of a pair matrix with one row per (row, col) pair."""
+    pairs = reused(pairs.select(row, col))
     per_row = pairs.groupBy(row).agg(F.count(F.lit(1)).alias("c"))
     per_col = pairs.groupBy(col).agg(F.count(F.lit(1)).alias("c"))
     r = per_row.agg(F.count(F.lit(1)).alias("n"), F.max("c").alias("m"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ def holdout_sizes(df: DataFrame, id1: str, id2: str, fractions=(0.1, 0.2, 0.3),
     lies below that fraction's threshold, so one aggregation per id side
     serves every fraction, and the rows are scanned once for all of them.
     """
-    b = with_bucket(df, id1, id2, seed)
+    b = with_bucket(df.select(id1, id2), id1, id2, seed).persist(StorageLevel.MEMORY_AND_DISK)
     min1 = b.groupBy(id1).agg(F.min("bucket").alias("min_1"))
     min2 = b.groupBy(id2).agg(F.min("bucket").alias("min_2"))
     joined = b.join(min1, id1).join(min2, id2)

@@ -132,58 +132,46 @@ def daily_counts(spark: SparkSession, target: str) -> DataFrame:
 # Per-movie statistics over current ratings ---------------------------------
 
 DELTA_SCHEMA = "movie_id int, d_count bigint, d_sum double"
-PAIR_STATE_SCHEMA = "rated_at timestamp, ingested_at timestamp, rating double"
-
-
-def _pair_deltas(key, batches, state):
-    """Per (user, movie): update the stored current rating and emit per-movie deltas.
-
-    The state holds the pair's current (rated_at, ingested_at, rating). A new
-    row that takes precedence replaces it and emits +1 and its rating, plus
-    -1 and the replaced rating when there was one.
-    """
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    top = rows.sort_values(["rated_at", "ingested_at", "rating"]).iloc[-1]
-    new = (pd.Timestamp(top["rated_at"]), pd.Timestamp(top["ingested_at"]), float(top["rating"]))
-    old = None
-    if state.exists:
-        r, i, g = state.get
-        old = (pd.Timestamp(r), pd.Timestamp(i), float(g))
-    if old is not None and new <= old:
-        yield pd.DataFrame({"movie_id": pd.Series([], dtype="int32"), "d_count": pd.Series([], dtype="int64"),
-                            "d_sum": pd.Series([], dtype="float64")})
-        return
-    state.update((new[0].to_pydatetime(), new[1].to_pydatetime(), new[2]))
-    movie = int(key[1])
-    out = [(movie, 1, new[2])] + ([(movie, -1, -old[2])] if old is not None else [])
-    yield pd.DataFrame(out, columns=["movie_id", "d_count", "d_sum"]).astype(
-        {"movie_id": "int32", "d_count": "int64", "d_sum": "float64"})
 
 
 def start_movie_stats(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep per-movie counts and rating sums over each pair's current rating.
 
-    Each pair's current rating lives in Spark's keyed state store (versioned
-    with the stream's checkpoint), so a batch only touches the pairs it
-    carries. A changed rating emits deltas that replace the user's earlier
-    rating instead of adding to it; each batch writes its per-movie deltas to
-    its own folder, and the statistics are their sums.
+    Each batch finds, for the pairs it touches, the current row before the
+    batch (from earlier batches' changes only, so a replay sees the same
+    state), keeps the pairs whose current row changes, and writes two
+    things: the new current rows and per-movie deltas (+1 and the new rating,
+    minus the replaced rating when there was one). A changed rating thus
+    replaces the user's earlier one instead of adding to it.
+
+    The lookup is a semi-join of the stored changes with the batch's pairs,
+    all on the JVM; its scan grows with the stored changes, as a merge into a
+    table does. Keeping the current rows in the streaming state store
+    instead needs a Python function per pair, which cost far more per batch
+    when measured here.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    valid = cleaning.valid_ratings(stream).select(
-        F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id"),
-        "rating", "rated_at", "ingested_at")
-    deltas = valid.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _pair_deltas, DELTA_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_movie = batch.groupBy("movie_id").agg(F.sum("d_count").alias("d_count"), F.sum("d_sum").alias("d_sum"))
-        _write_batch(per_movie, f"{target}/deltas", batch_id)
-
-    return _start(deltas, handle, checkpoint, "movie_stats", **trigger)
+        spark = batch.sparkSession
+        fresh = cleaning.latest_ratings(batch)
+        earlier = read_batches(spark, f"{target}/changes", RATING_SCHEMA + ", batch int")
+        if "batch" in earlier.columns:
+            earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
+        before = earlier.join(fresh.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi") \
+            .groupBy("user_id", "movie_id").agg(F.max(cleaning.rating_precedence()).alias("old"))
+        new = fresh.select("user_id", "movie_id", cleaning.rating_precedence().alias("new"))
+        both = new.join(before, ["user_id", "movie_id"], "left")
+        changed = both.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        _write_batch(changed.select("user_id", "movie_id", "new.rating", "new.rated_at", "new.ingested_at"),
+                     f"{target}/changes", batch_id)
+        plus = changed.select("movie_id", F.lit(1).cast("bigint").alias("d_count"), F.col("new.rating").alias("d_sum"))
+        minus = changed.where(F.col("old").isNotNull()).select(
+            "movie_id", F.lit(-1).cast("bigint").alias("d_count"), (-F.col("old.rating")).alias("d_sum"))
+        deltas = plus.unionByName(minus).groupBy("movie_id").agg(F.sum("d_count").alias("d_count"),
+                                                                 F.sum("d_sum").alias("d_sum"))
+        _write_batch(deltas, f"{target}/deltas", batch_id)
+
+    return _start(stream, handle, checkpoint, "movie_stats", **trigger)
 
 
 def movie_stats(spark: SparkSession, target: str) -> DataFrame:
