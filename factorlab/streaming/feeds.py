@@ -46,6 +46,58 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
     return spark.read.parquet(folder)
 
 
+def _latest_snapshot(spark: SparkSession, target: str) -> int | None:
+    """Batch id covered by the newest complete snapshot of ``target``, if any."""
+    folder = f"{target}/snapshot"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(done) if done else None
+
+
+def _changed_rows(spark: SparkSession, target: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows that can hold a pair's current record: the newest snapshot plus later batches.
+
+    Later batches are selected by their ``batch`` folder value, so a read
+    after compaction touches only the snapshot and the recent batch folders.
+    ``before`` limits the view to batches written before that batch id.
+    """
+    upto = _latest_snapshot(spark, target)
+    if upto is not None and before is not None and upto >= before:
+        upto = None
+    changes = read_batches(spark, f"{target}/changes", schema + ", batch int")
+    if upto is not None:
+        changes = changes.where(F.col("batch") > upto)
+    if before is not None:
+        changes = changes.where(F.col("batch") < before)
+    rows = changes.drop("batch")
+    if upto is not None:
+        rows = spark.read.parquet(f"{target}/snapshot/upto={upto}").unionByName(rows)
+    return rows
+
+
+def compact(spark: SparkSession, target: str, current) -> int | None:
+    """Write the current records of an upsert log as a snapshot and return the batch it covers.
+
+    ``current`` resolves the rows into one record per key (for example
+    ``current_ratings``). Batches written after the snapshot are still read
+    on top of it, so compacting while a stream runs is safe.
+    """
+    changes = read_batches(spark, f"{target}/changes")
+    if "batch" not in changes.columns:
+        return None
+    upto = changes.agg(F.max("batch")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, target):
+        return _latest_snapshot(spark, target)
+    current(spark, target, upto=upto).write.mode("overwrite").parquet(f"{target}/snapshot/upto={upto}")
+    return upto
+
+
 # Current ratings -----------------------------------------------------------
 
 RATING_SCHEMA = "user_id int, movie_id int, rating double, rated_at timestamp, ingested_at timestamp"
@@ -65,9 +117,12 @@ def start_rating_upserts(stream: DataFrame, target: str, checkpoint: str, **trig
     return _start(stream, handle, checkpoint, "rating_upserts", **trigger)
 
 
-def current_ratings(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted current-ratings table: one row per pair, latest by precedence."""
-    changes = read_batches(spark, f"{target}/changes", RATING_SCHEMA)
+def current_ratings(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
+    """The upserted current-ratings table: one row per pair, latest by precedence.
+
+    With ``upto``, only batches up to that id count.
+    """
+    changes = _changed_rows(spark, target, RATING_SCHEMA, None if upto is None else upto + 1)
     best = changes.groupBy("user_id", "movie_id").agg(F.max(cleaning.rating_precedence()).alias("b"))
     return best.select("user_id", "movie_id", "b.rating", "b.rated_at", "b.ingested_at")
 
@@ -86,8 +141,9 @@ def start_association_upserts(stream: DataFrame, target: str, checkpoint: str, *
     return _start(stream, handle, checkpoint, "association_upserts", **trigger)
 
 
-def current_associations(spark: SparkSession, target: str) -> DataFrame:
-    changes = read_batches(spark, f"{target}/changes", ASSOCIATION_SCHEMA)
+def current_associations(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
+    """The upserted current-associations table: one record per (lncrna, disease)."""
+    changes = _changed_rows(spark, target, ASSOCIATION_SCHEMA, None if upto is None else upto + 1)
     return cleaning.latest_associations(changes)
 
 
@@ -154,9 +210,7 @@ def start_movie_stats(stream: DataFrame, target: str, checkpoint: str, **trigger
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = cleaning.latest_ratings(batch)
-        earlier = read_batches(spark, f"{target}/changes", RATING_SCHEMA + ", batch int")
-        if "batch" in earlier.columns:
-            earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
+        earlier = _changed_rows(spark, target, RATING_SCHEMA, before=batch_id)
         before = earlier.join(fresh.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi") \
             .groupBy("user_id", "movie_id").agg(F.max(cleaning.rating_precedence()).alias("old"))
         new = fresh.select("user_id", "movie_id", cleaning.rating_precedence().alias("new"))

@@ -116,3 +116,32 @@ def test_movie_stats_survive_restart(spark, feed, scratch):
     clean = cleaning.latest_ratings(feed)
     want = clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m"))
     assert same_rows(feeds.movie_stats(spark, target).collect(), want.collect())
+
+
+def test_compaction_keeps_current_records(spark, feed, scratch):
+    src, target, ckpt = (os.path.join(scratch, x) for x in ("src", "target", "ckpt"))
+    write_files(feed.where(F.col("ingested_at") < "2024-01-10"), src + "/a", 3)
+    feeds.start_rating_upserts(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    first = feeds.compact(spark, target, feeds.current_ratings)
+    assert first is not None
+    write_files(feed.where(F.col("ingested_at") >= "2024-01-10"), src + "/b", 3)
+    feeds.start_rating_upserts(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    want = cleaning.latest_ratings(feed).collect()
+    assert same_rows(feeds.current_ratings(spark, target).collect(), want)
+    second = feeds.compact(spark, target, feeds.current_ratings)
+    assert second > first
+    assert same_rows(feeds.current_ratings(spark, target).collect(), want)
+    assert same_rows(feeds.current_ratings(spark, target, upto=first).collect(),
+                     cleaning.latest_ratings(feed.where(F.col("ingested_at") < "2024-01-10")).collect())
+
+
+def test_movie_stats_after_compaction(spark, feed, scratch):
+    src, target, ckpt = (os.path.join(scratch, x) for x in ("src", "target", "ckpt"))
+    write_files(feed.where(F.col("ingested_at") < "2024-01-08"), src + "/a", 2)
+    feeds.start_movie_stats(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    feeds.compact(spark, target, feeds.current_ratings)
+    write_files(feed.where(F.col("ingested_at") >= "2024-01-08"), src + "/b", 3)
+    feeds.start_movie_stats(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    want = cleaning.latest_ratings(feed).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
+                                                                 F.avg("rating").alias("m"))
+    assert same_rows(feeds.movie_stats(spark, target).collect(), want.collect())
