@@ -11,6 +11,7 @@ VECTOR_PATTERN = r"^\[" + _ELEMENT + r"(," + _ELEMENT + r")*\]$"
 
 
 def as_double_array(col: Column | str) -> Column:
+    """A vector column as array<double>."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("array<double>")
 
@@ -32,6 +33,7 @@ def dot(u: Column, v: Column, rank: int | None = None) -> Column:
 
 
 def squared_norm(u: Column, rank: int | None = None) -> Column:
+    """Squared Euclidean norm of a vector, unrolled when the rank is known."""
     if rank is not None:
         total = F.lit(0.0)
         for i in range(rank):

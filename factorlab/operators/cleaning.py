@@ -3,9 +3,10 @@
 The rating feed and the association loads both deliver repeated and revised
 records. A model may only see one current, valid record per pair. These
 operators decide validity row by row (a projection) and choose the current
-record per pair with one hash aggregation of a struct maximum, which combines
-partially on the map side. Grouping on the *pair* spreads a hot movie or
-disease over all reducers, since the other id varies.
+record per pair with one aggregation of a struct maximum, which combines
+partially on the map side (structs are compared field by field, so the
+maximum is the record that takes precedence). Grouping on the *pair* spreads
+a hot movie or disease over all reducers, since the other id varies.
 """
 
 from __future__ import annotations
@@ -87,11 +88,13 @@ def association_reject_reason() -> Column:
 
 
 def quarantine_invalid_associations(assoc: DataFrame) -> DataFrame:
+    """Every association record that fails validation, unchanged, with its first failing reason."""
     tagged = assoc.select(*ASSOCIATION_COLUMNS, association_reject_reason().alias("reason"))
     return tagged.where(F.col("reason").isNotNull())
 
 
 def valid_associations(assoc: DataFrame) -> DataFrame:
+    """Association records that pass validation, repeats kept, ids still as loaded."""
     return assoc.select(*ASSOCIATION_COLUMNS).where(association_reject_reason().isNull())
 
 

@@ -139,4 +139,5 @@ def save_model(model: ALSModel, path: str) -> None:
 
 
 def load_model(path: str) -> ALSModel:
+    """Load a saved model."""
     return ALSModel.load(path)

@@ -20,6 +20,7 @@ def reused(df: DataFrame) -> DataFrame:
 
 
 def rating_stats_per_movie(clean: DataFrame) -> DataFrame:
+    """Count, mean, population spread (0 for one rating) and rating-time span per movie."""
     return clean.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
@@ -30,6 +31,7 @@ def rating_stats_per_movie(clean: DataFrame) -> DataFrame:
 
 
 def rating_stats_per_user(clean: DataFrame) -> DataFrame:
+    """Count, mean, share of whole-star ratings and rating-time span per user."""
     return clean.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
@@ -40,6 +42,7 @@ def rating_stats_per_user(clean: DataFrame) -> DataFrame:
 
 
 def value_histogram(clean: DataFrame, value: str = "rating") -> DataFrame:
+    """Rows per distinct value and their share of all rows."""
     clean = reused(clean.select(value))
     total = clean.agg(F.count(F.lit(1))).scalar()
     return clean.groupBy(value).agg(F.count(F.lit(1)).alias("n_ratings")).select(
@@ -124,6 +127,7 @@ def exact_mean(col: str) -> F.Column:
 
 
 def association_stats_per_disease(clean: DataFrame) -> DataFrame:
+    """Rows, known (gs = 1) and unlabelled pairs, exact mean and minimum fdr per disease."""
     return clean.groupBy("disease").agg(
         F.count(F.lit(1)).alias("n_lncrna"),
         F.count(F.when(F.col("gs") == 1, 1)).alias("n_known"),

@@ -10,6 +10,7 @@ from factorlab.functions.hashing import pair_bucket, test_threshold
 
 
 def with_bucket(df: DataFrame, id1: str, id2: str, seed: int = 1234) -> DataFrame:
+    """Add the pair hash bucket (0 to 9999) as ``bucket``."""
     return df.withColumn("bucket", pair_bucket(id1, id2, seed))
 
 

@@ -96,15 +96,18 @@ def latest_association_per_pair(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_invalid_associations(spark: SparkSession, base: str) -> DataFrame:
+    """Write the association records no factor model may use, each with its first failing reason."""
     bad = cleaning.quarantine_invalid_associations(tables.lnc_disease(spark, base))
     return write_result(spark, bad, "association_quarantine")
 
 
 def association_stats_per_disease(spark: SparkSession, base: str) -> DataFrame:
+    """Per disease over the clean associations: lncRNA count, known and unlabelled pairs, fdr level."""
     return profiles.association_stats_per_disease(clean_associations(spark, base))
 
 
 def approx_fdr_quantiles_per_disease(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 5th-percentile and median fdr per disease (bounded rank error), with the exact count."""
     q = profiles.approx_quantiles(clean_associations(spark, base), "disease", "fdr", [0.05, 0.5])
     return q.select("disease", F.col("q")[0].alias("p05_fdr"), F.col("q")[1].alias("median_fdr"), "n")
 

@@ -138,6 +138,7 @@ def random_holdout_split(spark: SparkSession, base: str, weights=(0.8, 0.2)) ->
 
 
 def holdout_sizes_by_fraction(spark: SparkSession, base: str) -> DataFrame:
+    """Train, test and scorable test sizes, and distinct training ids, for the 10%, 20% and 30% hash holdouts."""
     sizes = holdout_sizes(clean_ratings(spark, base), "user_id", "movie_id", (0.1, 0.2, 0.3), SEED)
     return sizes.withColumnRenamed("n_train_ids1", "n_train_users").withColumnRenamed(
         "n_train_ids2", "n_train_movies")
@@ -158,6 +159,7 @@ def _run_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def roc_points_per_run(spark: SparkSession, base: str) -> DataFrame:
+    """Exact ROC points of every run in its own score direction: one per distinct score plus the origin."""
     pts = roc.roc_points(_run_scores(spark, base), ["run_id"], "score", "label", F.col("higher_is_positive"))
     return pts.select("run_id", "threshold", "tp", "fp", "fpr", "tpr")
 
@@ -196,6 +198,7 @@ def approx_auc_per_run(spark: SparkSession, base: str, tolerance: float = 0.005)
 
 
 def score_label_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per registered run: missing and NaN scores, invalid labels, valid rows, distinct scores and one-class runs."""
     return profiles.score_audit(tables.roc_scores(spark, base), tables.eval_runs(spark, base))
 
 

@@ -18,6 +18,7 @@ from factorlab.sinks.text import write_factor_lines, write_lines
 
 
 def exported_factors(spark: SparkSession, base: str, dataset: str, side: str) -> DataFrame:
+    """Factor vectors of one dataset and side from the exported factor files: id, features."""
     factors, _ = factor_lines(spark, base)
     return factors.where((F.col("dataset") == dataset) & (F.col("side") == side)).select("id", "features")
 
@@ -31,10 +32,12 @@ def score_pairs_with_exported_factors(spark: SparkSession, base: str) -> DataFra
 
 
 def drop_unscored_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Scored held-out ratings without any null or NaN: the rows a metric may use."""
     return drop_unscored(score_pairs_with_exported_factors(spark, base))
 
 
 def rmse_of_exported_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out RMSE of the exported movie model, with scored and dropped row counts."""
     return rmse(score_pairs_with_exported_factors(spark, base), "rating", "prediction")
 
 

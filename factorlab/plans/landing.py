@@ -31,30 +31,36 @@ def _quarantined(spark: SparkSession, valid: DataFrame, rejects: DataFrame, name
 
 
 def latest_file_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """One row per landed path: its latest delivery and how many times it was delivered."""
     return latest_deliveries(tables.landed_files(spark, base))
 
 
 def read_triples(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Typed (user, item, rating) rows of the triple files; malformed lines are quarantined, or fail the job when strict."""
     valid, rejects = readers.read_triples(landed_lines(spark, base, ["triples"]), strict)
     return _quarantined(spark, valid, rejects, "triples")
 
 
 def read_movie_rating_lines(spark: SparkSession, base: str) -> DataFrame:
+    """First four fields of each rating line as text; short lines are quarantined."""
     valid, rejects = readers.read_movie_rating_lines(landed_lines(spark, base, ["ratings"]))
     return _quarantined(spark, valid, rejects, "ratings")
 
 
 def read_association_lines(spark: SparkSession, base: str) -> DataFrame:
+    """First six fields of each association line as text; short lines are quarantined."""
     valid, rejects = readers.read_association_lines(landed_lines(spark, base, ["associations"]))
     return _quarantined(spark, valid, rejects, "associations")
 
 
 def read_association_typed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """lncrna, disease and fdr of strictly typed six-field association lines; others are quarantined."""
     valid, rejects = readers.read_association_typed_lines(landed_lines(spark, base, ["associations_typed"]))
     return _quarantined(spark, valid, rejects, "associations_typed")
 
 
 def read_scored_label_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Typed (score, label) rows of the score files; headers and malformed lines are quarantined."""
     valid, rejects = readers.read_scored_label_lines(landed_lines(spark, base, ["scores"]))
     return _quarantined(spark, valid, rejects, "scores")
 
@@ -73,6 +79,7 @@ def factor_lines(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def read_factor_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Exported factor vectors per dataset, side and id; malformed or cut-off lines are quarantined."""
     factors, rejects = factor_lines(spark, base)
     return _quarantined(spark, factors, rejects, "factor_lines")
 
@@ -84,6 +91,7 @@ def format_factor_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def project_movie_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Rating text fields typed: int ids and the rating with fractions kept; rows are never dropped."""
     valid, _ = readers.read_movie_rating_lines(landed_lines(spark, base, ["ratings"]))
     return readers.project_movie_ratings(valid)
 
@@ -95,6 +103,7 @@ def project_movie_ratings_truncated(spark: SparkSession, base: str) -> DataFrame
 
 
 def project_associations(spark: SparkSession, base: str) -> DataFrame:
+    """Association text fields typed: int ids and a float fdr; rows are never dropped."""
     valid, _ = readers.read_association_lines(landed_lines(spark, base, ["associations"]))
     return readers.project_associations(valid)
 

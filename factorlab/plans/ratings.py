@@ -116,22 +116,27 @@ def preview_ratings(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
 
 
 def rating_stats_per_movie(spark: SparkSession, base: str) -> DataFrame:
+    """Per movie over the clean ratings: count, mean, population spread, first and last rating time."""
     return profiles.rating_stats_per_movie(clean_ratings(spark, base))
 
 
 def rating_stats_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Per user over the clean ratings: count, mean, share of whole stars, first and last rating time."""
     return profiles.rating_stats_per_user(clean_ratings(spark, base))
 
 
 def rating_value_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Clean ratings per star value and their share of all clean ratings."""
     return profiles.value_histogram(clean_ratings(spark, base), "rating")
 
 
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How late feed rows arrive after they were rated, by lateness bucket, to size lateness allowances."""
     return profiles.late_arrival_profile(tables.movie_ratings(spark, base))
 
 
 def movie_concentration_top20(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The most-rated movies with their share and cumulative share of all clean ratings, to expose skew."""
     return profiles.top_concentration(clean_ratings(spark, base), "movie_id", k)
 
 
@@ -145,6 +150,7 @@ def approx_distinct_raters_per_movie(spark: SparkSession, base: str) -> DataFram
 
 
 def approx_rating_quantiles_per_movie(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th-percentile clean rating per movie (bounded rank error), with the exact count."""
     q = profiles.approx_quantiles(clean_ratings(spark, base), "movie_id", "rating", [0.5, 0.9])
     return q.select("movie_id", F.col("q")[0].alias("median_rating"), F.col("q")[1].alias("p90_rating"),
                     F.col("n").alias("n_ratings"))

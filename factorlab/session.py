@@ -27,6 +27,7 @@ SCALE_SETTINGS = {
 
 def build_session(master: str | None = None, app_name: str = "factorlab",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """A session with adaptive execution, UTC time and a checkpoint folder."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -81,6 +82,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def default_parallelism(spark: SparkSession) -> int:
+    """Task slots of the session (at least 1)."""
     return max(1, int(spark.sparkContext.defaultParallelism))
 
 

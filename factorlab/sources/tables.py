@@ -18,32 +18,40 @@ TEXT_LINES = "text_lines"
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of a named table in a dataset folder."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a named table of a dataset folder."""
     return spark.read.parquet(table_path(base, name))
 
 
 def movie_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """The rating feed."""
     return read_table(spark, base, MOVIE_RATINGS)
 
 
 def lnc_disease(spark: SparkSession, base: str) -> DataFrame:
+    """The association loads."""
     return read_table(spark, base, LNC_DISEASE)
 
 
 def eval_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The registry of evaluation runs."""
     return read_table(spark, base, EVAL_RUNS)
 
 
 def roc_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Scored test items of the evaluation runs."""
     return read_table(spark, base, ROC_SCORES)
 
 
 def landed_files(spark: SparkSession, base: str) -> DataFrame:
+    """The manifest of landed files."""
     return read_table(spark, base, LANDED_FILES)
 
 
 def text_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every line of every landed file."""
     return read_table(spark, base, TEXT_LINES)

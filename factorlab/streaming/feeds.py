@@ -134,6 +134,7 @@ ASSOCIATION_SCHEMA = ("lncrna int, disease int, score double, fdr double, gs int
 
 
 def start_association_upserts(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Upsert association loads into ``target``: current record per pair, invalid rows to quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(cleaning.quarantine_invalid_associations(batch), f"{target}/quarantine", batch_id)
         _write_batch(cleaning.latest_associations(batch), f"{target}/changes", batch_id)
@@ -177,6 +178,7 @@ def start_daily_counts(stream: DataFrame, target: str, checkpoint: str, allowed_
 
 
 def daily_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Daily counts table: accepted ratings, their mean and late rows dropped, per UTC day of rating."""
     parts = read_batches(spark, f"{target}/daily", DAILY_SCHEMA)
     g = parts.groupBy("day").agg(F.sum("n_accepted").alias("n_ratings"), F.sum("rating_sum").alias("s"),
                                  F.sum("n_late").alias("n_late_dropped"))
@@ -229,6 +231,7 @@ def start_movie_stats(stream: DataFrame, target: str, checkpoint: str, **trigger
 
 
 def movie_stats(spark: SparkSession, target: str) -> DataFrame:
+    """Per-movie count and mean over each pair's current rating, summed from the streamed deltas."""
     deltas = read_batches(spark, f"{target}/deltas", DELTA_SCHEMA)
     g = deltas.groupBy("movie_id").agg(F.sum("d_count").alias("n"), F.sum("d_sum").alias("s"))
     return g.where(F.col("n") > 0).select("movie_id", F.col("n").cast("bigint").alias("n_ratings"),
