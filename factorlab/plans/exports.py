@@ -14,7 +14,7 @@ from factorlab.plans.common import clean_associations, clean_ratings
 from factorlab.plans.landing import factor_lines, read_triples
 from factorlab.plans.models import association_holdout, rating_holdout
 from factorlab.session import new_output_dir
-from factorlab.sinks.text import write_factor_lines, write_lines
+from factorlab.sinks.text import require_new, write_factor_lines, write_lines
 
 
 def exported_factors(spark: SparkSession, base: str, dataset: str, side: str) -> DataFrame:
@@ -91,10 +91,11 @@ def train_export_factors(spark: SparkSession, base: str, rank: int = 10, iterati
     Repeated pairs are not merged. Lines go under ``userFeatures`` and
     ``productFeatures`` in a folder that must not exist yet.
     """
+    target = out or new_output_dir(spark, "factor_export")
+    require_new(spark, target)
     triples = read_triples(spark, base, strict)
     model = fz.fit(triples, rank, iterations, 0.01, user="user_id", item="item_id", blocks=blocks)
     users, items = fz.factor_table(model, "user"), fz.factor_table(model, "item")
-    target = out or new_output_dir(spark, "factor_export")
     write_factor_lines(users, items, target)
     both = users.select(F.lit("user").alias("side"), "id", "features").unionByName(
         items.select(F.lit("item").alias("side"), "id", "features"))
@@ -110,10 +111,11 @@ def export_association_factors(spark: SparkSession, base: str, rank: int = 5, it
     small because fdr targets are small: a larger one shrinks every
     prediction toward zero.
     """
+    target = out or new_output_dir(spark, "association_factor_export")
+    require_new(spark, target)
     clean = clean_associations(spark, base)
     model = fz.fit(clean, rank, iterations, reg, True, "lncrna", "disease", "fdr")
     users, items = fz.factor_table(model, "user"), fz.factor_table(model, "item")
-    target = out or new_output_dir(spark, "association_factor_export")
     write_factor_lines(users, items, target)
     both = users.select(F.lit("user").alias("side"), "id", "features").unionByName(
         items.select(F.lit("item").alias("side"), "id", "features"))

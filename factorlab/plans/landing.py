@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factorlab.functions.vectors import format_vector_line
 from factorlab.operators import roc
 from factorlab.session import new_output_dir, path_exists
-from factorlab.sinks.text import write_sorted_csv_per_group
+from factorlab.sinks.text import require_new, write_sorted_csv_per_group
 from factorlab.sources import readers, tables
 from factorlab.sources.landing import landed_lines, latest_deliveries
 from factorlab.plans.common import write_parquet
@@ -244,6 +244,7 @@ def roc_curve_from_score_files(spark: SparkSession, base: str, higher_is_positiv
     a = roc.auc_from_points(pts.where(F.col("threshold").isNotNull()), ["path"]).select("path", "auc")
     curve = pts.join(a, "path").select("path", "threshold", "tp", "fp", "fpr", "tpr", "auc")
     target = out or new_output_dir(spark, "roc_curves")
+    require_new(spark, target)
     stored = write_parquet(curve, f"{target}/points")
     write_sorted_csv_per_group(stored.where(F.col("fpr").isNotNull() & F.col("tpr").isNotNull())
                                .select("path", "fpr", "tpr"), "path", ["fpr", "tpr"], f"{target}/csv")

@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.functions.vectors import format_vector_line
+from factorlab.session import path_exists
+
+
+def require_new(df_or_spark, path: str) -> None:
+    """Fail when ``path`` already exists, before anything is written under it."""
+    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
+    if path_exists(spark, path):
+        raise FileExistsError(f"output path already exists: {path}")
 
 
 def write_lines(df: DataFrame, line: str, path: str) -> None:
@@ -19,7 +27,11 @@ def write_lines(df: DataFrame, line: str, path: str) -> None:
 
 
 def write_factor_lines(user_factors: DataFrame, item_factors: DataFrame, folder: str) -> None:
-    """Write 'id,[f1, f2, ...]' lines under folder/userFeatures and folder/productFeatures."""
+    """Write 'id,[f1, f2, ...]' lines under folder/userFeatures and folder/productFeatures.
+
+    Fails when ``folder`` already exists.
+    """
+    require_new(user_factors, folder)
     for name, f in (("userFeatures", user_factors), ("productFeatures", item_factors)):
         write_lines(f.select(format_vector_line(F.col("id"), F.col("features")).alias("line")), "line",
                     f"{folder.rstrip('/')}/{name}")
