@@ -133,7 +133,7 @@ def hash_holdout_split(spark: SparkSession, base: str, test_fraction: float = 0.
 
 
 def random_holdout_split(spark: SparkSession, base: str, weights=(0.8, 0.2)) -> DataFrame:
-    """Clean ratings split row by row at random, as the original sweep drew them."""
+    """Clean ratings split row by row at random (``randomSplit``); sides depend on partitioning."""
     return random_split(clean_ratings(spark, base).select("user_id", "movie_id", "rating"), weights, SEED)
 
 

@@ -97,7 +97,7 @@ def project_movie_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def project_movie_ratings_truncated(spark: SparkSession, base: str) -> DataFrame:
-    """As the original sweep cast them: fractional ratings truncated toward zero."""
+    """Rating fields typed with the rating truncated toward zero ('3.5' gives 3), as whole-star experiments use them."""
     valid, _ = readers.read_movie_rating_lines(landed_lines(spark, base, ["ratings"]))
     return readers.project_movie_ratings(valid, truncate=True)
 
