@@ -84,7 +84,7 @@ def roc_points(df: DataFrame, group: list[str], score: str = "score", label: str
 
     Input rows must already be valid (see ``valid_scores``). Columns: group
     columns, threshold, tp, fp, fpr, tpr, p, n, n_positive, n_negative.
-    Thresholds are the original scores; ties move together.
+    Thresholds are the scores themselves (not the oriented keys); ties move together.
     """
     if not group:
         return roc_points(*_whole(df, group), score, label, higher_is_positive, keys_per_range, origin).drop("_all")
