@@ -1,0 +1 @@
+"""Column expressions: parsing, hashing, vectors and UTC time."""

@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, splits, metrics, ROC, profiles, factorization, sweeps, top-k, merge."""

@@ -1,0 +1 @@
+"""Jobs: functions of (spark, dataset folder) that read the tables and compose operators."""

@@ -1,0 +1 @@
+"""Text and CSV writers that never overwrite."""

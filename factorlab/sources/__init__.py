@@ -1,0 +1 @@
+"""Dataset tables and readers of landed delimited files."""
