@@ -150,3 +150,20 @@ def test_model_save_and_reload(spark, small, scratch):
     assert r.rank == 3 and r.max_abs_diff == 0.0
     with pytest.raises(Exception):
         model_save_and_reload(spark, small, rank=3, path=path)
+
+
+def test_ingest_resumes_after_a_stop(spark, landing_dir, scratch):
+    from factorlab.sources import tables
+
+    wh = os.path.join(scratch, "wh2")
+    landed, lines = tables.landed_files(spark, landing_dir), tables.text_lines(spark, landing_dir)
+    # A run that stopped before its log entry: its rows must never become visible.
+    first = landed.where(F.col("file_id") == 1)
+    landing.ingest(spark, first, lines, wh)
+    stray = spark.read.parquet(os.path.join(wh, "typed", "ratings"))
+    stray.drop("run").write.parquet(os.path.join(wh, "typed", "ratings", "run=stopped"))
+    # The second delivery of the same path arrives; only it may be visible afterwards.
+    landing.ingest(spark, landed, lines, wh)
+    typed = landing.loaded_rows(spark, wh, "ratings")
+    assert typed.select("file_id").distinct().collect()[0].file_id == 2
+    assert sorted((r.user_id, r.rating) for r in typed.collect()) == [(1, 3.5), (2, 4.0), (4, 4.0)]
