@@ -12,7 +12,8 @@ rule names the reason:
 - ``bad_vector``: a malformed or wrong-length factor vector.
 
 Every reader returns ``(valid, rejects)``. Rejects keep path, line number,
-text and reason, so they can be written to a quarantine. With
+text, reason and the number of fields the line really has, so they can be
+written to a quarantine. With
 ``strict=True`` the first invalid line fails the job instead.
 """
 
@@ -137,7 +138,8 @@ def judge(lines: DataFrame, layout: Layout, full: bool = True) -> DataFrame:
     loader does; without it only the reader's own rules apply.
     """
     reason, cols = _reason_and_fields(layout, full)
-    return _prepare(lines, layout.sep).select(*lines.columns, *cols, reason.alias("reason"))
+    return _prepare(lines, layout.sep).select(*lines.columns, *cols, reason.alias("reason"),
+                                              F.size("_parts").alias("n_fields"))
 
 
 def judge_delimited(lines: DataFrame, kind_col: str = "kind", full: bool = True) -> DataFrame:
@@ -182,7 +184,7 @@ def _split(judged: DataFrame, keep: list[str], strict: bool) -> tuple[DataFrame,
         judged = fail_on_reject(judged)
     judged = stored(judged)
     valid = judged.where(F.col("reason").isNull()).select("path", "line_no", *keep)
-    rejects = judged.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
+    rejects = judged.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason", "n_fields")
     return valid, rejects
 
 

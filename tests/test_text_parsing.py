@@ -118,3 +118,9 @@ def test_factor_lines_round_trip_and_cut_line(spark):
     assert {r.line_no: r.reason for r in rejects.collect()} == {3: "bad_vector", 4: "bad_vector"}
     back = factors.select(format_vector_line(F.col("id"), F.col("features")).alias("v")).collect()
     assert sorted(r.v for r in back) == ["7,[0.5, -0.25]", "8,[1.0E-4, 3.0]"]
+
+
+def test_rejects_report_the_real_field_count(spark):
+    _, rejects = readers.read_association_typed_lines(lines_df(spark, ["7,3,0.82,0.01,1,1,9", "7,3"]))
+    assert {r.line_no: (r.reason, r.n_fields) for r in rejects.collect()} == {
+        1: ("field_count", 7), 2: ("field_count", 2)}
