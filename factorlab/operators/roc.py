@@ -18,6 +18,7 @@ overflow.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +89,8 @@ def roc_points(df: DataFrame, group: list[str], score: str = "score", label: str
     """
     if not group:
         return roc_points(*_whole(df, group), score, label, higher_is_positive, keys_per_range, origin).drop("_all")
-    keyed = _keyed(df, group, score, label, higher_is_positive)
+    # The per-score counts feed both the cut points and the running sums; keep them once.
+    keyed = _keyed(df, group, score, label, higher_is_positive).persist(StorageLevel.MEMORY_AND_DISK)
     ranged = _ranged(keyed, group, keys_per_range)
 
     in_range = Window.partitionBy(*group, "rng").orderBy(F.desc("key")).rowsBetween(
@@ -196,9 +198,11 @@ def approx_auc(df: DataFrame, group: list[str], score: str = "score", label: str
         *group,
         F.when(pn > 0, F.col("_s") / (2.0 * pn)).alias("auc_estimate"),
         F.when(pn > 0, F.coalesce(F.col("_e"), F.lit(0.0)) / (2.0 * pn)).alias("error_bound"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     good = est.where(F.col("error_bound").isNull() | (F.col("error_bound") <= tolerance))
     bad = est.where(F.col("error_bound") > tolerance).select(*group)
+    if bad.isEmpty():
+        return good
     exact = auc(df.join(bad, group, "left_semi"), group, score, label, higher_is_positive).select(
         *group, F.col("auc").alias("auc_estimate"), F.lit(0.0).alias("error_bound"))
     return good.unionByName(exact)
