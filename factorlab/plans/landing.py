@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,9 +195,15 @@ def ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, warehouse:
     if files.isEmpty():
         return load_log(spark, warehouse)
     run = uuid.uuid4().hex[:12]
-    todo = lines.join(files.select("file_id", "path", "kind", "dataset", "received_at"), "file_id")
-    for kind in ALL_KINDS:
+    # Lines of the new deliveries feed one typed table per kind and the counts; read them once.
+    todo = readers.stored(lines.join(files.select("file_id", "path", "kind", "dataset", "received_at"), "file_id"))
+
+    def write_kind(kind: str) -> None:
         _typed_valid(todo, kind).write.mode("errorifexists").parquet(f"{warehouse}/typed/{kind}/run={run}")
+
+    # The typed tables are independent jobs; submit them from a few driver threads.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write_kind, ALL_KINDS))
     judged = judged_lines(todo)
     judged.where(F.col("reason").isNotNull()).select("path", "file_id", "line_no", "kind", "value", "reason") \
         .write.mode("errorifexists").parquet(f"{warehouse}/quarantine/run={run}")
