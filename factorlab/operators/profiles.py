@@ -118,12 +118,17 @@ def approx_quantiles(df: DataFrame, key: str, value: str, quantiles: list[float]
 
 
 def exact_mean(col: str) -> F.Column:
-    """Mean summed in 38-digit decimal (18 after the point), then rounded once to double.
+    """Mean from an exact decimal sum (38 digits, 18 after the point), divided in double.
 
     A double sum depends on the order partitions are combined in, which moves
-    the last bit of the mean from run to run; the decimal sum does not.
+    the last bit of the mean from run to run; the decimal sum does not. Each
+    value enters the sum as its shortest decimal text (0.120528, not the
+    binary expansion), and the sum goes to double through its decimal text,
+    which rounds correctly (a direct cast of a long-backed decimal divides by
+    a power of ten and can round twice).
     """
-    return F.avg(F.col(col).cast("decimal(38,18)")).cast("double")
+    total = F.sum(F.col(col).cast("decimal(38,18)")).cast("string").cast("double")
+    return total / F.count(F.col(col))
 
 
 def association_stats_per_disease(clean: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ WHERE reason IS NOT NULL
 ASSOCIATION_STATS_SQL = f"""
 SELECT disease, count(*) AS n_lncrna, count(*) FILTER (WHERE gs = 1) AS n_known,
        count(*) FILTER (WHERE gs IS NULL) AS n_unlabelled,
-       CAST(avg(CAST(fdr AS DECIMAL(38, 18))) AS DOUBLE) AS mean_fdr, min(fdr) AS min_fdr
+       CAST(sum(CAST(CAST(fdr AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) / count(fdr) AS mean_fdr,
+       min(fdr) AS min_fdr
 FROM ({CLEAN_ASSOCIATIONS_SQL}) c GROUP BY disease
 """
 
