@@ -1,10 +1,11 @@
 """Structured Streaming jobs over the rating feed and the association loads.
 
-Every job here writes through ``foreachBatch`` into folders named by batch
-id, overwriting that batch's folder. The stream's checkpoint records which
-offsets each batch covered, so after a stop the restarted query replays an
-unfinished batch with the same rows and its folder is simply rewritten:
-nothing is lost or counted twice.
+Every job here writes through ``foreachBatch`` into write-once folders named
+by batch id (see ``factorlab.sinks.attempts``). The stream's checkpoint
+records which offsets each batch covered, so after a stop the restarted
+query replays an unfinished batch with the same rows; a batch already
+written completely is skipped, and readers take one complete attempt per
+batch: nothing is lost or counted twice, and nothing is deleted.
 
 Current-record tables are upsert logs: each batch writes the best row per
 pair it saw, and readers resolve the log with the same precedence rule as
@@ -21,15 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorlab.functions.time import MICROS_PER_DAY, utc_date, utc_day_start_micros
 from factorlab.operators import cleaning
-from factorlab.session import path_exists
+from factorlab.sinks.attempts import complete_attempts, read_units, write_once
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch's rows once: a replayed batch whose folder is complete is skipped,
-    and a folder left unfinished by an interrupted attempt of this job is rewritten."""
-    path = f"{folder}/batch={batch_id}"
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+    """Write one batch's rows once, in a fresh attempt folder."""
+    write_once(df, folder, "batch", batch_id)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True,
@@ -40,44 +38,37 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Rows of every batch written so far (empty with ``schema`` when none yet)."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder)
+    """Rows of every batch written so far, with its ``batch`` id (empty with ``schema`` when none yet)."""
+    return read_units(spark, folder, "batch", schema)
 
 
-def _latest_snapshot(spark: SparkSession, target: str) -> int | None:
-    """Batch id covered by the newest complete snapshot of ``target``, if any."""
-    folder = f"{target}/snapshot"
-    if not path_exists(spark, folder):
+def _latest_snapshot(spark: SparkSession, target: str) -> tuple[int, str] | None:
+    """(batch id covered, folder) of the newest complete snapshot of ``target``, if any."""
+    found = complete_attempts(spark, f"{target}/snapshot", "upto")
+    if not found:
         return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-            if st.getPath().getName().startswith("upto=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return max(done) if done else None
+    upto = max(int(k) for k in found)
+    return upto, found[str(upto)]
 
 
 def _changed_rows(spark: SparkSession, target: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows that can hold a pair's current record: the newest snapshot plus later batches.
 
-    Later batches are selected by their ``batch`` folder value, so a read
-    after compaction touches only the snapshot and the recent batch folders.
+    Later batches are chosen from the folder listing, so a read after
+    compaction touches only the snapshot and the recent batch folders.
     ``before`` limits the view to batches written before that batch id.
     """
-    upto = _latest_snapshot(spark, target)
-    if upto is not None and before is not None and upto >= before:
-        upto = None
-    changes = read_batches(spark, f"{target}/changes", schema + ", batch int")
-    if upto is not None:
-        changes = changes.where(F.col("batch") > upto)
+    snap = _latest_snapshot(spark, target)
+    if snap is not None and before is not None and snap[0] >= before:
+        snap = None
+    changes = read_batches(spark, f"{target}/changes", schema)
+    if snap is not None:
+        changes = changes.where(F.col("batch") > snap[0])
     if before is not None:
         changes = changes.where(F.col("batch") < before)
     rows = changes.drop("batch")
-    if upto is not None:
-        rows = spark.read.parquet(f"{target}/snapshot/upto={upto}").unionByName(rows)
+    if snap is not None:
+        rows = spark.read.parquet(snap[1]).unionByName(rows)
     return rows
 
 
@@ -88,13 +79,14 @@ def compact(spark: SparkSession, target: str, current) -> int | None:
     ``current_ratings``). Batches written after the snapshot are still read
     on top of it, so compacting while a stream runs is safe.
     """
-    changes = read_batches(spark, f"{target}/changes")
-    if "batch" not in changes.columns:
+    batches = complete_attempts(spark, f"{target}/changes", "batch")
+    if not batches:
         return None
-    upto = changes.agg(F.max("batch")).first()[0]
-    if upto is None or upto == _latest_snapshot(spark, target):
-        return _latest_snapshot(spark, target)
-    current(spark, target, upto=upto).write.mode("overwrite").parquet(f"{target}/snapshot/upto={upto}")
+    upto = max(int(k) for k in batches)
+    snap = _latest_snapshot(spark, target)
+    if snap is not None and snap[0] >= upto:
+        return snap[0]
+    write_once(current(spark, target, upto=upto), f"{target}/snapshot", "upto", upto)
     return upto
 
 

@@ -145,3 +145,20 @@ def test_movie_stats_after_compaction(spark, feed, scratch):
     want = cleaning.latest_ratings(feed).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                                                  F.avg("rating").alias("m"))
     assert same_rows(feeds.movie_stats(spark, target).collect(), want.collect())
+
+
+def test_write_once_ignores_unfinished_attempts_and_never_duplicates(spark, scratch):
+    from factorlab.sinks.attempts import read_units, write_once
+
+    root = os.path.join(scratch, "units")
+    df = spark.createDataFrame([(1, 2.0)], "k int, v double")
+    # An attempt that stopped midway: files but no _SUCCESS marker.
+    df.write.parquet(os.path.join(root, "batch=0", "attempt=aaa"))
+    os.remove(os.path.join(root, "batch=0", "attempt=aaa", "_SUCCESS"))
+    assert read_units(spark, root, "batch", "k int, v double").count() == 0
+    write_once(df, root, "batch", 0)
+    write_once(df, root, "batch", 0)                 # a replay of a finished unit writes nothing
+    write_once(df.union(df), root, "batch", 1)
+    got = read_units(spark, root, "batch").groupBy("batch").count().orderBy("batch").collect()
+    assert [(r.batch, r["count"]) for r in got] == [(0, 1), (1, 2)]
+    assert len(os.listdir(os.path.join(root, "batch=0"))) == 2   # the unfinished attempt is kept
