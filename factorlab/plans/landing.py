@@ -13,7 +13,7 @@ from factorlab.operators import roc
 from factorlab.session import new_output_dir, path_exists
 from factorlab.sinks.text import require_new, write_sorted_csv_per_group
 from factorlab.sources import readers, tables
-from factorlab.sources.landing import landed_lines, latest_deliveries
+from factorlab.sources.landing import landed_lines, latest_deliveries, lines_of_latest
 from factorlab.plans.common import write_parquet
 
 LATEST_DELIVERIES_SQL = """
@@ -128,7 +128,7 @@ def typed_associations(spark: SparkSession, base: str, quarantine: str | None =
     return readers.project_associations(_loadable(spark, base, readers.ASSOCIATIONS, quarantine))
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
+def judged_lines(lines: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """Every line judged by its kind's loader: path, kind, dataset, file_id, line_no, value, reason.
 
     The judgement is stored (memory, spilling to disk) so that filters on
@@ -136,7 +136,7 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     """
     cols = ["path", "kind", "dataset", "file_id", "line_no", "value"]
     delimited = readers.judge_delimited(lines.where(F.col("kind").isin(*readers.LAYOUTS)).select(*cols))
-    vectors = readers.judge_factor_lines(lines.where(F.col("kind").isin(*readers.FEATURE_KINDS)))
+    vectors = readers.judge_factor_lines(lines.where(F.col("kind").isin(*readers.FEATURE_KINDS)), ranks)
     return readers.stored(delimited.unionByName(vectors.select(*cols, "reason")))
 
 
@@ -152,10 +152,10 @@ def line_rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
     return counts.where(F.col("n_lines") > 0)
 
 
-def _typed_valid(lines: DataFrame, kind: str) -> DataFrame:
+def _typed_valid(lines: DataFrame, kind: str, ranks: DataFrame | None = None) -> DataFrame:
     """Valid lines of one kind in their typed table layout, with path, file_id and line_no."""
     if kind in readers.FEATURE_KINDS:
-        j = readers.stored(readers.judge_factor_lines(lines.where(F.col("kind") == kind)))
+        j = readers.stored(readers.judge_factor_lines(lines.where(F.col("kind") == kind), ranks))
         return j.where(F.col("reason").isNull()).select("path", "file_id", "line_no", "dataset", "side", "id",
                                                         "features")
     lay = readers.LAYOUTS[kind]
@@ -197,14 +197,16 @@ def ingest(spark: SparkSession, landed: DataFrame, lines: DataFrame, warehouse:
     run = uuid.uuid4().hex[:12]
     # Lines of the new deliveries feed one typed table per kind and the counts; read them once.
     todo = readers.stored(lines.join(files.select("file_id", "path", "kind", "dataset", "received_at"), "file_id"))
+    # Factor lines are checked against the rank of all current files of their model, not only new ones.
+    ranks = readers.factor_ranks(lines_of_latest(landed, lines, list(readers.FEATURE_KINDS))).checkpoint(eager=True)
 
     def write_kind(kind: str) -> None:
-        _typed_valid(todo, kind).write.mode("errorifexists").parquet(f"{warehouse}/typed/{kind}/run={run}")
+        _typed_valid(todo, kind, ranks).write.mode("errorifexists").parquet(f"{warehouse}/typed/{kind}/run={run}")
 
     # The typed tables are independent jobs; submit them from a few driver threads.
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(write_kind, ALL_KINDS))
-    judged = judged_lines(todo)
+    judged = judged_lines(todo, ranks)
     judged.where(F.col("reason").isNotNull()).select("path", "file_id", "line_no", "kind", "value", "reason") \
         .write.mode("errorifexists").parquet(f"{warehouse}/quarantine/run={run}")
     counts = judged.groupBy("path").agg(

@@ -241,31 +241,45 @@ def project_associations(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
                        T.parse_decimal(F.col("fdr"), "float").alias("fdr"))
 
 
-def judge_factor_lines(lines: DataFrame) -> DataFrame:
-    """Add id, features and reason to lines of factor files ('id,[f1, f2, ...]').
-
-    The model rank of each (dataset, side) is the vector length most lines
-    share; a line of another length, such as one cut off mid-vector, is
-    rejected. The rank table has one row per length seen, so it stays tiny.
-    """
+def _vector_parts(lines: DataFrame) -> DataFrame:
+    """Add side, id, features and the reason a line fails before its length is compared."""
     line = T.strip_carriage_return(F.col("value"))
     has_comma = line.contains(",")
     id_text = F.regexp_extract(line, r"^([^,]*),", 1)
     vec_text = F.regexp_extract(line, r"^[^,]*,(.*)$", 1)
     vec = parse_vector(vec_text)
     side = F.when(F.col("kind") == "user_features", F.lit("user")).otherwise(F.lit("item"))
-    pre = lines.select(
+    return lines.select(
         "*", side.alias("side"), T.parse_int32(id_text).alias("id"), vec.alias("features"),
         F.when(line == "", F.lit("blank"))
         .when(~has_comma, F.lit("field_count"))
         .otherwise(F.coalesce(T.int_check(id_text, 32), F.when(vec.isNull(), F.lit("bad_vector"))))
         .alias("pre_reason"),
     )
-    lengths = (pre.where(F.col("pre_reason").isNull())
-               .groupBy("dataset", "side", F.size("features").alias("len")).count()
-               .groupBy("dataset", "side").agg(F.max(F.struct("count", "len")).alias("m"))
-               .select("dataset", "side", F.col("m.len").alias("rank")))
-    judged = pre.join(lengths, ["dataset", "side"], "left")
+
+
+def factor_ranks(lines: DataFrame) -> DataFrame:
+    """Model rank per (dataset, side): the vector length most well-formed lines share.
+
+    The table has one row per dataset and side, so it stays tiny.
+    """
+    pre = _vector_parts(lines)
+    return (pre.where(F.col("pre_reason").isNull())
+            .groupBy("dataset", "side", F.size("features").alias("len")).count()
+            .groupBy("dataset", "side").agg(F.max(F.struct("count", "len")).alias("m"))
+            .select("dataset", "side", F.col("m.len").alias("rank")))
+
+
+def judge_factor_lines(lines: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
+    """Add id, features and reason to lines of factor files ('id,[f1, f2, ...]').
+
+    A line must have the model rank of its dataset and side; a line of another
+    length, such as one cut off mid-vector, is rejected. ``ranks`` (from
+    ``factor_ranks``) defaults to the ranks of the given lines; a loader that
+    judges only new files passes the ranks of all current files.
+    """
+    pre = _vector_parts(lines)
+    judged = pre.join(ranks if ranks is not None else factor_ranks(lines), ["dataset", "side"], "left")
     reason = F.coalesce(
         F.col("pre_reason"),
         F.when(F.size("features") != F.col("rank"), F.lit("bad_vector")),
