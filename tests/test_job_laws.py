@@ -167,3 +167,10 @@ def test_ingest_resumes_after_a_stop(spark, landing_dir, scratch):
     typed = landing.loaded_rows(spark, wh, "ratings")
     assert typed.select("file_id").distinct().collect()[0].file_id == 2
     assert sorted((r.user_id, r.rating) for r in typed.collect()) == [(1, 3.5), (2, 4.0), (4, 4.0)]
+
+
+def test_clean_rating_rank_sweep_laws(spark, small):
+    rows = sweeps.clean_rating_rank_sweep(spark, small, ranks=(1, 4)).orderBy("rank").collect()
+    assert [r.rank for r in rows] == [1, 4]
+    assert len({r.n_scored + r.n_dropped for r in rows}) == 1
+    assert all(r.rmse > 0 for r in rows)
