@@ -25,7 +25,7 @@ def exported_factors(spark: SparkSession, base: str, dataset: str, side: str) ->
 
 def score_pairs_with_exported_factors(spark: SparkSession, base: str) -> DataFrame:
     """Held-out clean ratings scored with the exported movie model; NaN where a vector is missing."""
-    _, test = rating_holdout(spark, base)
+    _, test = rating_holdout(spark, base, store=False)
     return fz.score_with_factors(test.select("user_id", "movie_id", "rating"),
                                  exported_factors(spark, base, "movies", "user"),
                                  exported_factors(spark, base, "movies", "item"), "user_id", "movie_id")
@@ -47,7 +47,7 @@ def attach_gold_labels(spark: SparkSession, base: str) -> DataFrame:
     Predictions come from the exported lncRNA model; labels come from the
     clean associations, one per pair, joined by key so no row order matters.
     """
-    _, test = association_holdout(spark, base)
+    _, test = association_holdout(spark, base, store=False)
     scored = fz.score_with_factors(test.select("lncrna", "disease"),
                                    exported_factors(spark, base, "lncrna", "user"),
                                    exported_factors(spark, base, "lncrna", "item"), "lncrna", "disease")
@@ -56,7 +56,7 @@ def attach_gold_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def export_scored_columns(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write 'lncrna,disease,fdr,prediction,gs' lines, keeping the pair key with every value."""
-    _, test = association_holdout(spark, base)
+    _, test = association_holdout(spark, base, store=False)
     labelled = attach_gold_labels(spark, base).join(test.select("lncrna", "disease", "fdr"), ["lncrna", "disease"])
     lines = labelled.select(
         "lncrna", "disease",

@@ -15,21 +15,31 @@ SEED = 1234
 TEST_FRACTION = 0.2
 
 
-def rating_holdout(spark: SparkSession, base: str, test_fraction: float = TEST_FRACTION):
-    """(train, test) of the clean ratings by the pair hash, seed 1234."""
-    return hash_holdout(clean_ratings(spark, base), "user_id", "movie_id", SEED, test_fraction)
+def rating_holdout(spark: SparkSession, base: str, test_fraction: float = TEST_FRACTION, store: bool = True):
+    """(train, test) of the clean ratings by the pair hash, seed 1234.
+
+    With ``store`` the clean ratings are stored once (checkpoint folder), so
+    a job that reads both sides, or fits on one, filters one stored table
+    instead of aggregating the feed again; a job that reads one side once
+    passes ``store=False``.
+    """
+    clean = clean_ratings(spark, base)
+    clean = clean.checkpoint(eager=True) if store else clean
+    return hash_holdout(clean, "user_id", "movie_id", SEED, test_fraction)
 
 
-def association_holdout(spark: SparkSession, base: str, test_fraction: float = TEST_FRACTION):
-    """(train, test) of the clean associations by the pair hash, seed 1234."""
-    return hash_holdout(clean_associations(spark, base), "lncrna", "disease", SEED, test_fraction)
+def association_holdout(spark: SparkSession, base: str, test_fraction: float = TEST_FRACTION, store: bool = True):
+    """(train, test) of the clean associations by the pair hash, seed 1234 (stored once with ``store``)."""
+    clean = clean_associations(spark, base)
+    clean = clean.checkpoint(eager=True) if store else clean
+    return hash_holdout(clean, "lncrna", "disease", SEED, test_fraction)
 
 
 def fit_on_latest_ratings(spark: SparkSession, base: str, rank: int = 2, max_iter: int = 15,
                           reg: float = 0.05) -> DataFrame:
     """How well does a rank-2 explicit model predict held-out clean ratings? One summary row."""
     train, test = rating_holdout(spark, base)
-    model = fz.fit(train, rank, max_iter, reg, user="user_id", item="movie_id")
+    model = fz.fit(train, rank, max_iter, reg, user="user_id", item="movie_id", materialize=False)
     scored = fz.score(model, test.select("user_id", "movie_id", "rating"), "user_id", "movie_id")
     return rmse(scored.select("rating", "prediction")).select(
         F.lit(rank).cast("int").alias("rank"), F.lit(float(reg)).alias("reg_param"),
@@ -46,14 +56,14 @@ def fit_explicit_ratings(spark: SparkSession, base: str, rank: int = 10, max_ite
                          reg: float = 0.05) -> DataFrame:
     """Predict every held-out clean rating from an unconstrained model fitted on the rest."""
     train, test = rating_holdout(spark, base)
-    model = fz.fit(train, rank, max_iter, reg, user="user_id", item="movie_id")
+    model = fz.fit(train, rank, max_iter, reg, user="user_id", item="movie_id", materialize=False)
     return fz.score(model, test.select("user_id", "movie_id", "rating"), "user_id", "movie_id")
 
 
 def factor_tables(spark: SparkSession, base: str, rank: int = 10) -> DataFrame:
     """Per-user and per-movie factors of the held-out rating model."""
     train, _ = rating_holdout(spark, base)
-    return fz.factor_tables(fz.fit(train, rank, 15, 0.05, user="user_id", item="movie_id"))
+    return fz.factor_tables(fz.fit(train, rank, 15, 0.05, user="user_id", item="movie_id", materialize=False))
 
 
 def factorize_all_ratings(spark: SparkSession, base: str, rank: int = 10, max_iter: int = 15,
@@ -67,7 +77,8 @@ def fit_nonnegative_associations(spark: SparkSession, base: str, rank: int = 10,
                                  reg: float = 0.05) -> DataFrame:
     """lncRNA (side 'user') and disease (side 'item') factors of a non-negative model of fdr."""
     train, _ = association_holdout(spark, base)
-    model = fz.fit(train, rank, max_iter, reg, nonnegative=True, user="lncrna", item="disease", rating="fdr")
+    model = fz.fit(train, rank, max_iter, reg, nonnegative=True, user="lncrna", item="disease", rating="fdr",
+                   materialize=False)
     return fz.factor_tables(model)
 
 
@@ -112,7 +123,7 @@ def rmse_by_rater_activity(spark: SparkSession, base: str, rank: int = 10) -> Da
     training rating) form the bucket '0' with no RMSE.
     """
     train, test = rating_holdout(spark, base)
-    model = fz.fit(train, rank, 15, 0.05, user="user_id", item="movie_id")
+    model = fz.fit(train, rank, 15, 0.05, user="user_id", item="movie_id", materialize=False)
     activity = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train"))
     scored = fz.score(model, test.select("user_id", "movie_id", "rating"), "user_id", "movie_id") \
         .join(activity, "user_id", "left").withColumn("n_train", F.coalesce("n_train", F.lit(0)))
