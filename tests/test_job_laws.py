@@ -174,3 +174,12 @@ def test_clean_rating_rank_sweep_laws(spark, small):
     assert [r.rank for r in rows] == [1, 4]
     assert len({r.n_scored + r.n_dropped for r in rows}) == 1
     assert all(r.rmse > 0 for r in rows)
+
+
+def test_command_line_runner_writes_a_job_result(spark, small, scratch):
+    from factorlab.__main__ import main
+
+    out = os.path.join(scratch, "cli")
+    main(["models.mean_baseline_rmse", small, "--out", out])
+    row = spark.read.parquet(out).first()
+    assert row.n_train > 0 and row.n_test > 0 and row.rmse > 0
