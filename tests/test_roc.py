@@ -91,3 +91,12 @@ def test_matches_spark_unbinned_evaluator(spark):
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
     ours = roc.auc(df.withColumn("label", F.col("label").cast("int")), [], "score", "label").first().auc
     assert abs(ev.evaluate(df) - ours) < 1e-9
+
+
+def test_approx_auc_falls_back_to_exact_when_bins_are_too_coarse(spark):
+    rng = random.Random(13)
+    rows = [(rng.random(), rng.randint(0, 1)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "score double, label int")
+    exact = roc.auc(df, [], "score", "label").first().auc
+    est = roc.approx_auc(df, [], "score", "label", bins=2).first().auc_estimate
+    assert est == exact
