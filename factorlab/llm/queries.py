@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, sharding
+from factorlab.llm import exact_dedup, quality, sharding
 from factorlab.llm.rows import field, text_of
 from factorlab.session import new_output_dir
 
 SHARDS = 40
+QUALITY_THRESHOLD = 0.3
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -31,3 +32,14 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Per document, the document of equal text that stays."""
     marked = exact_dedup.mark_copies(documents(spark, base).select("doc_id", "text"))
     return marked.select(field("doc_id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, the probability of good quality; a fifth of the labels is held out."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    docs = documents(spark, base).select("doc_id", "text")
+    labels = spark.read.parquet(f"{base}/labels.parquet").where(fold != 0)
+    scored = quality.score(docs, quality.fit(docs, labels))
+    return scored.select(field("doc_id").alias("doc_id"), "score").select(
+        "doc_id", (fold == 0).alias("held_out"), "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
