@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, quality, sharding
+from factorlab.llm import exact_dedup, pii, quality, sharding
 from factorlab.llm.rows import field, text_of
 from factorlab.session import new_output_dir
 
@@ -43,3 +43,15 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     return scored.select(field("doc_id").alias("doc_id"), "score").select(
         "doc_id", (fold == 0).alias("held_out"), "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, counts and a digest of the rules' matches, and all spans to redact."""
+    docs = documents(spark, base).select("doc_id", "text")
+    found = pii.find(docs, pii.fit(docs))
+    joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select(
+        field("doc_id").alias("doc_id"), *counts,
+        F.sha2(F.expr(joined.format("base")).cast("binary"), 256).alias("base_sha256"),
+        F.expr(joined.format("spans")).alias("spans"))
