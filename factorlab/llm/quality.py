@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.llm import words as W
-from factorlab.llm.rows import as_records, field, text_of
+from factorlab.llm.rows import about, as_records, field, text_of
 
 SAMPLE = 6_000  # labelled texts that a model is fitted on
 BITS = 18
@@ -80,11 +80,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     With fewer than two classes among the labelled texts, every score is the
     share of class 1 (0.5 without any label).
     """
-    drawn = (
+    known = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
         .where("id is not null and label in (0, 1)").dropDuplicates(["id"])
-        .orderBy(F.xxhash64("id"), "id").limit(sample)
     )
+    drawn = about(known, 2 * sample, "id").orderBy(F.xxhash64("id"), "id").limit(sample)
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:

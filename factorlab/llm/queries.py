@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, pii, quality, sharding
+from factorlab.llm import exact_dedup, jaccard, pii, quality, sharding
 from factorlab.llm.rows import field, text_of
 from factorlab.session import new_output_dir
 
@@ -55,3 +55,10 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
         field("doc_id").alias("doc_id"), *counts,
         F.sha2(F.expr(joined.format("base")).cast("binary"), 256).alias("base_sha256"),
         F.expr(joined.format("spans")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, its group over links of 0.9 similarity on three-word shingles."""
+    docs = documents(spark, base).select("doc_id", "text")
+    return jaccard.link_groups(docs, size=3, percent=90).select(
+        field("doc_id").alias("doc_id"), "n_shingles", "component_id")
