@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, jaccard, pii, quality, sharding
+from factorlab.llm import exact_dedup, jaccard, leaks, pii, quality, sharding
 from factorlab.llm.rows import field, text_of
 from factorlab.session import new_output_dir
 
@@ -62,3 +62,10 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
     docs = documents(spark, base).select("doc_id", "text")
     return jaccard.link_groups(docs, size=3, percent=90).select(
         field("doc_id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Each pair of a document and a benchmark item found in it."""
+    docs = documents(spark, base).select("doc_id", "text")
+    found = leaks.find(docs, spark.read.parquet(f"{base}/benchmark.parquet"), leaks.fit(docs))
+    return found.select(field("doc_id").alias("doc_id"), F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -18,6 +18,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Everything in ASCII but letters and digits, for words without punctuation.
+PUNCTUATION = np.arange(256) < 128
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _powers = np.ones(1, np.uint64)
 
 
@@ -59,9 +62,10 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int,
         row = end
 
 
-def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, at: np.ndarray,
+               breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte start and end of each word, and where each text's words begin in that list."""
-    solid = ~_SPACE[raw]
+    solid = ~breaks[raw]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     cuts = at[:-1][at[:-1] < len(raw)]
@@ -74,24 +78,22 @@ def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, at)
 
 
-def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of each word; with ``lower``, A-Z count as a-z."""
+def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word; A-Z count as a-z."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = ends - starts
     begins = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(begins, lengths)
-    solid = raw[place + np.repeat(starts, lengths)]
-    if lower:
-        solid = _LOWER[solid]
+    solid = _LOWER[raw[place + np.repeat(starts, lengths)]]
     values = (solid.astype(np.uint64) + np.uint64(1)) * powers(int(lengths.max()) + 1)[place]
     return mix(np.add.reduceat(values, begins) + lengths.astype(np.uint64))
 
 
-def words_of(raw: np.ndarray, at: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts in order, and where each text's words begin."""
-    starts, ends, text_at = word_spans(raw, at)
-    return hash_words(raw, starts, ends, lower), text_at
+def words_of(raw: np.ndarray, at: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' lower-cased words in order, and where each text's words begin."""
+    starts, ends, text_at = word_spans(raw, at, breaks)
+    return hash_words(raw, starts, ends), text_at
 
 
 def owners(text_at: np.ndarray) -> np.ndarray:
