@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, jaccard, leaks, pii, quality, sharding
+from factorlab.llm import exact_dedup, html_text, jaccard, leaks, pii, quality, sharding
 from factorlab.llm.rows import field, text_of
 from factorlab.session import new_output_dir
 
@@ -69,3 +69,11 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     docs = documents(spark, base).select("doc_id", "text")
     found = leaks.find(docs, spark.read.parquet(f"{base}/benchmark.parquet"), leaks.fit(docs))
     return found.select(field("doc_id").alias("doc_id"), F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url", "html")
+    found = html_text.extract(pages)
+    return found.select(field("page_id").alias("page_id"), field("url").alias("url"), F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
