@@ -18,10 +18,12 @@ Texts with equal sets count as one node, so copies are never paired up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.llm import words as W
@@ -97,6 +99,26 @@ def part_keys(keys: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, n
     return size, whole, W.mix((totals[high] - totals[low]) ^ W.mix(salt))[used], text[entry][used]
 
 
+def local_stars(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One row for each part, with its smallest node, and one that ties each further node to that one.
+
+    The latter have a key of their own, so a part that very many sets share sends
+    one row from each batch to the task that gathers it.
+    """
+    order = np.lexsort((node, part))
+    part, node = part[order], node[order]
+    fresh = np.append(True, (part[1:] != part[:-1]) | (node[1:] != node[:-1]))[:len(part)]
+    part, node = part[fresh], node[fresh]
+    head = np.append(True, part[1:] != part[:-1])[:len(part)]
+    first = node[head][np.cumsum(head) - 1]
+    tie = W.mix(node.view(np.uint64) ^ W.mix(first.view(np.uint64)))
+    part = np.where(head, part, tie)
+    # Nodes tied by many parts need one tie only.
+    once = np.unique(part[~head], return_index=True)[1]
+    kept = np.concatenate([np.flatnonzero(head), np.flatnonzero(~head)[once]])
+    return part[kept].view(np.int64), first[kept], node[kept]
+
+
 def _sets_of(texts: pa.Array, size: int):
     for first, end, raw, at in W.slices(texts):
         yield end - first, shingle_sets(raw, at, size)
@@ -189,40 +211,37 @@ def _sets_of_each(texts: pa.Array, size: int):
 
 def link_groups(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", text_col: str = "text",
                 most_bytes: int = FAMILY_BYTES) -> DataFrame:
-    """Group texts by links: record, n_shingles, component_id.
+    """Group texts by links: record, n_shingles, component_id, stands.
 
     Two texts link when their sets of word shingles have a Jaccard similarity of
     at least ``percent`` / 100. The component is named by the smallest identifier
     reachable over links; a null identifier is never the smallest if there is
-    another. Words are lower-cased (A-Z). Null texts and texts without words have
+    another. ``stands`` marks the row with that identifier, so keeping such rows
+    keeps one text of each component (rows repeated whole are marked alike). Words are lower-cased (A-Z). Null texts and texts without words have
     no shingle, link with nothing and are their own component.
     """
     spark = docs.sparkSession
 
-    @F.arrow_udf("struct<n:long,node:long,parts:array<long>>")
+    @F.arrow_udf("struct<n:long,node:long>")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, nodes, found, counts = [], [], [], []
-        for n, keys in _sets_of(texts, size):
-            own, whole, parts, text = part_keys(keys, n, percent)
-            sizes.append(own)
-            nodes.append(whole)
-            found.append(parts[np.argsort(text, kind="stable")])
-            counts.append(np.bincount(text, minlength=n))
-        cat = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-        offsets = np.concatenate([[0], np.cumsum(cat(counts))]).astype(np.int32)
-        parts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(cat(found).astype(np.uint64).view(np.int64)))
-        return pa.StructArray.from_arrays(
-            [pa.array(cat(sizes).astype(np.int64)), pa.array(cat(nodes).astype(np.uint64).view(np.int64)), parts],
-            ["n", "node", "parts"])
+        found = [part_keys(keys, n, percent)[:2] for n, keys in _sets_of(texts, size)]
+        sizes, nodes = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+        return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), pa.array(nodes.view(np.int64))], ["n", "node"])
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [part_keys(keys, n, percent) for n, keys in _sets_of(batch.column(0), size)]
+            if found:
+                part = np.concatenate([f[2] for f in found])
+                node = np.concatenate([f[1][f[3]] for f in found]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in local_stars(part, node)], ["part", "first", "node"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
     sets = write_result(spark, texts.withColumn("set", describe("text")).select("id", "content", "set.*"), "shingle-sets")
-    parts = sets.select("node", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = write_result(spark, shared.select("part", "first"), "shared-parts")
-    families = write_result(
-        spark, components(parts.join(shared, "part").where("node <> first").select("first", "node")), "families")
+    shared = texts.select("text").mapInArrow(parts, "part long, first long, node long").select(
+        F.min("first").over(Window.partitionBy("part")).alias("first"), "node")
+    families = write_result(spark, components(shared), "families")
 
     # One row stands for all texts of a node.
     stands = sets.join(families, "node").groupBy("node", "component").agg(F.min(F.struct("id", "content")).alias("row"))
@@ -240,16 +259,19 @@ def link_groups(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id"
 
     linked = split_families(members, size, percent, most_bytes).groupBy("family").applyInPandas(links, "node long, other long")
     groups = components(linked)
-    named = (
-        sets.join(groups, "node").groupBy("component").agg(F.min("id").alias("smallest"))
-        .join(groups, "component").select("node", "smallest")
+    rank = F.struct(F.col("id").isNull(), "id", "content")
+    own = sets.where("n > 0").groupBy("node").agg(F.min(rank).alias("own"))
+    ranked = own.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = ranked.groupBy("component").agg(F.min("own").alias("least"))
+    names = write_result(spark, ranked.join(least, "component").select("node", "least.id", "least.content"), "components")
+    by_row = (
+        sets.distinct().join(names.toDF("node", "first_id", "first_content"), "node", "left")
+        .withColumnsRenamed({"id": "row_id", "content": "row_content"}).drop("node")
     )
-    alone = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("own"))
-    names = write_result(spark, alone.join(named, "node", "left")
-                         .select("node", F.coalesce("smallest", "own").alias("component_id")), "components")
     keyed = as_records(docs).withColumn("id", field(id_col)).withColumn("content", F.xxhash64(text_of(text_col)))
-    by_row = sets.select("id", "content", "n", "node").distinct().join(names, "node", "left").select(
-        F.col("id").alias("row_id"), F.col("content").alias("row_content"), "n", "component_id")
-    return keyed.join(by_row, (keyed["content"] == by_row["row_content"]) & keyed["id"].eqNullSafe(by_row["row_id"])).select(
+    same_row = (keyed["content"] == by_row["row_content"]) & keyed["id"].eqNullSafe(by_row["row_id"])
+    stands = F.col("first_content").eqNullSafe(F.col("content")) & F.col("first_id").eqNullSafe(F.col("id"))
+    return keyed.join(by_row, same_row).select(
         "record", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+        F.when(F.col("n") > 0, F.col("first_id")).otherwise(F.col("id")).alias("component_id"),
+        (stands | (F.col("n") == 0)).alias("stands"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, html_text, jaccard, leaks, pii, quality, sharding
+from factorlab.llm import exact_dedup, html_text, jaccard, leaks, lm_scores, pii, quality, segmentation, sharding
 from factorlab.llm.rows import field, text_of
 from factorlab.session import new_output_dir
 
@@ -17,6 +19,11 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+def fold_of(id_col: str) -> Column:
+    """One of five folds, by a checksum of the identifier's text."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % 5
+
+
 def shard_documents(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents as 40 shards in random order; returns each one's shard and slot."""
     docs = documents(spark, base).select("doc_id", "text")
@@ -36,7 +43,7 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Per document, the probability of good quality; a fifth of the labels is held out."""
-    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    fold = fold_of("doc_id")
     docs = documents(spark, base).select("doc_id", "text")
     labels = spark.read.parquet(f"{base}/labels.parquet").where(fold != 0)
     scored = quality.score(docs, quality.fit(docs, labels))
@@ -77,3 +84,26 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     found = html_text.extract(pages)
     return found.select(field("page_id").alias("page_id"), field("url").alias("url"), F.col("main_text").alias("text"),
                         F.length("main_text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, its log10 probability; a fifth of the documents is held out of training."""
+    docs = documents(spark, base).select("doc_id", "text")
+    scored = lm_scores.score(docs, docs.where(fold_of("doc_id") != 1), ["doc_id"])
+    return scored.select(field("doc_id").alias("doc_id"), "*").select(
+        "doc_id", (fold_of("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vocabulary() -> segmentation.Vocabulary:
+    """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return segmentation.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def sampled_segmentations(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct sampled segmentations of every document, one row each; empty texts have one without pieces."""
+    return segmentation_rows(segmentation.encode(documents(spark, base).select("doc_id", "text"), vocabulary()))
+
+
+def segmentation_rows(encoded: DataFrame) -> DataFrame:
+    return encoded.select(field("doc_id").alias("doc_id"), F.posexplode_outer("segmentations").alias("place", "s")).select(
+        "doc_id", "place", F.size("s.pieces").alias("n_pieces"), "s.*")
