@@ -168,6 +168,9 @@ def split_families(members: DataFrame, size: int, percent: int, most_bytes: int)
     def pairs(texts: pa.Array, pivots: pa.Array) -> pa.Array:
         out, known = [], {}
         for text, around in zip(texts, pivots.to_pylist()):
+            if around is None:  # the family is small enough
+                out.append([""])
+                continue
             around = tuple(around)
             if around not in known:
                 known = {around: [s for _, s in _sets_of_each(pa.array(around, pa.string()), size)]}
@@ -191,7 +194,7 @@ def split_families(members: DataFrame, size: int, percent: int, most_bytes: int)
             .groupBy("family").agg(F.slice(F.array_sort(F.collect_set("text")), 1, PIVOTS).alias("pivots"))
         )
         halves = members.join(write_result(members.sparkSession, pivots, "pivots"), "family", "left")
-        region = F.explode(F.when(F.col("pivots").isNull(), F.array(F.lit(""))).otherwise(pairs("text", "pivots")))
+        region = F.explode(pairs("text", "pivots"))
         members = write_result(
             members.sparkSession,
             halves.withColumn("region", region).select(F.concat_ws("/", "family", "region").alias("family"), "node", "text"),

@@ -79,7 +79,9 @@ def score(docs: DataFrame, train: DataFrame, keep: list[str], text_col: str = "t
     where_end = np.flatnonzero(common == END)
     if not len(where_end) or not number[where_end[0]]:
         if not len(where_end):
-            common, times, number = np.append(common, END), np.append(times, 0), np.append(number, 0)
+            ends = counts.where(F.col("word") == int(END)).first()
+            common, times = np.append(common, END), np.append(times, ends["times"] if ends else 0)
+            number = np.append(number, 0)
             order = np.argsort(common)
             common, times, number = common[order], times[order], number[order]
         number[common == END] = len(best) + 1

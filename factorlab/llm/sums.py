@@ -1,4 +1,4 @@
-"""Sums of fixed-size numpy arrays over all texts of a table."""
+"""Sums of fixed-size numpy arrays over the texts of a table with few partitions."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def total(texts: DataFrame, measure: Callable[[pa.Array], np.ndarray], shape: tu
     """Sum of ``measure`` (a float64 array of the given shape) over the batches of the table's one text column.
 
     Each task adds up its own batches. The tasks' sums are cut into slices that
-    are added in parallel, so the driver gets one array whatever the input.
+    are added in parallel, each in one task that holds one piece per partition.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
