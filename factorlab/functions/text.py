@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 INT32_MAX = 2147483647
 
 # A signed run of ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A finite decimal in plain or exponent notation: '4', '3.5', '.5', '3.', '1e0', '1.5E-7'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_carriage_return(line: Column) -> Column:

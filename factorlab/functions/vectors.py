@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Element pattern of a vector printed by Java's Arrays.toString: a finite decimal, optional spaces.
 _ELEMENT = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-VECTOR_PATTERN = r"^\[" + _ELEMENT + r"(," + _ELEMENT + r")*\]$"
+VECTOR_PATTERN = r"^\[" + _ELEMENT + r"(," + _ELEMENT + r")*\]\z"
 
 
 def as_double_array(col: Column | str) -> Column:

@@ -14,12 +14,14 @@ nothing.
 A merge run writes the winning rows and the quarantined rows of the dates
 it merges into a folder of its own, then appends those dates to the record
 of merged dates; the record is the commit. Rows of a run that stopped before
-its record entry are never read, dates already in the record are skipped,
-so rerunning any day changes nothing.
+its record entry are never read. The record keeps each date's row count; a run
+starts at the first date whose rows are new or have grown in number, so rows that
+arrive late on a merged date are merged too, and rerunning changes nothing.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -46,40 +48,54 @@ def daily_outcomes(feed: DataFrame) -> DataFrame:
     )
 
 
+def latest_record(spark: SparkSession, target: str) -> DataFrame:
+    """The last merge of each date: batch_date, n_rows, n_valid, n_inserted, n_updated, run."""
+    last = F.max_by(F.struct("n_rows", "n_valid", "n_inserted", "n_updated", "run"), "merged_at").alias("last")
+    return spark.read.parquet(f"{target}/merged").groupBy("batch_date").agg(last).select("batch_date", "last.*")
+
+
 def merge_by_day(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
-    """Merge every not-yet-merged ingestion date into ``target``; return the per-date record.
+    """Merge the feed's dates from the first new or grown one on into ``target``; return the per-date record.
 
     Layout: ``target/current/run=<id>`` holds the rows a run's dates
     inserted or updated, ``target/quarantine/run=<id>`` their invalid rows
-    with the reason, and ``target/merged`` the record (batch_date, n_valid,
-    n_inserted, n_updated, run).
+    with the reason, and ``target/merged`` the record (batch_date, n_rows,
+    n_valid, n_inserted, n_updated, run, merged_at). Of a date merged again,
+    the last run counts.
     """
     record_path = f"{target}/merged"
-    done = spark.read.parquet(record_path).select("batch_date") if path_exists(spark, record_path) else None
-    outcomes = daily_outcomes(feed)
-    bad = cleaning.quarantine_invalid_ratings(feed).withColumn("batch_date", utc_date("ingested_at"))
-    if done is not None:
-        outcomes = outcomes.join(done, "batch_date", "left_anti")
-        bad = bad.join(done, "batch_date", "left_anti")
-    outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
-    run = uuid.uuid4().hex[:12]
-    outcomes.where(F.col("outcome") != "unchanged").select(
-        "batch_date", "user_id", "movie_id", "best.rating", "best.rated_at", "best.ingested_at"
-    ).write.mode("errorifexists").parquet(f"{target}/current/run={run}")
-    bad.write.mode("errorifexists").parquet(f"{target}/quarantine/run={run}")
-    record = outcomes.groupBy("batch_date").agg(
-        F.sum("n_rows").alias("n_valid"),
-        F.count(F.when(F.col("outcome") == "inserted", 1)).alias("n_inserted"),
-        F.count(F.when(F.col("outcome") == "updated", 1)).alias("n_updated"),
-    ).withColumn("run", F.lit(run))
-    record.write.mode("append").parquet(record_path)
-    outcomes.unpersist()
-    return spark.read.parquet(record_path).drop("run")
+    days = feed.groupBy(utc_date("ingested_at").alias("batch_date")).agg(F.count("*").alias("n_rows"))
+    if path_exists(spark, record_path):
+        known = latest_record(spark, target).select("batch_date", F.col("n_rows").alias("known"))
+        fresh = days.join(known, "batch_date", "left").where(~F.col("n_rows").eqNullSafe(F.col("known")))
+    else:
+        fresh = days
+    start = fresh.agg(F.min("batch_date")).first()[0]
+    if start is not None:
+        later = F.col("batch_date") >= F.lit(start)
+        outcomes = daily_outcomes(feed).where(later).persist(StorageLevel.MEMORY_AND_DISK)
+        bad = cleaning.quarantine_invalid_ratings(feed).withColumn("batch_date", utc_date("ingested_at")).where(later)
+        run = uuid.uuid4().hex[:12]
+        outcomes.where(F.col("outcome") != "unchanged").select(
+            "batch_date", "user_id", "movie_id", "best.rating", "best.rated_at", "best.ingested_at"
+        ).write.mode("errorifexists").parquet(f"{target}/current/run={run}")
+        bad.write.mode("errorifexists").parquet(f"{target}/quarantine/run={run}")
+        counts = outcomes.groupBy("batch_date").agg(
+            F.sum("n_rows").alias("n_valid"),
+            F.count(F.when(F.col("outcome") == "inserted", 1)).alias("n_inserted"),
+            F.count(F.when(F.col("outcome") == "updated", 1)).alias("n_updated"),
+        )
+        record = days.where(later).join(counts, "batch_date", "left").fillna(0, ["n_valid", "n_inserted", "n_updated"])
+        record.withColumn("run", F.lit(run)).withColumn("merged_at", F.lit(time.time_ns())).write.mode("append").parquet(record_path)
+        outcomes.unpersist()
+    elif not path_exists(spark, record_path):
+        return days.select("batch_date", *[F.lit(0).cast("long").alias(c) for c in ("n_valid", "n_inserted", "n_updated")])
+    return latest_record(spark, target).where("n_valid > 0").drop("n_rows", "run")
 
 
 def merged_table(spark: SparkSession, target: str) -> DataFrame:
     """The current-ratings table after the merged dates: one row per pair."""
-    merged = spark.read.parquet(f"{target}/merged").select("batch_date", "run")
+    merged = latest_record(spark, target).select("batch_date", "run")
     rows = spark.read.parquet(f"{target}/current").join(merged, ["batch_date", "run"], "left_semi")
     best = rows.groupBy("user_id", "movie_id").agg(F.max(cleaning.rating_precedence()).alias("b"))
     return best.select("user_id", "movie_id", "b.rating", "b.rated_at", "b.ingested_at")

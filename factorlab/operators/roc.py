@@ -109,7 +109,7 @@ def roc_points(df: DataFrame, group: list[str], score: str = "score", label: str
     )
     pts = ranged.join(totals, [*group, "rng"], "inner").select(
         *group,
-        F.when(F.col("hip"), F.col("key")).otherwise(-F.col("key")).alias("threshold"),
+        (F.when(F.col("hip"), F.col("key")).otherwise(-F.col("key")) + F.lit(0.0)).alias("threshold"),  # no negative zero
         (F.col("tp_off") + F.col("tp_in")).cast("bigint").alias("tp"),
         (F.col("fp_off") + F.col("fp_in")).cast("bigint").alias("fp"),
         F.col("p").cast("bigint").alias("p"),

@@ -107,6 +107,16 @@ def test_merge_by_day_equals_latest_and_rerun_changes_nothing(spark, feed, scrat
     assert sorted(tuple(r) for r in again.collect()) == before
 
 
+def test_merge_takes_rows_that_arrive_later_on_a_merged_day(spark, feed, scratch):
+    target = os.path.join(scratch, "merged")
+    noon = feed.agg(F.percentile_approx(F.col("ingested_at").cast("double"), 0.5).alias("t")).first()["t"]
+    merge_by_day(spark, feed.where(F.col("ingested_at").cast("double") <= noon), target)
+    record = merge_by_day(spark, feed, target)
+    assert same_rows(merged_table(spark, target).collect(), cleaning.latest_ratings(feed).collect())
+    whole = merge_by_day(spark, feed, os.path.join(scratch, "at-once"))
+    assert same_rows(record.collect(), whole.collect())
+
+
 def test_movie_stats_survive_restart(spark, feed, scratch):
     src, target, ckpt = (os.path.join(scratch, x) for x in ("src", "target", "ckpt"))
     write_files(feed.where(F.col("ingested_at") < "2024-01-08"), src + "/a", 2)
