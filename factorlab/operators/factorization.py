@@ -23,24 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.functions.vectors import dot, squared_norm
-from factorlab.session import default_parallelism
 
 DEFAULT_SEED = 1234
 
 
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 5_000_000
+LEAST_BLOCKS = 4
 
 
-def auto_blocks(spark: SparkSession, n_rows: int | None = None) -> int:
-    """Block count when none is given: about 100k rows per block, at most one per task slot.
+def auto_blocks(n_rows: int | None = None) -> int:
+    """Block count when none is given: about 5 million rows per block, at least 4.
 
-    Each block adds fixed work per iteration, so small inputs fit faster in
-    few blocks, while large inputs use every task slot.
+    It depends on the rows alone, so the same data and seed give the same
+    factors on any cluster, and no block grows with the data.
     """
-    slots = default_parallelism(spark)
-    if n_rows is None:
-        return slots
-    return max(1, min(slots, -(-n_rows // ROWS_PER_BLOCK)))
+    return max(LEAST_BLOCKS, -(-(n_rows or 0) // ROWS_PER_BLOCK))
 
 
 def make_als(spark: SparkSession, rank: int, max_iter: int = 15, reg: float = 0.05, nonnegative: bool = False,
@@ -50,9 +47,9 @@ def make_als(spark: SparkSession, rank: int, max_iter: int = 15, reg: float = 0.
 
     The seed is always passed, since the estimator's default depends on the
     Python process; the block count also changes results, so it is fixed
-    too (about 100k rows per block, at most one per task slot, when not given).
+    too (from the number of rows, when not given).
     """
-    n_blocks = blocks if blocks and blocks > 0 else auto_blocks(spark, n_rows)
+    n_blocks = blocks if blocks and blocks > 0 else auto_blocks(n_rows)
     return ALS(
         rank=rank, maxIter=max_iter, regParam=reg, nonnegative=nonnegative, implicitPrefs=False,
         userCol=user, itemCol=item, ratingCol=rating, seed=seed,
