@@ -10,8 +10,8 @@ region is opened, and what remains of it is split by the first cut that differs.
 All noise comes from a hash of the row's key and the place in the text, so a row
 gets the same samples in any batch and on any executor.
 
-Pieces never span the start of a run of spaces, so the lattice is solved for all
-words of many texts at once. Bytes without a piece use the byte pieces, and
+Pieces never span the start of a run of spaces, so the lattice is solved once for
+each distinct word of many texts. Bytes without a piece use the byte pieces, and
 decoding gives back every text exactly.
 """
 
@@ -85,8 +85,29 @@ class Vocabulary:
         return b"".join(self.pieces[i] for i in ids)[1:].decode()
 
 
+def distinct_units(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the distinct units end to end, where each begins there, and the place there of each byte of ``raw``."""
+    n, lengths = len(raw), np.diff(np.append(starts, len(raw)))
+    if not n:
+        return raw, starts, np.zeros(0, np.int64)
+    inside = np.arange(n) - np.repeat(starts, lengths)
+    values = (raw.astype(np.uint64) + np.uint64(1)) * W.powers(int(lengths.max()))[inside]
+    _, first, own = np.unique(W.mix(np.add.reduceat(values, starts) + lengths.astype(np.uint64)),
+                              return_index=True, return_inverse=True)
+    begins = np.cumsum(lengths[first]) - lengths[first]
+    source = np.arange(int(lengths[first].sum())) + np.repeat(starts[first] - begins, lengths[first])
+    spot = inside + np.repeat(begins[own], lengths)
+    if not (np.array_equal(lengths, lengths[first][own]) and np.array_equal(raw[source][spot], raw)):
+        return raw, starts, np.arange(n)  # two units share a hash
+    return raw[source], begins, spot
+
+
 class Lattice:
-    """Chances of the next piece at each byte of some texts, each of which starts with a space."""
+    """Chances of the next piece at each byte of some texts, each of which starts with a space.
+
+    The rows of ``log_chance``, ``piece``, ``running`` and ``options`` belong to
+    bytes of distinct units; ``spot`` has the row of each byte of the texts.
+    """
 
     def __init__(self, raw: np.ndarray, at: np.ndarray, vocabulary: Vocabulary):
         n = len(raw)
@@ -96,7 +117,9 @@ class Lattice:
         cut[at[:-1][at[:-1] < n]] = True
         starts = np.flatnonzero(cut)
         self.unit_end = np.repeat(np.append(starts[1:], n), np.diff(np.append(starts, n)))
-        left = self.unit_end - np.arange(n)
+        raw, starts, self.spot = distinct_units(raw, starts)
+        n = len(raw)
+        left = np.repeat(np.append(starts[1:], n), np.diff(np.append(starts, n))) - np.arange(n)
         longest = max(vocabulary.by_length, default=1)
         width = int(min(longest, left.max(initial=1)))
         weight = np.full((n, width), -np.inf, np.float32)
@@ -134,14 +157,15 @@ class Lattice:
                 onward[i] = top + np.log(np.exp(ways - top[:, None]).sum(1))
                 weight[i, :m] = ways - onward[i, None]
         self.log_chance = weight
+        self.running = np.cumsum(np.exp(weight), 1)
+        self.options = np.isfinite(weight).sum(1)
 
     def sample(self, starts: np.ndarray, key: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
         """Lengths of the sampled pieces at the bytes where they begin, else 0; from each start to its unit's end."""
         size = np.zeros(len(self.unit_end), np.int32)
         here = starts
         while len(here):
-            reach = int((self.unit_end[here] - here).max())
-            running = np.cumsum(np.exp(self.log_chance[here, :reach]), 1)
+            running = self.running[self.spot[here]]
             u = noise(key[here], place[here], draw) * running[:, -1]
             step = np.minimum((running < u[:, None]).sum(1), running.shape[1] - 1) + 1
             size[here] = step
@@ -151,7 +175,7 @@ class Lattice:
 
     def sample_one(self, at: int, key: np.ndarray, place: np.ndarray, draw: int) -> int:
         """Length of one sampled piece."""
-        running = np.cumsum(np.exp(self.log_chance[at]))
+        running = self.running[self.spot[at]]
         u = noise(key[at:at + 1], place[at:at + 1], draw)[0] * running[-1]
         return min(int(np.searchsorted(running, u)), len(running) - 1) + 1
 
@@ -171,7 +195,7 @@ def search(lattice: Lattice, low: int, high: int, free: list[np.ndarray], key: n
         value, draw = -negative, len(out)
         path = before
         if barred:
-            chance = np.exp(lattice.log_chance[at].astype(float))
+            chance = np.exp(lattice.log_chance[lattice.spot[at]].astype(float))
             chance[list(barred)] = 0
             running = np.cumsum(chance)
             step = int(min(np.searchsorted(running, number(at - low, 2000 + draw) * running[-1]), np.flatnonzero(chance)[-1])) + 1
@@ -185,19 +209,20 @@ def search(lattice: Lattice, low: int, high: int, free: list[np.ndarray], key: n
             tail = np.flatnonzero(free[draw][low:high]) + low
         path = np.concatenate([path, tail]).astype(np.int64)
         step = np.diff(np.append(path, high)) - 1
-        logs = lattice.log_chance[path, step].astype(float)
+        rows = lattice.spot[path]
+        logs = lattice.log_chance[rows, step].astype(float)
         total = np.concatenate([[0.0], np.cumsum(logs)])
-        out.append((lattice.piece[path, step], float(total[-1]), value))
+        out.append((lattice.piece[rows, step], float(total[-1]), value))
         # What is left of the region, split by the first piece that differs from this segmentation.
         # Past FAINT, what is left weighs less than rounding does.
         first = len(before)
         end = max(first + 1, int(np.searchsorted(-total, FAINT - total[first])))
         other = -np.expm1(np.minimum(logs[first:end], 0.0))
         if barred:
-            other[0] -= np.exp(lattice.log_chance[at, list(barred)].astype(float)).sum()
-        options = np.isfinite(lattice.log_chance[path[first:end]]).sum(1) > 1
+            other[0] -= np.exp(lattice.log_chance[rows[first], list(barred)].astype(float)).sum()
+        options = lattice.options[rows[first:end]] > 1
         if barred:
-            options[0] = np.isfinite(lattice.log_chance[at]).sum() > len(barred) + 1
+            options[0] = lattice.options[rows[first]] > len(barred) + 1
         open_ = np.flatnonzero(options & (other > 1e-7))
         if not len(open_):
             continue
