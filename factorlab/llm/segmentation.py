@@ -48,7 +48,7 @@ class Vocabulary:
     pieces: dict[int, bytes]
     byte_ids: np.ndarray
     by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    maybe: np.ndarray
+    prefixes: np.ndarray  # marks the hashes of all beginnings of pieces
 
     @staticmethod
     def load(path: str) -> Vocabulary:
@@ -71,14 +71,15 @@ class Vocabulary:
         grouped: dict[int, list] = {}
         for rank, (i, p) in enumerate(sorted(pieces.items())):
             grouped.setdefault(len(p), []).append((p, i, -np.log(rank + SHIFT)))
-        by_length, maybe = {}, np.zeros(1 << 20, bool)
+        by_length, prefixes = {}, np.zeros(1 << 20, bool)
         for n, rows in sorted(grouped.items()):
             raw = np.frombuffer(b"".join(r[0] for r in rows), np.uint8).reshape(-1, n)
-            keys = W.mix(((raw.astype(np.uint64) + np.uint64(1)) * W.powers(n)).sum(1, dtype=np.uint64))
+            begun = W.mix(np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * W.powers(n), 1, dtype=np.uint64))
+            prefixes[begun >> np.uint64(44)] = True
+            keys = begun[:, -1]
             order = np.argsort(keys)
             by_length[n] = keys[order], np.array([r[1] for r in rows])[order], np.array([r[2] for r in rows])[order]
-            maybe[keys >> np.uint64(44)] = True
-        return Vocabulary({**pieces, **{int(b): bytes([v]) for v, b in enumerate(byte_ids)}}, byte_ids, by_length, maybe)
+        return Vocabulary({**pieces, **{int(b): bytes([v]) for v, b in enumerate(byte_ids)}}, byte_ids, by_length, prefixes)
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation; the space put before every text is taken off."""
@@ -105,8 +106,9 @@ def distinct_units(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
 class Lattice:
     """Chances of the next piece at each byte of some texts, each of which starts with a space.
 
-    The rows of ``log_chance``, ``piece``, ``running`` and ``options`` belong to
-    bytes of distinct units; ``spot`` has the row of each byte of the texts.
+    Each byte of a distinct unit has a row of edges, the pieces that begin there.
+    Rows are numbered by the bytes left in their unit; ``spot`` has the row of
+    each byte of the texts, and ``first`` where each row's edges begin.
     """
 
     def __init__(self, raw: np.ndarray, at: np.ndarray, vocabulary: Vocabulary):
@@ -117,113 +119,130 @@ class Lattice:
         cut[at[:-1][at[:-1] < n]] = True
         starts = np.flatnonzero(cut)
         self.unit_end = np.repeat(np.append(starts[1:], n), np.diff(np.append(starts, n)))
-        raw, starts, self.spot = distinct_units(raw, starts)
+        raw, starts, spot = distinct_units(raw, starts)
         n = len(raw)
         left = np.repeat(np.append(starts[1:], n), np.diff(np.append(starts, n))) - np.arange(n)
-        longest = max(vocabulary.by_length, default=1)
-        width = int(min(longest, left.max(initial=1)))
-        weight = np.full((n, width), -np.inf, np.float32)
-        self.piece = np.zeros((n, width), np.int32)
-        values, powers = raw.astype(np.uint64) + np.uint64(1), W.powers(width + 1)
-        rolling, live = np.zeros(n, np.uint64), np.arange(n)
-        for size in range(1, width + 1):
-            live = live[left[live] >= size]
-            rolling[live] += values[live + size - 1] * powers[size - 1]
+        by_left = np.argsort(left, kind="stable")
+        row_of = np.empty(n, np.int64)
+        row_of[by_left] = np.arange(n)
+        self.spot = row_of[spot]
+        found = self._edges(raw, left, vocabulary)
+        count = np.zeros(n, np.int64)
+        for at_byte, *_ in found:
+            count[row_of[at_byte]] += 1
+        self.first = np.concatenate([np.zeros(1, np.int64), np.cumsum(count)])
+        free, edges = self.first[:-1].copy(), int(self.first[-1])
+        self.size, self.piece = np.zeros(edges, np.int64), np.zeros(edges, np.int32)
+        log, after = np.zeros(edges), np.zeros(edges, np.int64)
+        for at_byte, size, piece, weight in found:
+            row = row_of[at_byte]
+            edge = free[row]
+            free[row] += 1
+            self.size[edge], self.piece[edge], log[edge], after[edge] = size, piece, weight, at_byte + size
+        # Summed weight of all ways from a byte to the end of its unit, from the ends backwards.
+        onward = np.zeros(n + 1)
+        steps = np.searchsorted(left[by_left], np.arange(1, int(left.max(initial=0)) + 2))
+        for d, (a, b) in enumerate(zip(steps[:-1], steps[1:]), 1):
+            if a < b:
+                low, high = self.first[a], self.first[b]
+                ways = log[low:high] + np.where(self.size[low:high] == d, 0, onward[after[low:high]])
+                top = np.maximum.reduceat(ways, self.first[a:b] - low)
+                ways -= np.repeat(top, count[a:b])
+                summed = np.log(np.add.reduceat(np.exp(ways), self.first[a:b] - low))
+                onward[by_left[a:b]] = top + summed
+                log[low:high] = ways - np.repeat(summed, count[a:b])
+        self.log_chance = log
+        running = np.concatenate([np.zeros(1), np.cumsum(np.exp(log))])
+        base = running[self.first]
+        # Rises from r to r + 1 over the edges of row r.
+        self.rising = np.repeat(np.arange(n), count) + (running[1:] - np.repeat(base[:-1], count)) / np.repeat(np.diff(base), count)
+
+    @staticmethod
+    def _edges(raw: np.ndarray, left: np.ndarray, vocabulary: Vocabulary) -> list[tuple]:
+        """For each length, shortest first: bytes where such pieces begin, the length, piece ids and log weights."""
+        length = 1 + (raw >= 192).astype(int) + (raw >= 224) + (raw >= 240)
+        values, whole, found = raw.astype(np.uint64) + np.uint64(1), np.zeros(len(raw), bool), []
+        live, rolling = np.arange(len(raw)), np.zeros(len(raw), np.uint64)
+        for size in range(1, max(vocabulary.by_length, default=0) + 1):
+            inside = left[live] >= size
+            live = live[inside]
+            rolling = rolling[inside] + values[live + size - 1] * W.powers(size)[-1]
+            key = W.mix(rolling)
+            begun = vocabulary.prefixes[key >> np.uint64(44)]
+            live, rolling, key = live[begun], rolling[begun], key[begun]
             if size in vocabulary.by_length:
                 keys, ids, logs = vocabulary.by_length[size]
-                key = W.mix(rolling[live])
-                likely = np.flatnonzero(vocabulary.maybe[key >> np.uint64(44)])
-                found = np.minimum(np.searchsorted(keys, key[likely]), len(keys) - 1)
-                right = keys[found] == key[likely]
-                weight[live[likely[right]], size - 1] = logs[found[right]]
-                self.piece[live[likely[right]], size - 1] = ids[found[right]]
+                place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                hit = np.flatnonzero(keys[place] == key)
+                found.append((live[hit], size, ids[place[hit]], logs[place[hit]]))
+                whole[live[hit][length[live[hit]] == size]] = True
         # Characters without a piece of their own fall back to bytes; inside a character only bytes are left.
-        head = (raw < 128) | (raw >= 192)
-        length = 1 + (raw >= 192).astype(int) + (raw >= 224) + (raw >= 240)
-        own = weight[np.arange(n), np.minimum(length, width) - 1] if n else np.zeros(0)
-        bare = ~head | ~np.isfinite(own) | (length > width)
-        weight[bare, 0] = np.where(np.isfinite(weight[bare, 0]), weight[bare, 0], BYTE_WEIGHT)
-        self.piece[bare, 0] = np.where(self.piece[bare, 0] > 0, self.piece[bare, 0], vocabulary.byte_ids[raw[bare]])
-        # Summed weight of all ways from a byte to the end of its unit, from the ends backwards.
-        onward = np.zeros(n + width + 1, np.float32)
-        order = np.argsort(left, kind="stable")
-        steps = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))
-        for d in range(1, len(steps)):
-            i = order[steps[d - 1]:steps[d]]
-            if len(i):
-                m = min(d, width)
-                ways = weight[i, :m] + np.where(np.arange(1, m + 1) == d, 0, onward[i[:, None] + np.arange(1, m + 1)])
-                top = ways.max(1)
-                onward[i] = top + np.log(np.exp(ways - top[:, None]).sum(1))
-                weight[i, :m] = ways - onward[i, None]
-        self.log_chance = weight
-        self.running = np.cumsum(np.exp(weight), 1)
-        self.options = np.isfinite(weight).sum(1)
+        bare = np.flatnonzero(~whole)
+        return [(bare, 1, vocabulary.byte_ids[raw[bare]], BYTE_WEIGHT), *found]
+
+    def draw(self, at: np.ndarray | slice, u: np.ndarray) -> np.ndarray:
+        """The edge taken at each byte for a uniform number."""
+        row = self.spot[at]
+        edge, goal = self.first[row], row + u
+        late = np.flatnonzero(self.rising[edge] < goal)
+        while len(late):
+            edge[late] += 1
+            late = late[self.rising[edge[late]] < goal[late]]
+        return edge
 
     def sample(self, starts: np.ndarray, key: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
-        """Lengths of the sampled pieces at the bytes where they begin, else 0; from each start to its unit's end."""
-        size = np.zeros(len(self.unit_end), np.int32)
-        here = starts
+        """One more than the edge taken at the bytes where sampled pieces begin, else 0; from each start to its unit's end."""
+        taken, here = np.zeros(len(self.unit_end), np.int64), starts
         while len(here):
-            running = self.running[self.spot[here]]
-            u = noise(key[here], place[here], draw) * running[:, -1]
-            step = np.minimum((running < u[:, None]).sum(1), running.shape[1] - 1) + 1
-            size[here] = step
-            after = here + step
+            edge = self.draw(here, noise(key[here], place[here], draw))
+            taken[here] = edge + 1
+            after = here + self.size[edge]
             here = after[after < self.unit_end[here]]
-        return size
-
-    def sample_one(self, at: int, key: np.ndarray, place: np.ndarray, draw: int) -> int:
-        """Length of one sampled piece."""
-        running = self.running[self.spot[at]]
-        u = noise(key[at:at + 1], place[at:at + 1], draw)[0] * running[-1]
-        return min(int(np.searchsorted(running, u)), len(running) - 1) + 1
+        return taken
 
 
 def search(lattice: Lattice, low: int, high: int, free: list[np.ndarray], key: np.ndarray, place: np.ndarray,
            k: int) -> list[tuple[np.ndarray, float, float, float]]:
     """The ``k`` segmentations of one text with the greatest perturbed values: pieces, log chance, value, inclusion.
 
-    A region holds the segmentations that share the pieces before byte ``at`` and
-    take none of the pieces in ``barred`` there.
+    A region holds the segmentations that share the path before byte ``at`` and
+    take none of the edges in ``barred`` there. A path has the bytes where its
+    pieces begin, and their edges.
     """
     number = lambda i, draw: float(noise(key[low:low + 1], np.array([i]), draw)[0])
-    heap = [(np.log(-np.log(number(0, 1000))), 0, low, (), np.zeros(0, np.int64))]
+    heap = [(np.log(-np.log(number(0, 1000))), 0, low, [], np.zeros((2, 0), np.int64))]
     out, made = [], 0
     while heap and len(out) < k:
         negative, _, at, barred, before = heapq.heappop(heap)
-        value, draw = -negative, len(out)
-        path = before
+        value, draw, after, rest = -negative, len(out), low, []
         if barred:
-            chance = np.exp(lattice.log_chance[lattice.spot[at]].astype(float))
-            chance[list(barred)] = 0
+            start, end = lattice.first[lattice.spot[at]:][:2]
+            chance = np.exp(lattice.log_chance[start:end])
+            chance[np.array(barred) - start] = 0
             running = np.cumsum(chance)
-            step = int(min(np.searchsorted(running, number(at - low, 2000 + draw) * running[-1]), np.flatnonzero(chance)[-1])) + 1
-            rest, after = [at], at + step
+            edge = start + min(np.searchsorted(running, number(at - low, 2000 + draw) * running[-1]), np.flatnonzero(chance)[-1])
+            rest, after = [(at, edge)], at + lattice.size[edge]
             while after < lattice.unit_end[at]:
-                rest.append(after)
-                after += int(lattice.sample_one(after, key, place, 3000 + draw))
-            path = np.concatenate([before, rest])
-            tail = np.flatnonzero(free[draw][after:high]) + after
-        else:
-            tail = np.flatnonzero(free[draw][low:high]) + low
-        path = np.concatenate([path, tail]).astype(np.int64)
-        step = np.diff(np.append(path, high)) - 1
-        rows = lattice.spot[path]
-        logs = lattice.log_chance[rows, step].astype(float)
+                here = slice(after, after + 1)
+                edge = lattice.draw(here, noise(key[here], place[here], 3000 + draw))[0]
+                rest.append((after, edge))
+                after += lattice.size[edge]
+        tail = np.flatnonzero(free[draw][after:high]) + after
+        path = np.concatenate([before, np.array(rest, np.int64).reshape(-1, 2).T, [tail, free[draw][tail] - 1]], 1)
+        logs = lattice.log_chance[path[1]]
         total = np.concatenate([[0.0], np.cumsum(logs)])
-        out.append((lattice.piece[rows, step], float(total[-1]), value))
+        out.append((lattice.piece[path[1]], float(total[-1]), value))
         # What is left of the region, split by the first piece that differs from this segmentation.
         # Past FAINT, what is left weighs less than rounding does.
-        first = len(before)
+        first = before.shape[1]
         end = max(first + 1, int(np.searchsorted(-total, FAINT - total[first])))
         other = -np.expm1(np.minimum(logs[first:end], 0.0))
+        rows = lattice.spot[path[0, first:end]]
+        options = lattice.first[rows + 1] - lattice.first[rows] - 1
         if barred:
-            other[0] -= np.exp(lattice.log_chance[rows[first], list(barred)].astype(float)).sum()
-        options = lattice.options[rows[first:end]] > 1
-        if barred:
-            options[0] = lattice.options[rows[first]] > len(barred) + 1
-        open_ = np.flatnonzero(options & (other > 1e-7))
+            other[0] -= np.exp(lattice.log_chance[barred]).sum()
+            options[0] -= len(barred)
+        open_ = np.flatnonzero((options > 0) & (other > 1e-7))
         if not len(open_):
             continue
         mass = total[first + open_] + np.log(other[open_])
@@ -233,9 +252,9 @@ def search(lattice: Lattice, low: int, high: int, free: list[np.ndarray], key: n
         best = np.argsort(-bounded)[:k + 1 - len(out)]  # no more can be opened
         for j in best:
             i = int(open_[j])
-            bars = (int(step[first + i]),) + (barred if i == 0 else ())
-            heapq.heappush(heap, (-float(bounded[j]), made * (k + 2) + int(i), int(path[first + i]), bars,
-                                  path[:first + i]))
+            at, edge = path[:, first + i].tolist()
+            heapq.heappush(heap, (-float(bounded[j]), made * (k + 2) + i, at, [edge] + (barred if i == 0 else []),
+                                  path[:, :first + i]))
     limit = -heap[0][0] if heap else -np.inf
     return [(p, lp, v, float(-np.expm1(-np.exp(min(lp - limit, 50.0))))) for p, lp, v in out]
 
