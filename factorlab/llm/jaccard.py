@@ -11,7 +11,9 @@ windows no power over a whole corpus. So a first step puts texts together that
 can link at all. Linked sets differ in few shingles. If the space of shingles is
 cut into more parts than that, at least one part holds the same shingles in both
 sets. Texts that agree on such a part are joined into families, and pivots split
-only the families that are too large for one task.
+only the families that are too large for one task. Shingles that many texts share
+are left out of the parts, or common passages would tie unrelated texts together.
+Leaving the same shingles out of two sets never makes them differ in more.
 
 Texts with equal sets count as one node, so copies are never paired up.
 """
@@ -28,13 +30,15 @@ from pyspark.sql import functions as F
 
 from factorlab.llm import words as W
 from factorlab.llm.components import components
-from factorlab.llm.rows import as_records, field, text_of
+from factorlab.llm.rows import about, as_records, field, text_of
 from factorlab.plans.common import write_result
 
 SHINGLE_BITS = 48
 FAMILY_BYTES = 32 << 20  # text of one task; larger families are split around pivots
 PIVOTS = 12
 LEVEL_GROWTH = 1.4
+COMMON_SAMPLE, COMMON_TEXTS = 6_000, 4  # shingles in so many texts of a sample are common
+MOST_COMMON = 100_000  # bounds what each task holds; further ones stay in the parts
 
 
 def shingle_sets(raw: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -68,25 +72,37 @@ def levels(largest: int, percent: int) -> np.ndarray:
     return np.array(ends + [int(ends[-1] * LEVEL_GROWTH) + 1])
 
 
-def part_keys(keys: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def spare_parts(differences: int) -> int:
+    """Parts made beyond the differences, so that few sets have as many empty ones."""
+    return int(np.ceil(0.08 * differences + 1.3 * differences ** 0.5)) + 2
+
+
+def part_keys(keys: np.ndarray, texts: int, percent: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Set sizes, set hashes, and the keys of the parts of each set with their texts.
 
     A set takes part in the level of its size, and in the next one if a larger
-    partner can lie there. One part more than needed is made, so that agreeing on
-    one empty part proves nothing; only sets with two or more empty parts emit those.
+    partner can lie there. Linked sets agree on at least the spare parts, so only
+    sets with as many empty parts emit those. ``common`` has sorted shingles to
+    leave out of the parts.
     """
     one = np.uint64(1 << SHINGLE_BITS)
     cuts = np.searchsorted(keys, np.arange(texts + 1, dtype=np.uint64) * one)
     size = np.diff(cuts)
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(keys & (one - np.uint64(1))), dtype=np.uint64)])
     whole = W.mix(totals[cuts[1:]] - totals[cuts[:-1]] + size.astype(np.uint64))
+    if common is not None and len(common):
+        low = keys & (one - np.uint64(1))
+        keys = keys[common[np.minimum(np.searchsorted(common, low), len(common) - 1)] != low]
+        totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(keys & (one - np.uint64(1))), dtype=np.uint64)])
     ends = levels(int(size.max(initial=1)), percent)
     own = np.searchsorted(ends, size)
     crossing = np.flatnonzero((size > 0) & (size * 100 // percent > ends[own]))
     text = np.concatenate([np.flatnonzero(size), crossing])
     level = np.concatenate([own[size > 0], own[crossing] + 1])
     text, level = text[level > 0], level[level > 0]
-    parts = np.array([most_differences(2 * int(e), percent) + 2 for e in ends])[level]
+    differences = [most_differences(2 * int(e), percent) for e in ends]
+    spare = np.array([spare_parts(d) for d in differences])[level]
+    parts = np.array(differences)[level] + spare
     entry = np.repeat(np.arange(len(text)), parts)
     part = (np.arange(len(entry)) - np.repeat(np.cumsum(parts) - parts, parts)).astype(np.uint64)
     width = one // parts.astype(np.uint64)[entry] + np.uint64(1)
@@ -94,7 +110,7 @@ def part_keys(keys: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, n
     low = np.searchsorted(keys, base + part * width)
     high = np.searchsorted(keys, base + np.minimum((part + np.uint64(1)) * width, one))
     blank = low == high
-    used = ~blank | (np.bincount(entry, blank, len(text)) >= 2)[entry]
+    used = ~blank | (np.bincount(entry, blank, len(text)) >= spare)[entry]
     salt = level.astype(np.uint64)[entry] * np.uint64(0x9E3779B97F4A7C15) + part
     return size, whole, W.mix((totals[high] - totals[low]) ^ W.mix(salt))[used], text[entry][used]
 
@@ -119,6 +135,22 @@ def local_stars(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndar
     return part[kept].view(np.int64), first[kept], node[kept]
 
 
+def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
+    """Sorted shingles that many texts share, judged by a sample; they only steer how texts are grouped."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, keys in _sets_of(batch.column(0), size):
+                own = keys & np.uint64((1 << SHINGLE_BITS) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int64))], ["shingle"])
+
+    # Copies of one text are no sign of a common passage.
+    drawn = about(texts.select("text", "content"), COMMON_SAMPLE, "content").dropDuplicates(["content"]).select("text")
+    counts = drawn.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_TEXTS)
+    found = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow()
+    return np.sort(found["shingle"].to_numpy()).astype(np.uint64)
+
+
 def _sets_of(texts: pa.Array, size: int):
     for first, end, raw, at in W.slices(texts):
         yield end - first, shingle_sets(raw, at, size)
@@ -231,16 +263,18 @@ def link_groups(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id"
         sizes, nodes = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
         return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), pa.array(nodes.view(np.int64))], ["n", "node"])
 
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    common = common_shingles(texts, size)
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [part_keys(keys, n, percent) for n, keys in _sets_of(batch.column(0), size)]
+            found = [part_keys(keys, n, percent, common) for n, keys in _sets_of(batch.column(0), size)]
             if found:
                 part = np.concatenate([f[2] for f in found])
                 node = np.concatenate([f[1][f[3]] for f in found]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in local_stars(part, node)], ["part", "first", "node"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("content", F.xxhash64("text"))
     sets = write_result(spark, texts.withColumn("set", describe("text")).select("id", "content", "set.*"), "shingle-sets")
     shared = texts.select("text").mapInArrow(parts, "part long, first long, node long").select(
         F.min("first").over(Window.partitionBy("part")).alias("first"), "node")
