@@ -87,13 +87,3 @@ def int_check(text: Column, bits: int = 32) -> Column:
         .when(is_int_text(text), F.lit("out_of_range"))
         .otherwise(F.lit("bad_number"))
     )
-
-
-def decimal_check(text: Column) -> Column:
-    """Failure reason of a decimal field: null when valid, else 'bad_number'."""
-    return F.when(parse_decimal(text).isNull(), F.lit("bad_number"))
-
-
-def first_reason(*reasons: Column) -> Column:
-    """The first non-null reason, left to right."""
-    return F.coalesce(*reasons) if len(reasons) > 1 else reasons[0]

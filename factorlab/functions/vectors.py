@@ -10,12 +10,6 @@ _ELEMENT = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 VECTOR_PATTERN = r"^\[" + _ELEMENT + r"(," + _ELEMENT + r")*\]\z"
 
 
-def as_double_array(col: Column | str) -> Column:
-    """A vector column as array<double>."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("array<double>")
-
-
 def dot(u: Column, v: Column, rank: int | None = None) -> Column:
     """Dot product in double precision; NaN when either vector is missing.
 

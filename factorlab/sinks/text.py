@@ -48,11 +48,3 @@ def write_sorted_csv_per_group(df: DataFrame, group: str, order: list[str], path
     (df.repartitionByRange(n, group, *order)
        .sortWithinPartitions(group, *order)
        .write.mode("errorifexists").partitionBy(group).option("header", False).csv(path))
-
-
-def write_csv(df: DataFrame, path: str, order: list[str] | None = None) -> None:
-    """Headerless CSV of all columns, optionally range-partitioned and sorted."""
-    if order:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    df.write.mode("errorifexists").option("header", False).csv(path)
