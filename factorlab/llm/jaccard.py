@@ -77,6 +77,15 @@ def spare_parts(differences: int) -> int:
     return int(np.ceil(0.08 * differences + 1.3 * differences ** 0.5)) + 2
 
 
+def set_hashes(keys: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Size and hash of each text's set."""
+    one = np.uint64(1 << SHINGLE_BITS)
+    cuts = np.searchsorted(keys, np.arange(texts + 1, dtype=np.uint64) * one)
+    size = np.diff(cuts)
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(keys & (one - np.uint64(1))), dtype=np.uint64)])
+    return size, W.mix(totals[cuts[1:]] - totals[cuts[:-1]] + size.astype(np.uint64))
+
+
 def part_keys(keys: np.ndarray, texts: int, percent: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Set sizes, set hashes, and the keys of the parts of each set with their texts.
 
@@ -86,14 +95,11 @@ def part_keys(keys: np.ndarray, texts: int, percent: int, common: np.ndarray | N
     leave out of the parts.
     """
     one = np.uint64(1 << SHINGLE_BITS)
-    cuts = np.searchsorted(keys, np.arange(texts + 1, dtype=np.uint64) * one)
-    size = np.diff(cuts)
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(keys & (one - np.uint64(1))), dtype=np.uint64)])
-    whole = W.mix(totals[cuts[1:]] - totals[cuts[:-1]] + size.astype(np.uint64))
+    size, whole = set_hashes(keys, texts)
     if common is not None and len(common):
         low = keys & (one - np.uint64(1))
         keys = keys[common[np.minimum(np.searchsorted(common, low), len(common) - 1)] != low]
-        totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(keys & (one - np.uint64(1))), dtype=np.uint64)])
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(keys & (one - np.uint64(1))), dtype=np.uint64)])
     ends = levels(int(size.max(initial=1)), percent)
     own = np.searchsorted(ends, size)
     crossing = np.flatnonzero((size > 0) & (size * 100 // percent > ends[own]))
@@ -259,7 +265,7 @@ def link_groups(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id"
 
     @F.arrow_udf("struct<n:long,node:long>")
     def describe(texts: pa.Array) -> pa.Array:
-        found = [part_keys(keys, n, percent)[:2] for n, keys in _sets_of(texts, size)]
+        found = [set_hashes(keys, n) for n, keys in _sets_of(texts, size)]
         sizes, nodes = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
         return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), pa.array(nodes.view(np.int64))], ["n", "node"])
 
