@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.functions.hashing import pair_bucket, test_threshold
+from factorlab.sinks.tables import write_result
 
 
 def with_bucket(df: DataFrame, id1: str, id2: str, seed: int = 1234) -> DataFrame:
@@ -37,13 +37,13 @@ def hash_holdout(df: DataFrame, id1: str, id2: str, seed: int = 1234,
 
 
 def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 1234) -> DataFrame:
-    """Row-level random split tagged with side, as ``randomSplit`` draws it.
+    """Tag every row at random with a side ('train' or 'test'), in proportion to the two weights.
 
-    ``randomSplit`` sorts each partition before sampling, so both sides come
-    from the same draw; which rows land where depends on the partitioning.
+    Each row gets one draw, so it is on one side by construction. Which rows
+    land where depends on the partitioning.
     """
-    train, test = df.randomSplit(list(weights), seed)
-    return train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
+    train, test = weights
+    return df.withColumn("side", F.when(F.rand(seed) < train / (train + test), "train").otherwise("test"))
 
 
 def exclude_seen(pairs: DataFrame, train: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,12 +55,13 @@ def seen_flags(test: DataFrame, train: DataFrame, id1: str, id2: str) -> DataFra
     """Add seen_1 / seen_2: whether each id of a test row has a training row.
 
     Each side joins against the distinct training ids, a table that grows
-    with the id vocabulary, not the ratings; adaptive execution broadcasts it
-    only when its measured size is small and splits skewed partitions
-    otherwise.
+    with the id vocabulary, not the ratings. It is stored first: adaptive
+    execution can split the rows of a popular id only where both sides of the
+    join are plain shuffles, not where one comes from an aggregation.
     """
-    ids1 = train.select(id1).distinct().withColumn("seen_1", F.lit(True))
-    ids2 = train.select(id2).distinct().withColumn("seen_2", F.lit(True))
+    spark = train.sparkSession
+    ids1 = write_result(spark, train.select(id1).distinct(), "train_ids").withColumn("seen_1", F.lit(True))
+    ids2 = write_result(spark, train.select(id2).distinct(), "train_ids").withColumn("seen_2", F.lit(True))
     return (
         test.join(ids1, id1, "left")
         .join(ids2, id2, "left")
@@ -86,10 +87,12 @@ def holdout_sizes(df: DataFrame, id1: str, id2: str, fractions=(0.1, 0.2, 0.3),
     An id occurs in training at a fraction exactly when its smallest bucket
     lies below that fraction's threshold, so one aggregation per id side
     serves every fraction, and the rows are scanned once for all of them.
+    The aggregations are stored, so that the joins can split popular ids.
     """
-    b = with_bucket(df.select(id1, id2), id1, id2, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    min1 = b.groupBy(id1).agg(F.min("bucket").alias("min_1"))
-    min2 = b.groupBy(id2).agg(F.min("bucket").alias("min_2"))
+    spark = df.sparkSession
+    b = write_result(spark, with_bucket(df.select(id1, id2), id1, id2, seed), "pair_buckets")
+    min1 = write_result(spark, b.groupBy(id1).agg(F.min("bucket").alias("min_1")), "smallest_buckets")
+    min2 = write_result(spark, b.groupBy(id2).agg(F.min("bucket").alias("min_2")), "smallest_buckets")
     joined = b.join(min1, id1).join(min2, id2)
     aggs, id_aggs1, id_aggs2 = [], [], []
     for i, f in enumerate(fractions):

@@ -85,3 +85,24 @@ def test_generic_table_operations(spark):
     assert [r[0] for r in df.orderBy("k").select(as_text("v")).collect()] == ["NaN", "1.5", ""]
     truth = spark.createDataFrame([(1, 1), (2, None)], "k int, label int")
     assert [(r.k, r.label) for r in attach_labels(df, truth, ["k"], "label").collect()] == [(1, 1)]
+
+
+def test_rows_of_a_popular_id_are_split_over_tasks(spark):
+    # Unlike sizes: one movie holds nearly all test rows.
+    test = spark.range(60_000).select(F.col("id").cast("int").alias("u"), F.when(F.col("id") % 50 == 0, F.col("id") % 997)
+                                      .otherwise(7).cast("int").alias("i"), F.lit(3.0).alias("rating"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        found = cold_start(test.repartition(8), test.where("u % 3 > 0"), "u", "i")
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
