@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from factorlab.operators import factorization as fz
 from factorlab.operators.metrics import mean_baseline, rmse
 from factorlab.operators.split import hash_holdout
-from factorlab.plans.common import clean_associations, clean_ratings
+from factorlab.plans.common import clean_associations, clean_ratings, write_parquet, write_result
 from factorlab.session import new_output_dir
+from factorlab.sources import readers
+from factorlab.sources.files import text_files
 
 SEED = 1234
 TEST_FRACTION = 0.2
@@ -137,3 +139,34 @@ def rmse_by_rater_activity(spark: SparkSession, base: str, rank: int = 10) -> Da
         F.count(F.when(ok, 1)).alias("n_scored"),
         F.sqrt(F.avg(F.when(ok, F.pow(F.col("rating") - F.col("prediction"), 2)))).alias("rmse"),
     )
+
+
+def train_from_rating_folder(spark: SparkSession, folder: str, rank: int = 10, max_iter: int = 15, reg: float = 0.05,
+                             rejected: str | None = None) -> DataFrame:
+    """Train and judge a rating model from ``user,movie,rating,time`` files alone; one row per file.
+
+    ``folder`` is a file or a folder of files. Lines without a valid user,
+    movie and rating are written to ``rejected`` (path, line_no, value,
+    reason). One model is fitted on the training side of all files. Columns:
+    path, n_lines, n_rejected, n_train, n_test, n_scored (test rows whose user
+    and movie occur in training) and rmse over these. Files without lines have no row.
+    """
+    judged = write_result(spark, readers.judge(text_files(spark, folder), readers.RATINGS), "judged_rating_lines")
+    bad = F.col("reason").isNotNull()
+    write_parquet(judged.where(bad).select("path", "line_no", "value", "reason"),
+                  rejected or new_output_dir(spark, "rejected_rating_lines"))
+    rows = readers.project_movie_ratings(judged.where(~bad))
+    train, test = hash_holdout(rows, "user_id", "movie_id", SEED, TEST_FRACTION)
+    if train.isEmpty():
+        scored = test.withColumn("prediction", F.lit(float("nan")))
+    else:
+        model = fz.fit(train, rank, max_iter, reg, user="user_id", item="movie_id")
+        scored = fz.score(model, test, "user_id", "movie_id")
+    error = F.when(~F.isnan("prediction"), F.pow(F.col("prediction") - F.col("rating"), 2))
+    lines = judged.groupBy("path").agg(F.count("*").alias("n_lines"), F.count(F.when(bad, 1)).alias("n_rejected"))
+    tested = scored.groupBy("path").agg(F.count("*").alias("n_test"), F.count(error).alias("n_scored"),
+                                        F.sqrt(F.avg(error)).alias("rmse"))
+    n_test, n_scored = (F.coalesce(c, F.lit(0)).alias(c) for c in ("n_test", "n_scored"))
+    return lines.join(tested, "path", "left").select(
+        "path", "n_lines", "n_rejected", (F.col("n_lines") - F.col("n_rejected") - n_test).alias("n_train"),
+        n_test, n_scored, "rmse")
