@@ -133,6 +133,23 @@ def roc_points(df: DataFrame, group: list[str], score: str = "score", label: str
     )
 
 
+def best_cutoff(df: DataFrame, group: list[str], score: str = "score", label: str = "label",
+                higher_is_positive=True) -> DataFrame:
+    """Average precision per group, and the cutoff with the greatest F1 (ties: the more positive score).
+
+    Columns: group columns, average_precision, cutoff, precision, recall, f1.
+    Groups without positive rows are left out.
+    """
+    pts = roc_points(df, group, score, label, higher_is_positive, origin=False).where(F.col("n_positive") > 0)
+    above = F.col("tp") + F.col("fp")
+    best = F.max(F.struct((2 * F.col("tp") / (F.col("n_positive") + above)).alias("f1"), (-above).alias("fewest"),
+                          F.col("threshold").alias("cutoff"), (F.col("tp") / above).alias("precision"),
+                          F.col("tpr").alias("recall")))
+    found = pts.groupBy(*group).agg(
+        F.sum(F.col("p") / F.col("n_positive") * F.col("tp") / above).alias("average_precision"), best.alias("b"))
+    return found.select(*group, "average_precision", "b.cutoff", "b.precision", "b.recall", "b.f1")
+
+
 def auc_from_points(points: DataFrame, group: list[str]) -> DataFrame:
     """AUC per group from ROC points: sum of n·(2·tp − p) / (2·P·N); null with one class."""
     pn = F.col("n_positive").cast("double") * F.col("n_negative").cast("double")

@@ -95,6 +95,23 @@ SELECT r.run_id, r.name, CAST(coalesce(a.pp, 0) AS BIGINT) AS n_positive, CAST(c
 FROM eval_runs r LEFT JOIN a USING (run_id)
 """
 
+BEST_CUTOFF_SQL = f"""
+WITH k AS (
+  SELECT run_id, score, CASE WHEN hip THEN score ELSE -score END AS key,
+         count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n
+  FROM ({VALID_SCORES_SQL}) v GROUP BY run_id, score, hip),
+c AS (
+  SELECT run_id, score, p, sum(p) OVER (PARTITION BY run_id ORDER BY key DESC) AS tp,
+         sum(p + n) OVER (PARTITION BY run_id ORDER BY key DESC) AS above, sum(p) OVER (PARTITION BY run_id) AS pp
+  FROM k),
+f AS (
+  SELECT *, 2.0 * tp / (pp + above) AS f1, sum(p / pp * tp / above) OVER (PARTITION BY run_id) AS average_precision,
+         row_number() OVER (PARTITION BY run_id ORDER BY 2.0 * tp / (pp + above) DESC, above) AS place
+  FROM c WHERE pp > 0)
+SELECT r.run_id, average_precision, score AS cutoff, tp / above AS precision, tp / pp AS recall, f1
+FROM eval_runs r LEFT JOIN (SELECT * FROM f WHERE place = 1) b USING (run_id)
+"""
+
 AUC_LEAKAGE_GAP_SQL = f"""
 WITH a AS ({AUC_PER_RUN_SQL}),
 j AS (SELECT r.dataset, r.test_fraction, r.includes_training, a.auc FROM a JOIN eval_runs r USING (run_id)),
@@ -133,7 +150,7 @@ def hash_holdout_split(spark: SparkSession, base: str, test_fraction: float = 0.
 
 
 def random_holdout_split(spark: SparkSession, base: str, weights=(0.8, 0.2)) -> DataFrame:
-    """Clean ratings split row by row at random (``randomSplit``); sides depend on partitioning."""
+    """Clean ratings split row by row at random; sides depend on partitioning."""
     return random_split(clean_ratings(spark, base).select("user_id", "movie_id", "rating"), weights, SEED)
 
 
@@ -174,6 +191,12 @@ def auc_per_run(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("n_negative", zero).alias("n_negative"), "auc")
 
 
+def best_cutoff_per_run(spark: SparkSession, base: str) -> DataFrame:
+    """Average precision of every registered run, and the score cutoff with the greatest F1; null without positives."""
+    best = roc.best_cutoff(_run_scores(spark, base), ["run_id"], "score", "label", F.col("higher_is_positive"))
+    return tables.eval_runs(spark, base).select("run_id").join(best, "run_id", "left")
+
+
 def auc_leakage_gap(spark: SparkSession, base: str) -> DataFrame:
     """Mean AUC of runs that scored training pairs against runs that excluded them."""
     runs = tables.eval_runs(spark, base)

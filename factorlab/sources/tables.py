@@ -27,6 +27,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A named table as a stream of its files, oldest first; by default each batch takes all new files."""
+    path = table_path(base, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def movie_ratings(spark: SparkSession, base: str) -> DataFrame:
     """The rating feed."""
     return read_table(spark, base, MOVIE_RATINGS)

@@ -61,12 +61,9 @@ def _changed_rows(spark: SparkSession, target: str, schema: str, before: int | N
     snap = _latest_snapshot(spark, target)
     if snap is not None and before is not None and snap[0] >= before:
         snap = None
-    changes = read_batches(spark, f"{target}/changes", schema)
-    if snap is not None:
-        changes = changes.where(F.col("batch") > snap[0])
-    if before is not None:
-        changes = changes.where(F.col("batch") < before)
-    rows = changes.drop("batch")
+    after = -1 if snap is None else snap[0]
+    rows = read_units(spark, f"{target}/changes", "batch", schema,
+                      lambda b: int(b) > after and (before is None or int(b) < before)).drop("batch")
     if snap is not None:
         rows = spark.read.parquet(snap[1]).unionByName(rows)
     return rows
@@ -181,50 +178,13 @@ def daily_counts(spark: SparkSession, target: str) -> DataFrame:
 
 # Per-movie statistics over current ratings ---------------------------------
 
-DELTA_SCHEMA = "movie_id int, d_count bigint, d_sum double"
-
-
-def start_movie_stats(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Keep per-movie counts and rating sums over each pair's current rating.
 
-    Each batch finds, for the pairs it touches, the current row before the
-    batch (from earlier batches' changes only, so a replay sees the same
-    state), keeps the pairs whose current row changes, and writes two
-    things: the new current rows and per-movie deltas (+1 and the new rating,
-    minus the replaced rating when there was one). A changed rating thus
-    replaces the user's earlier one instead of adding to it.
+def movie_stats(spark: SparkSession, target: str) -> DataFrame:
+    """Per-movie count and mean over the current ratings that ``start_rating_upserts`` keeps in ``target``.
 
-    The lookup is a semi-join of the stored changes with the batch's pairs,
-    all on the JVM; its scan grows with the stored changes, as a merge into a
-    table does. Keeping the current rows in the streaming state store
-    instead needs a Python function per pair, which cost far more per batch
-    when measured here.
+    A changed rating replaces the user's earlier one. A batch costs the same
+    however long the history is; after ``compact``, so does a read, but for
+    the current table itself.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = cleaning.latest_ratings(batch)
-        earlier = _changed_rows(spark, target, RATING_SCHEMA, before=batch_id)
-        before = earlier.join(fresh.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi") \
-            .groupBy("user_id", "movie_id").agg(F.max(cleaning.rating_precedence()).alias("old"))
-        new = fresh.select("user_id", "movie_id", cleaning.rating_precedence().alias("new"))
-        both = new.join(before, ["user_id", "movie_id"], "left")
-        changed = both.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        _write_batch(changed.select("user_id", "movie_id", "new.rating", "new.rated_at", "new.ingested_at"),
-                     f"{target}/changes", batch_id)
-        plus = changed.select("movie_id", F.lit(1).cast("bigint").alias("d_count"), F.col("new.rating").alias("d_sum"))
-        minus = changed.where(F.col("old").isNotNull()).select(
-            "movie_id", F.lit(-1).cast("bigint").alias("d_count"), (-F.col("old.rating")).alias("d_sum"))
-        deltas = plus.unionByName(minus).groupBy("movie_id").agg(F.sum("d_count").alias("d_count"),
-                                                                 F.sum("d_sum").alias("d_sum"))
-        _write_batch(deltas, f"{target}/deltas", batch_id)
-
-    return _start(stream, handle, checkpoint, "movie_stats", **trigger)
-
-
-def movie_stats(spark: SparkSession, target: str) -> DataFrame:
-    """Per-movie count and mean over each pair's current rating, summed from the streamed deltas."""
-    deltas = read_batches(spark, f"{target}/deltas", DELTA_SCHEMA)
-    g = deltas.groupBy("movie_id").agg(F.sum("d_count").alias("n"), F.sum("d_sum").alias("s"))
-    return g.where(F.col("n") > 0).select("movie_id", F.col("n").cast("bigint").alias("n_ratings"),
-                                          (F.col("s") / F.col("n")).alias("mean_rating"))
+    return current_ratings(spark, target).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))

@@ -100,3 +100,11 @@ def test_approx_auc_falls_back_to_exact_when_bins_are_too_coarse(spark):
     exact = roc.auc(df, [], "score", "label").first().auc
     est = roc.approx_auc(df, [], "score", "label", bins=2).first().auc_estimate
     assert est == exact
+
+
+def test_best_cutoff_and_average_precision_by_hand(spark):
+    rows = [(0.9, 1), (0.8, 1), (0.8, 0), (0.6, 1), (0.4, 0), (0.2, 0)]
+    df = spark.createDataFrame([(1, s, y) for s, y in rows] + [(2, 0.5, 0)], "run int, score double, label int")
+    r, = roc.best_cutoff(df, ["run"]).collect()
+    assert (r.run, r.cutoff, r.precision, r.recall) == (1, 0.6, 0.75, 1.0)
+    assert abs(r.average_precision - 29 / 36) < 1e-12 and abs(r.f1 - 6 / 7) < 1e-12

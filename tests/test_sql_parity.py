@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from factorlab.plans import associations, evaluation, landing, ratings
+from factorlab.plans import associations, evaluation, landing, ratings, streams
 from tests.conftest import duck_rows
 from tests.helpers import same_rows
 
@@ -35,10 +35,15 @@ CASES = [
     (evaluation.cold_start_pairs, evaluation.COLD_START_SQL),
     (evaluation.roc_points_per_run, evaluation.ROC_POINTS_SQL),
     (evaluation.auc_per_run, evaluation.AUC_PER_RUN_SQL),
+    (evaluation.best_cutoff_per_run, evaluation.BEST_CUTOFF_SQL),
     (evaluation.auc_leakage_gap, evaluation.AUC_LEAKAGE_GAP_SQL),
     (evaluation.score_label_audit, evaluation.SCORE_AUDIT_SQL),
     (landing.latest_file_deliveries, landing.LATEST_DELIVERIES_SQL),
     (ratings.merge_rating_batches, ratings.MERGE_RECORD_SQL),
+    (streams.ratings_feed_stream_ingest, ratings.CLEAN_RATINGS_SQL),
+    (streams.association_stream_upsert, associations.CLEAN_ASSOCIATIONS_SQL),
+    (streams.ratings_stream_daily_counts, streams.DAILY_COUNTS_SQL),
+    (streams.ratings_stream_movie_stats, streams.MOVIE_STATS_SQL),
 ]
 
 

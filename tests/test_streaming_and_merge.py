@@ -68,7 +68,7 @@ def test_daily_counts_and_movie_stats_equal_batch(spark, feed, scratch):
     src = os.path.join(scratch, "src")
     write_files(feed, src, 4)
     feeds.start_daily_counts(stream_of(spark, src, feed.schema), scratch + "/daily", scratch + "/c1").awaitTermination()
-    feeds.start_movie_stats(stream_of(spark, src, feed.schema), scratch + "/stats", scratch + "/c2").awaitTermination()
+    feeds.start_rating_upserts(stream_of(spark, src, feed.schema), scratch + "/stats", scratch + "/c2").awaitTermination()
     valid = cleaning.valid_ratings(feed)
     horizon = F.date_add(F.to_date("rated_at"), 3).cast("timestamp")
     ok = F.col("ingested_at") < horizon
@@ -120,9 +120,9 @@ def test_merge_takes_rows_that_arrive_later_on_a_merged_day(spark, feed, scratch
 def test_movie_stats_survive_restart(spark, feed, scratch):
     src, target, ckpt = (os.path.join(scratch, x) for x in ("src", "target", "ckpt"))
     write_files(feed.where(F.col("ingested_at") < "2024-01-08"), src + "/a", 2)
-    feeds.start_movie_stats(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    feeds.start_rating_upserts(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
     write_files(feed.where(F.col("ingested_at") >= "2024-01-08"), src + "/b", 3)
-    feeds.start_movie_stats(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    feeds.start_rating_upserts(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
     clean = cleaning.latest_ratings(feed)
     want = clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m"))
     assert same_rows(feeds.movie_stats(spark, target).collect(), want.collect())
@@ -148,10 +148,10 @@ def test_compaction_keeps_current_records(spark, feed, scratch):
 def test_movie_stats_after_compaction(spark, feed, scratch):
     src, target, ckpt = (os.path.join(scratch, x) for x in ("src", "target", "ckpt"))
     write_files(feed.where(F.col("ingested_at") < "2024-01-08"), src + "/a", 2)
-    feeds.start_movie_stats(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    feeds.start_rating_upserts(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
     feeds.compact(spark, target, feeds.current_ratings)
     write_files(feed.where(F.col("ingested_at") >= "2024-01-08"), src + "/b", 3)
-    feeds.start_movie_stats(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
+    feeds.start_rating_upserts(stream_of(spark, src + "/*", feed.schema), target, ckpt).awaitTermination()
     want = cleaning.latest_ratings(feed).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                                                  F.avg("rating").alias("m"))
     assert same_rows(feeds.movie_stats(spark, target).collect(), want.collect())
