@@ -7,10 +7,14 @@ its class times that of the word within the class.
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterable
+
 import numpy as np
 
-HIDDEN, PER_CLASS = 16, 32
+HIDDEN, PER_CLASS = 16, 64
 WINDOW, STREAMS, STEPS, RATE = 16, 64, 500, 0.01
+WIDE = 512  # most streams of a pass over many texts
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -22,6 +26,32 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(-1, keepdims=True))
 
 
+def _log_at(x: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """One place of each row's log softmax; changes ``x``."""
+    x -= x.max(-1, keepdims=True)
+    found = x[np.arange(len(x)), place]
+    return found - np.log(np.exp(x, out=x).sum(-1))
+
+
+class Descent:
+    """Changes weights in place along gradients, with running means of these and of their squares."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.w, self.steps = weights, 0
+        self.first = {k: np.zeros_like(v) for k, v in weights.items()}
+        self.second = {k: np.zeros_like(v) for k, v in weights.items()}
+
+    def step(self, grad: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        norm = np.sqrt(sum(float((g * g).sum()) for g in grad.values()))
+        rate *= np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
+        for k, g in grad.items():
+            g *= min(1.0, 5 / (norm + 1e-9))
+            self.first[k] = 0.9 * self.first[k] + 0.1 * g
+            self.second[k] = 0.99 * self.second[k] + 0.01 * g * g
+            self.w[k] -= (rate * self.first[k] / (np.sqrt(self.second[k]) + 1e-7)).astype(np.float32)
+
+
 class LanguageModel:
     """Weights by name in ``w``; ``end`` is the word that ends (and precedes) every text."""
 
@@ -50,14 +80,13 @@ class LanguageModel:
     def log_prob(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log probability of each next word."""
         group, place = (words + PER_CLASS - 1) // PER_CLASS, (words - 1) % PER_CLASS
-        out = _log_softmax(states @ self.w["class"] + self.w["class_bias"])[np.arange(len(words)), group]
+        out = _log_at(states @ self.w["class"] + self.w["class_bias"], group)
         order = np.argsort(group, kind="stable")
         cuts = np.searchsorted(group[order], np.arange(self.classes + 1))
         for c in range(1, self.classes):
             own = order[cuts[c]:cuts[c + 1]]
             if len(own):
-                logs = _log_softmax(states[own] @ self.w["word"][c] + self.w["word_bias"][c])
-                out[own] += logs[np.arange(len(own)), place[own]]
+                out[own] += _log_at(states[own] @ self.w["word"][c] + self.w["word_bias"][c], place[own])
         return out
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -96,21 +125,44 @@ class LanguageModel:
         if span < WINDOW + 1:
             return
         flat = flat[:span * STREAMS].reshape(STREAMS, span).T
-        first = {k: np.zeros_like(v) for k, v in self.w.items()}
-        second = {k: np.zeros_like(v) for k, v in self.w.items()}
+        descent = Descent(self.w)
         state, at = np.zeros((STREAMS, HIDDEN), np.float32), 0
         for i in range(1, STEPS + 1):
             if at + WINDOW + 1 > span:
                 state, at = np.zeros_like(state), 0
             grad, state = self.gradient(flat[at:at + WINDOW + 1], state)
             at += WINDOW
-            norm = np.sqrt(sum(float((g * g).sum()) for g in grad.values()))
-            rate = RATE * (1 - i / (STEPS + 1)) * np.sqrt(1 - 0.99 ** i) / (1 - 0.9 ** i)
-            for k, g in grad.items():
-                g *= min(1.0, 5 / (norm + 1e-9))
-                first[k] = 0.9 * first[k] + 0.1 * g
-                second[k] = 0.99 * second[k] + 0.01 * g * g
-                self.w[k] -= (rate * first[k] / (np.sqrt(second[k]) + 1e-7)).astype(np.float32)
+            descent.step(grad, RATE * (1 - i / (STEPS + 1)))
+
+    def weights(self) -> np.ndarray:
+        """All weights end to end."""
+        return np.concatenate([v.ravel() for v in self.w.values()])
+
+    def with_weights(self, flat: np.ndarray) -> LanguageModel:
+        """A model of the same words with other weights."""
+        out = copy.copy(self)
+        cuts = np.cumsum([v.size for v in self.w.values()])[:-1]
+        out.w = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.w.items(), np.split(flat, cuts))}
+        return out
+
+    def learn(self, runs: Iterable[np.ndarray], rate: float) -> int:
+        """Train once over all words of the runs, which hold whole texts end to end; returns their number."""
+        descent, seen = Descent(self.w), 0
+        for flat in runs:
+            if not len(flat):
+                continue
+            seen += len(flat)
+            streams = min(WIDE, -(-len(flat) // WINDOW))
+            span = -(-len(flat) // streams)
+            # The last streams are filled up with the first words. Each stream goes on from the end of the one before.
+            words = np.resize(flat, (streams, span)).T
+            words = np.concatenate([np.roll(words[-1:], 1), words])
+            words[0, 0] = self.end
+            state = np.zeros((streams, HIDDEN), np.float32)
+            for at in range(0, span, WINDOW):
+                grad, state = self.gradient(words[at:at + WINDOW + 1], state)
+                descent.step(grad, rate)
+        return seen
 
     def gradient(self, words: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradient of the mean loss over one window (rows: time, columns: streams), and the last state."""
@@ -129,15 +181,20 @@ class LanguageModel:
         error /= n
         grad["class"], grad["class_bias"] = out.T @ error, error.sum(0)
         back = error @ w["class"].T
-        for c in np.unique(group[group > 0]):
-            own = np.flatnonzero(group == c)
-            inner = np.exp(_log_softmax(out[own] @ w["word"][c] + w["word_bias"][c]))
-            inner[np.arange(len(own)), place[own]] -= 1
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(self.classes + 1))
+        for c in range(1, self.classes):
+            own = order[cuts[c]:cuts[c + 1]]
+            if not len(own):
+                continue
+            read = out[own]
+            inner = np.exp(_log_softmax(read @ w["word"][c] + w["word_bias"][c]))
+            inner[every[:len(own)], place[own]] -= 1
             inner /= n
-            grad["word"][c], grad["word_bias"][c] = out[own].T @ inner, inner.sum(0)
+            grad["word"][c], grad["word_bias"][c] = read.T @ inner, inner.sum(0)
             back[own] += inner @ w["word"][c].T
         back = back.reshape(len(states), -1, h)
-        later = np.zeros_like(state)
+        later, read = np.zeros_like(state), []
         for (word, before, s, keep, reset, new), now in zip(reversed(kept), back[::-1]):
             d = now + later
             d_new = d * (1 - keep) * (1 - new * new)
@@ -148,6 +205,10 @@ class LanguageModel:
             grad["input"] += w["embed"][word].T @ d_x
             grad["state"] += before.T @ d_s
             grad["gate_bias"] += d_x.sum(0)
-            np.add.at(grad["embed"], word, d_x @ w["input"].T)
+            read.append((word, d_x))
             later = d * keep + d_s @ w["state"].T
+        word, d_x = (np.concatenate(x) for x in zip(*read))
+        order = np.argsort(word, kind="stable")
+        own, begins = np.unique(word[order], return_index=True)
+        grad["embed"][own] = np.add.reduceat(d_x[order], begins) @ w["input"].T
         return grad, state

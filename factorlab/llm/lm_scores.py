@@ -2,14 +2,16 @@
 
 Word counts cover all training texts and stay distributed. Only words above a
 frequency that at most ``COMMON`` words reach are sent to every task; counts of
-rarer words are joined. The recurrent model is fitted on a bounded sample of the
-training texts. It predicts the most frequent words and the event of any other
-word, whose own probability then follows from its count.
+rarer words are joined. The recurrent model starts from a small sample and then
+learns from every training text: in each round, batches of texts train copies of
+the model side by side, whose weights are averaged by their number of words. It
+predicts the most frequent words and the event of any other word, whose own
+probability then follows from its count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,14 @@ from pyspark.sql import functions as F
 from factorlab.llm import words as W
 from factorlab.llm.gru import LanguageModel
 from factorlab.llm.rows import about
+from factorlab.llm.sums import total
 from factorlab.plans.common import write_result
 
 COMMON = 200_000  # words whose counts every task holds
-VOCABULARY = 1_024  # words that the model predicts one by one
-SAMPLE = 3_000  # texts that the model is fitted on
+VOCABULARY = 2_048  # words that the model predicts one by one
+SAMPLE = 3_000  # texts that give the model its first weights
+RATES = 0.006, 0.004, 0.002, 0.001  # of the rounds over all training texts; each text is read in one of them
+TASK_WORDS = 2_000_000  # training words of a task at least, or its copy of the model would hardly move
 END = np.uint64(0x656E64)
 MEASURES = "n_tokens:long,n_known:long,common:double,other:double,n_other:long,model:double,rare:array<long>"
 
@@ -59,6 +64,25 @@ def frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return word[order], times[order]
 
 
+def learn_all(model: LanguageModel, texts: DataFrame, numbered: Callable[[pa.Array], Iterator[np.ndarray]],
+              words: int) -> LanguageModel:
+    """The model after training on every text of the one-column table, which has ``words`` words."""
+    texts = texts.coalesce(max(1, words // TASK_WORDS))
+    for turn, rate in enumerate(RATES):
+        start = model.weights()
+
+        def trained(batch: pa.Array) -> np.ndarray:
+            own = model.with_weights(start)
+            seen = own.learn(numbered(batch), rate)
+            return np.append(own.weights().astype(np.float64), 1) * seen
+
+        drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(len(RATES))) == turn)
+        summed = total(drawn, trained, (len(start) + 1,))
+        if summed[-1]:
+            model = model.with_weights(summed[:-1] / summed[-1])
+    return model
+
+
 def score(docs: DataFrame, train: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """Scores of every text of ``docs``, learned from the texts of ``train``.
 
@@ -89,20 +113,18 @@ def score(docs: DataFrame, train: DataFrame, keep: list[str], text_col: str = "t
     predicted = number > 0
     rest = size[0] - int(times[predicted].sum()) + 0.5 * (size[1] - int((times[predicted] > 0).sum()) + 1)
 
-    def places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-        return at, common[at] == hashes
+    known = spark.sparkContext.broadcast((common, number))
 
-    def numbered(batch: pa.Array) -> list[np.ndarray]:
-        out = []
-        for hashes, text_at in with_ends(batch):
-            at, found = places(hashes)
-            out += np.split(np.where(found, number[at], 0), text_at[1:-1])
-        return out
+    def numbered(batch: pa.Array) -> Iterator[np.ndarray]:
+        common, number = known.value
+        for hashes, _ in with_ends(batch):
+            at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+            yield np.where(common[at] == hashes, number[at], 0)
 
     model = LanguageModel(words, end)
     sample = about(texts(train), SAMPLE, "text").toArrow()["text"].combine_chunks()
-    model.fit(numbered(sample) if len(sample) else [])
+    model.fit(list(numbered(sample)) if len(sample) else [])
+    model = learn_all(model, texts(train), numbered, size[0])
     shared = spark.sparkContext.broadcast((common, times, number, model))
 
     @F.arrow_udf(f"struct<{MEASURES}>")

@@ -138,6 +138,15 @@ def test_language_model_scores(docs, empty, monkeypatch):
     assert lm_scores.score(docs, empty, ["doc_id"]).where("n_known = 0").count() == len(ROWS)
 
 
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(lm_scores, "SAMPLE", 0)
+    # Made up for the test: each word is always followed by the same one.
+    rows = [(i, " ".join(WORDS[(i + j) % 16] for j in range(60)), None, None) for i in range(6000)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    sums = lm_scores.score(table, table, ["doc_id"]).agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert sums[0] / sums[2] > sums[1] / sums[2] + 0.5
+
+
 def test_segmentations(docs, empty):
     pieces = {300 + i: p.encode() for i, p in enumerate([" ", *"abcdefghijklmnopqrstuvwxyz", " on", "on", "ne", " t", "wo", "th"])}
     vocabulary = segmentation.Vocabulary.of(pieces, __import__("numpy").arange(256, dtype="int32"))
