@@ -1,31 +1,18 @@
-"""Main text of web pages, from the template that pages of a host share.
-
-Tags that occur equally often on every page of a host form an equivalence class:
-their occurrence vectors over the pages are the same. Classes that occur once per
-page, on most pages, make up the host's template. The template's elements nest,
-and what varies lies in the slots between them. The slot that holds the article
-is the innermost template element with most of the host's text. Its text is
-extracted; menus, adverts, forms, comments and the like inside it are left out.
-
-Occurrence vectors are compared by a sum of hashes over pages, so no task ever
-holds the pages of a host together.
-"""
+"""Main text of web pages: all of a page's text but menus, adverts, forms, comments and the like."""
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlab.llm.rows import as_records, field, text_of
-from factorlab.plans.common import write_result
+from factorlab.llm.rows import as_records, text_of
 
-MOST_PAGES, MOST_TEXT = 0.5, 0.6  # share of pages a template tag is on; share of text the main element holds
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -41,8 +28,6 @@ LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies footer header menu nav navbar navigation newsletter notice notices popup promo related share sidebar social "
     "sponsor sponsored subscribe widget".split())
-# Elements that hold one line or paragraph, and so never a whole article (a forgotten closing tag may look so).
-SMALL = INLINE | frozenset("p li h1 h2 h3 h4 h5 h6 title pre blockquote dt dd".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 html body article main".split())
 
 
@@ -85,75 +70,31 @@ def parts(page: str) -> Iterator[tuple[str, tuple[str, ...], bool]]:
         yield page[at:], marks, hidden
 
 
-def main_text(page: str, main: str | None) -> str:
-    """Text inside the main element; of the whole page where it lacks that element."""
-    inside, whole = [], []
-    for text, marks, hidden in parts(page):
-        if not hidden:
-            whole.append(text or " ")
-            if main in marks:
-                inside.append(text or " ")
-    return " ".join(html.unescape("".join(inside if "".join(inside).strip() else whole)).split())
-
-
-def host_of(url: Column) -> Column:
-    return F.lower(F.coalesce(F.regexp_extract(url, r"^[^/?#]*://([^/?#]*)", 1), F.lit("")))
-
-
-def main_elements(pages: DataFrame, host: Column, page: Column) -> DataFrame:
-    """The mark of each host's main element: host, main."""
-
-    @F.arrow_udf("array<struct<mark:string,times:int,chars:long>>")
-    def marks_of(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            chars, times = Counter(), Counter()
-            before: tuple[str, ...] = ()
-            for piece, marks, hidden in parts(text):
-                shared = 0
-                while shared < min(len(before), len(marks)) and before[shared] == marks[shared]:
-                    shared += 1
-                times.update(marks[shared:])
-                before = marks
-                if not hidden:
-                    for mark in set(marks):
-                        chars[mark] += len(piece)
-            out.append([{"mark": k, "times": n, "chars": chars[k]} for k, n in times.items()
-                        if chars[k] and k.partition(".")[0] not in SMALL])
-        return pa.array(out, pa.list_(pa.struct([("mark", pa.string()), ("times", pa.int32()), ("chars", pa.int64())])))
-
-    found = (
-        pages.select(host.alias("host"), F.xxhash64(page).alias("page"), marks_of(page).alias("marks"))
-        .select("host", "page", F.explode("marks").alias("m")).select("host", "page", "m.*")
-    )
-    tags = found.groupBy("host", "mark").agg(
-        F.count("*").alias("pages"), F.max("times").alias("most"), F.sum("chars").alias("chars"),
-        F.sum(F.xxhash64("page", "times").cast("decimal(20,0)")).alias("vector"))
-    tags = write_result(pages.sparkSession, tags, "host-tags")
-    whole = tags.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
-    # A class is named by its occurrence vector; its tags hold text of their own, the innermost the least.
-    classes = tags.where("most = 1").groupBy("host", "pages", "vector").agg(F.collect_list(F.struct("chars", "mark")).alias("tags"))
-    held = (
-        classes.join(whole, "host").where(F.col("pages") >= MOST_PAGES * F.col("all_pages"))
-        .select("host", "all_chars", F.explode("tags").alias("tag"))
-        .where(F.col("tag.chars") >= MOST_TEXT * F.col("all_chars"))
-    )
-    depth = F.when(F.col("tag.mark").isin("html", "body"), 1).otherwise(0)
-    return held.groupBy("host").agg(F.min(F.struct(depth, "tag.chars", "tag.mark")).alias("best")).select("host", "best.mark")
+def blocks(page: str) -> Iterator[tuple[str, str]]:
+    """Each block of text that isn't left out, after the mark of the element that holds it."""
+    text: list[str] = []
+    holder = ""
+    for piece, marks, hidden in chain(parts(page), [("", (), False)]):
+        if piece and not hidden:
+            if not text:
+                holder = next((m for m in reversed(marks) if m.partition(".")[0] not in INLINE), "")
+            text.append(piece)
+        elif not piece and text:
+            found = " ".join(html.unescape("".join(text)).split())
+            if found:
+                yield holder, found
+            text = []
 
 
-def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Each row with its page's main text: record, main_text.
 
     Character references are decoded, and white space becomes one space. Null,
-    empty and text-free pages give an empty text. Pages without a URL share one
-    template; a page that lacks its host's main element is read whole.
+    empty and text-free pages give an empty text.
     """
-    known = write_result(pages.sparkSession, main_elements(pages, host_of(F.col(url_col)), F.coalesce(F.col(html_col), F.lit(""))), "templates")
 
     @F.arrow_udf("string")
-    def texts(page: pa.Array, main: pa.Array) -> pa.Array:
-        return pa.array([main_text(p, m) for p, m in zip(page.to_pylist(), main.to_pylist())], pa.string())
+    def texts(page: pa.Array) -> pa.Array:
+        return pa.array([" ".join(text for _, text in blocks(p)) for p in page.to_pylist()], pa.string())
 
-    rows = as_records(pages).withColumn("host", host_of(field(url_col))).join(known, "host", "left")
-    return rows.select("record", texts(text_of(html_col), "mark").alias("main_text"))
+    return as_records(pages).select("record", texts(text_of(html_col)).alias("main_text"))

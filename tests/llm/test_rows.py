@@ -173,6 +173,17 @@ def test_pages(spark):
     assert html_text.extract(table.limit(0)).count() == 0
 
 
+def test_pages_keep_every_part_of_an_article(spark):
+    # Made up for the test: most of the text is in one element, or in the first of two.
+    lead = "<article><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=body>" + "long text {0} " * 20 + "</div></article>"
+    halves = "<main><section id=a>" + "first {0} " * 13 + "</section><section id=b>" + "second {0} " * 6 + "</section></main>"
+    rows = [(i, f"http://{h}.example/{i}", p.format(i)) for i in range(6) for h, p in (("a", lead), ("b", halves))]
+    for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        i, long = r["record"]["page_id"], "//a." in r["record"]["url"]
+        whole = f"Title {i} Lead {i} " + f"long text {i} " * 20 if long else f"first {i} " * 13 + f"second {i} " * 6
+        assert r["main_text"] == whole.strip()
+
+
 def test_urls(spark):
     rows = [("http://WWW.Example.com/en/1?x", "www.example.com/en/"), ("http://b.example.com/en/", "example.com/en/"),
             ("http://a.com", None), ("http://a.com/x", "com/"), ("no url", None), (None, None), ("http://xcom/", None)]
