@@ -1,18 +1,31 @@
-"""Main text of web pages: all of a page's text but menus, adverts, forms, comments and the like."""
+"""Main text of web pages, without what the pages of a host repeat.
+
+A page's text comes in blocks, such as headings, paragraphs and list items. Blocks
+that stand on most pages of a host, in the same kind of element, belong to the
+host's template: menus, notices, adverts. All other blocks fill the template's
+slots and are the main text, whatever elements hold them. Menus, adverts, forms,
+comments and the like that differ from page to page are told by their tags and names.
+
+Each page sends hashes of its blocks, so no task ever holds the pages of a host together.
+"""
 
 from __future__ import annotations
 
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlab.llm.rows import as_records, text_of
+from factorlab.llm.rows import as_records, field, text_of
+from factorlab.plans.common import write_result
 
+MOST_PAGES = 0.8  # share of a host's pages that a block of its template is on
+LEAST_PAGES = 4  # different pages that show a template; with fewer, one article in several versions would look like it
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -86,15 +99,45 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             text = []
 
 
-def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def block_key(holder: str, text: str) -> int:
+    return int.from_bytes(blake2b(f"{holder}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def host_of(url: Column) -> Column:
+    return F.lower(F.coalesce(F.regexp_extract(url, r"^[^/?#]*://([^/?#]*)", 1), F.lit("")))
+
+
+def template_blocks(pages: DataFrame, host: Column, page: Column) -> DataFrame:
+    """Keys of the blocks that most pages of a host repeat: host, repeated. Copies of a page count once."""
+
+    @F.arrow_udf("array<long>")
+    def keys(texts: pa.Array) -> pa.Array:
+        return pa.array([list({block_key(*b) for b in blocks(t)}) for t in texts.to_pylist()], pa.list_(pa.int64()))
+
+    found = pages.select(host.alias("host"), F.xxhash64(page).alias("page"), keys(page).alias("keys"))
+    found = write_result(pages.sparkSession, found.dropDuplicates(["host", "page"]), "page-blocks")
+    sizes = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    times = found.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("times"))
+    often = times.where(F.col("times") >= MOST_PAGES * LEAST_PAGES).join(sizes, "host")
+    return often.where(F.col("times") >= MOST_PAGES * F.col("pages")).groupBy("host").agg(F.collect_list("key").alias("repeated"))
+
+
+def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Each row with its page's main text: record, main_text.
 
     Character references are decoded, and white space becomes one space. Null,
-    empty and text-free pages give an empty text.
+    empty and text-free pages give an empty text. Pages without a URL count as one host.
     """
+    known = write_result(pages.sparkSession, template_blocks(
+        pages, host_of(F.col(url_col)), F.coalesce(F.col(html_col), F.lit(""))), "templates")
 
     @F.arrow_udf("string")
-    def texts(page: pa.Array) -> pa.Array:
-        return pa.array([" ".join(text for _, text in blocks(p)) for p in page.to_pylist()], pa.string())
+    def texts(page: pa.Array, repeated: pa.Array) -> pa.Array:
+        out = []
+        for p, keys in zip(page.to_pylist(), repeated.to_pylist()):
+            left_out = frozenset(keys or ())
+            out.append(" ".join(b[1] for b in blocks(p) if not left_out or block_key(*b) not in left_out))
+        return pa.array(out, pa.string())
 
-    return as_records(pages).select("record", texts(text_of(html_col)).alias("main_text"))
+    rows = as_records(pages).withColumn("host", host_of(field(url_col))).join(known, "host", "left")
+    return rows.select("record", texts(text_of(html_col), "repeated").alias("main_text"))

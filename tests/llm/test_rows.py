@@ -184,6 +184,17 @@ def test_pages_keep_every_part_of_an_article(spark):
         assert r["main_text"] == whole.strip()
 
 
+def test_pages_drop_what_a_host_repeats(spark):
+    page = "<article><p>Text {0}</p><div class=x7>Call us <b>now</b></div><p>{1}</p></article>"
+    # Made up for the test: six pages, one of them stored often, and a host with too few pages to show a template.
+    rows = [(i, f"http://a.example/{i}", page.format(i, "Same" if i < 3 else "Other")) for i in [*range(6), *[0] * 30]]
+    rows += [(i, f"http://b.example/{i}", page.format(i, "")) for i in (10, 11)]
+    found = {r["record"]["page_id"]: r["main_text"] for r in
+             html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Text {i} {'Same' if i < 3 else 'Other'}" for i in range(6)},
+                     10: "Text 10 Call us now", 11: "Text 11 Call us now"}
+
+
 def test_urls(spark):
     rows = [("http://WWW.Example.com/en/1?x", "www.example.com/en/"), ("http://b.example.com/en/", "example.com/en/"),
             ("http://a.com", None), ("http://a.com/x", "com/"), ("no url", None), (None, None), ("http://xcom/", None)]
