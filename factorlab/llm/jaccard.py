@@ -4,7 +4,8 @@ Jaccard distance is a metric, so a set of texts can be split around pivot texts:
 each text belongs to the region of its nearest pivot, and by the triangle
 inequality only texts whose two distances differ by at most twice the search
 radius can link across two regions. Regions that are still too large are split
-again. Each region is then joined exactly.
+again. Each region is then joined exactly. Texts that pivots can't tell apart are put
+together by their rarest shingles instead, of which linked sets share at least one.
 
 Unrelated texts are all about equally far from any pivot, which leaves such
 windows no power over a whole corpus. So a first step puts texts together that
@@ -21,6 +22,7 @@ Texts with equal sets count as one node, so copies are never paired up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -194,21 +196,61 @@ def link_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root[np.isin(root, linked)] = linked[0]
 
 
+def split_by_rare_shingles(members: DataFrame, size: int, percent: int, most_bytes: int) -> DataFrame:
+    """Split each family into the texts that share one of their rarest shingles.
+
+    Two linked sets share a shingle among the first few of each, by any one order
+    of all shingles. Here the rarest of the family come first, so unrelated texts
+    seldom meet. Texts that share one but are too large for a task are cut into
+    blocks, and each two blocks become a family. Every link lies inside some family.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([s.astype(np.int64) for _, s in _sets_of_each(texts, size)], pa.list_(pa.int64()))
+
+    sets = write_result(members.sparkSession, members.select(
+        "family", "node", F.octet_length("text").alias("own"), shingles("text").alias("set")), "family-shingles")
+    rows = sets.select("family", "node", "own", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    shared = rows.groupBy("family", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    # Shingles of one text only come first in the order and link nothing.
+    first = F.expr(f"n - (n * {percent} + 99) div 100 + 1 - (n - size(shared))").cast("int")
+    rare = (
+        rows.join(shared, ["family", "shingle"]).groupBy("family", "node", "own", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+        .select("family", "node", "own", F.explode(F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)))).alias("s"))
+        .select("family", "node", "own", "s.shingle")
+    )
+    rare = write_result(members.sparkSession, rare, "rare-shingles")
+    groups = rare.groupBy("family", "shingle").agg(
+        F.count("*").alias("n"), F.sum("own").alias("bytes"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("texts"))
+    # Shingles with the same texts need one family only.
+    groups = groups.where("n > 1").groupBy("family", "n", "bytes", "texts").agg(F.min("shingle").alias("shingle"))
+    blocks = F.when(F.col("bytes") > most_bytes, F.least("n", F.ceil(2 * F.col("bytes") / most_bytes))).otherwise(1)
+    placed = (
+        rare.join(groups.select("family", "shingle", blocks.alias("blocks")), ["family", "shingle"])
+        .withColumn("block", F.pmod(F.xxhash64("node", "shingle"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("family", "node", F.concat_ws("-", "shingle", F.least("block", "other"), F.greatest("block", "other")).alias("part"))
+    )
+    return members.join(placed, ["family", "node"]).select(F.concat_ws("/", "family", "part").alias("family"), "node", "text")
+
+
 def split_families(members: DataFrame, size: int, percent: int, most_bytes: int) -> DataFrame:
-    """Split families with more than ``most_bytes`` of text around pivots until none is left.
+    """Split families with more than ``most_bytes`` of text until none is left.
 
-    Each pair of regions becomes a family of its own that holds the texts within
-    the window between their pivots, so every link lies inside some family.
+    Each pair of regions around pivots becomes a family of its own that holds the
+    texts within the window between their pivots, so every link lies inside some
+    family. A family is split so only if that at least halves it without making
+    many copies of its texts; else it is split by rare shingles.
     """
     radius = 1 - percent / 100
+    spark = members.sparkSession
 
     @F.arrow_udf("array<string>")
     def pairs(texts: pa.Array, pivots: pa.Array) -> pa.Array:
         out, known = [], {}
         for text, around in zip(texts, pivots.to_pylist()):
-            if around is None:  # the family is small enough
-                out.append([""])
-                continue
             around = tuple(around)
             if around not in known:
                 known = {around: [s for _, s in _sets_of_each(pa.array(around, pa.string()), size)]}
@@ -219,24 +261,31 @@ def split_families(members: DataFrame, size: int, percent: int, most_bytes: int)
             out.append([f"{min(near, j)}-{max(near, j)}" for j in np.flatnonzero(far - far[near] <= 2 * radius + 1e-9)])
         return pa.array(out, pa.list_(pa.string()))
 
+    ready: list[DataFrame] = []
     while True:
         sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-        large = write_result(members.sparkSession, sizes.where((F.col("bytes") > most_bytes) & (F.col("n") > PIVOTS)),
-                             "large-families")
+        large = write_result(spark, sizes.where((F.col("bytes") > most_bytes) & (F.col("n") > PIVOTS)), "large-families")
         if large.isEmpty():
-            return members
+            return reduce(DataFrame.union, ready, members)
+        ready.append(members.join(large, "family", "left_anti"))
         # A hash picks about four times the pivots needed, whatever the size of the family.
         draw = F.pmod(F.xxhash64("node", "family"), F.lit(1 << 30)) / (1 << 30)
         pivots = (
             members.join(large, "family").where(draw * F.col("n") < 4 * PIVOTS)
             .groupBy("family").agg(F.slice(F.array_sort(F.collect_set("text")), 1, PIVOTS).alias("pivots"))
         )
-        halves = members.join(write_result(members.sparkSession, pivots, "pivots"), "family", "left")
-        region = F.explode(pairs("text", "pivots"))
+        regions = write_result(
+            spark, members.join(write_result(spark, pivots, "pivots"), "family")
+            .select("family", "node", F.octet_length("text").alias("own"), F.explode(pairs("text", "pivots")).alias("region")),
+            "regions")
+        parts = regions.groupBy("family", "region").agg(F.sum("own").alias("part"))
+        parts = parts.groupBy("family").agg(F.max("part").alias("most"), F.sum("part").alias("all")).join(large, "family")
+        halved = write_result(spark, parts.where("2 * most <= bytes and all <= 2 * bytes").select("family"), "halved-families")
+        stuck = members.join(large.join(halved, "family", "left_anti").select("family"), "family", "left_semi")
+        ready.append(split_by_rare_shingles(stuck, size, percent, most_bytes))
         members = write_result(
-            members.sparkSession,
-            halves.withColumn("region", region).select(F.concat_ws("/", "family", "region").alias("family"), "node", "text"),
-            "families")
+            spark, members.join(regions.join(halved, "family", "left_semi").drop("own"), ["family", "node"])
+            .select(F.concat_ws("/", "family", "region").alias("family"), "node", "text"), "families")
 
 
 def _sets_of_each(texts: pa.Array, size: int):

@@ -88,6 +88,18 @@ def test_near_copies(spark, docs, empty, size, percent, most_bytes):
     assert jaccard.link_groups(empty, size, percent).count() == 0
 
 
+def test_large_families_of_unrelated_texts_are_split(spark):
+    # Made up for the test: texts without a common word, and a changed copy of every tenth.
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(60)]
+    texts += [t + " end" for t in texts[::10]]
+    members = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "family string, node long, text string")
+    families = {}
+    for r in jaccard.split_families(members, 3, 90, 2_000).collect():
+        families.setdefault(r["family"], set()).add(r["node"])
+    assert all(any({10 * i, 60 + i} <= f for f in families.values()) for i in range(6))
+    assert max(map(len, families.values())) <= jaccard.PIVOTS
+
+
 def test_personal_data(docs, empty):
     found = {r["record"]["doc_id"]: r for r in pii.find(docs, pii.fit(docs)).collect()}
     assert [tuple(s) for s in found[7]["base"]] == [("email", 9, 31), ("ip", 35, 43)]
