@@ -135,6 +135,20 @@ def test_leaks(spark, docs, empty):
     assert leaks.in_order([1, 2, 3, 4], [9, 1, 3, 2, 4]) == 3
 
 
+def test_leaks_of_a_part(spark, docs):
+    item = [f"word{i}" for i in range(59)]
+    # Made up for the test: a quote of half the item, and the same words with every tenth one changed.
+    quote = item[13:42]
+    changed = ["x" if i % 10 == 5 else w for i, w in enumerate(quote)]
+    rows = [(20 + i, " ".join([*WORDS, *words, *WORDS]), None, None) for i, words in enumerate([quote, changed])]
+    table = docs.union(spark.createDataFrame(rows, SCHEMA))
+    space = leaks.fit(table)
+    space.weight[:] = 1  # too few words here for frequencies to mean anything
+    bench = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    found = {r["record"]["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in leaks.find(table, bench, space).collect()}
+    assert {k: v for k, v in found.items() if v} == {20: [5]}
+
+
 def test_language_model_scores(docs, empty, monkeypatch):
     import math
     monkeypatch.setattr(lm_scores, "COMMON", 12)
