@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from factorlab.llm.rows import as_records, field, text_of
 
 SHIFT = 2.7
 SAMPLES = 2
+DECODED = 1 << 18  # pieces decoded at a time, which bounds memory
 FAINT = 40.0  # log weight below which regions are left closed
 BYTE_WEIGHT = -14.0  # log weight of one byte without a piece
 RESULT = "array<struct<pieces:array<int>,log_prob:double,value:double,inclusion:double>>"
@@ -81,9 +83,30 @@ class Vocabulary:
             by_length[n] = keys[order], np.array([r[1] for r in rows])[order], np.array([r[2] for r in rows])[order]
         return Vocabulary({**pieces, **{int(b): bytes([v]) for v, b in enumerate(byte_ids)}}, byte_ids, by_length, prefixes)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation; the space put before every text is taken off."""
-        return b"".join(self.pieces[i] for i in ids)[1:].decode()
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The texts of lists of piece ids; the space put before every text is taken off."""
+        length = np.zeros(max(self.pieces) + 1, np.int64)
+        for i, p in self.pieces.items():
+            length[i] = len(p)
+        start = np.cumsum(length) - length
+        raw = np.frombuffer(b"".join(self.pieces[i] for i in sorted(self.pieces)), np.uint8)
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(rows).fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        ids, row, out = rows.flatten().to_numpy(), 0, []
+        while row < len(rows):
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + DECODED, "right")) - 1)
+            own, cuts = ids[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
+            size, at = length[own], start[own]
+            if not size.all():
+                raise ValueError("a segmentation has ids that are no pieces")
+            first = cuts[:-1][np.diff(cuts) > 0]
+            size[first] -= 1
+            at[first] += 1
+            done = np.concatenate([[0], np.cumsum(size)])
+            data = raw[np.arange(done[-1]) + np.repeat(at - done[:-1], size)]
+            out.append(pa.StringArray.from_buffers(stop - row, pa.py_buffer(done[cuts].astype(np.int32)), pa.py_buffer(data)))
+            out[-1].validate(full=True)
+            row = stop
+        return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
 
 def distinct_units(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -307,6 +330,6 @@ def decode(segmentations: DataFrame, vocabulary: Vocabulary, pieces_col: str = "
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(i) if i else "" for i in ids.to_pylist()], pa.string())
+        return shared.value.decode(ids)
 
     return segmentations.withColumn("decoded", texts(pieces_col))

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, html_text, jaccard, leaks, lm_scores, pii, quality, segmentation, sharding, urls
+from factorlab.llm import exact_dedup, html_text, jaccard, leaks, lm_scores, pii, quality, queries, segmentation, sharding, urls
 from factorlab.session import new_output_dir
 
 WORDS = "red green blue stone river cloud north south light water paper glass field house seven early".split()
@@ -189,6 +189,14 @@ def test_segmentations(docs, empty):
     assert segmentation.encode(empty, vocabulary).count() == 0
 
 
+def test_segmentations_restore_their_documents(spark, docs, monkeypatch, tmp_path):
+    vocabulary = segmentation.Vocabulary.of({300: b" ", 301: b"two"}, __import__("numpy").arange(256, dtype="int32"))
+    monkeypatch.setattr(queries, "vocabulary", lambda: vocabulary)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert len(rows) >= len(ROWS) and all(r["restored"] for r in rows)
+
+
 def test_pages(spark):
     page = "<html><body><nav>Menu</nav><div class='ad'>Buy</div><article><h1>T{0}</h1><p>Body <b>o</b>f &amp; {0}<p>more {0} text" \
            " that is long</article><div id=comments>nice</div><footer>end</footer></body></html>"
