@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, html_text, jaccard, leaks, lm_scores, pii, quality, segmentation, sharding
+from factorlab.llm import alignment, exact_dedup, html_text, jaccard, leaks, lm_scores, pii, quality, segmentation, sharding
 from factorlab.llm.rows import field, text_of
 from factorlab.session import new_output_dir
+from factorlab.sinks.tables import write_result
 
 SHARDS = 40
 QUALITY_THRESHOLD = 0.3
@@ -114,3 +116,26 @@ def segmentation_rows(encoded: DataFrame, *more: Column) -> DataFrame:
     """One row for each segmentation, with further columns of its document if given."""
     rows = encoded.select(field("doc_id").alias("doc_id"), *more, F.posexplode_outer("segmentations").alias("place", "s"))
     return rows.select("*", F.size("s.pieces").alias("n_pieces"), "s.*").drop("s")
+
+
+def tokenizer_file(name: str) -> bytes:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def token_alignments(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens align, and how common the linked pairs are."""
+    docs = documents(spark, base).select("doc_id", "text")
+    aligned = alignment.align(docs, tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+    groups = F.array_join(F.transform("aligned.groups", lambda g: F.concat(
+        F.array_join(g["first"].cast("array<string>"), ","), F.lit("|"), F.array_join(g["second"].cast("array<string>"), ","))), ";")
+    rows = write_result(spark, aligned.select(
+        F.monotonically_increasing_id().alias("row"), field("doc_id").alias("doc_id"),
+        *[F.col(f"aligned.{side}").cast("long").alias(name) for side, name in (("n_first", "n_a"), ("n_second", "n_b"))],
+        F.size("aligned.groups").cast("long").alias("n_groups"),
+        F.when(F.size("aligned.groups") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+        "aligned.links"), "alignments")
+    pairs = write_result(spark, alignment.count_pairs(rows), "token_pairs")
+    support = alignment.support(rows, pairs, "row")
+    return rows.join(support, "row", "left").fillna(0, ["n_links", "n_best", "count_sum"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
