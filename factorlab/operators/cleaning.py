@@ -99,19 +99,19 @@ def valid_associations(assoc: DataFrame) -> DataFrame:
 
 
 def association_precedence() -> Column:
-    """Later load, later release, smaller fdr, greater score with null and NaN last.
+    """Later load, later release, smaller fdr, greater score (NaN after all numbers, null last).
 
     The remaining columns break exact ties so the choice never depends on
     row order.
     """
     s = F.col("score")
-    score_known = F.when(s.isNull() | F.isnan(s), F.lit(0)).otherwise(F.lit(1))
+    score_known = F.when(s.isNull(), 0).when(F.isnan(s), 1).otherwise(2)
     return F.struct(
         F.col("loaded_at").alias("loaded_at"),
         F.col("release").alias("release"),
         (-F.col("fdr")).alias("neg_fdr"),
         score_known.alias("score_known"),
-        F.when(score_known == 1, s).alias("score_value"),
+        F.when(score_known == 2, s).alias("score_value"),
         F.col("gs").alias("gs"),
         F.col("prediction").alias("prediction"),
         F.col("score").alias("score"),

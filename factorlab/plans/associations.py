@@ -23,7 +23,7 @@ FROM (
   SELECT *, row_number() OVER (
       PARTITION BY lncrna, disease
       ORDER BY loaded_at DESC, release DESC, fdr ASC,
-               CASE WHEN score IS NULL OR isnan(score) THEN 0 ELSE 1 END DESC,
+               CASE WHEN score IS NULL THEN 0 WHEN isnan(score) THEN 1 ELSE 2 END DESC,
                CASE WHEN score IS NULL OR isnan(score) THEN NULL ELSE score END DESC NULLS LAST,
                gs DESC NULLS LAST, prediction DESC NULLS LAST, (score IS NULL) ASC) AS rn
   FROM ({VALID_ASSOCIATIONS_SQL}) v

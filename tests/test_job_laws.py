@@ -183,3 +183,16 @@ def test_command_line_runner_writes_a_job_result(spark, small, scratch):
     main(["models.mean_baseline_rmse", small, "--out", out])
     row = spark.read.parquet(out).first()
     assert row.n_train > 0 and row.n_test > 0 and row.rmse > 0
+
+
+def test_missing_scores_come_after_nan_whatever_the_label(spark):
+    from factorlab.operators.cleaning import latest_associations
+
+    # Made up for the test: records of one pair that differ in score, gs and prediction only.
+    at, nan = "timestamp'2024-01-01 00:00:00'", "double('NaN')"
+    order = [(0.2, 0, 0), (0.1, 1, 1), (nan, 0, 1), (nan, 0, 0), ("null", 1, 1), ("null", 1, "null")]
+    rows = ", ".join(f"({n}L, 1L, cast({s} as double), 0.5D, {gs}, cast({p} as int), 1, {at})"
+                     for n in range(1, 6) for s, gs, p in order[n - 1:])
+    table = spark.sql(f"SELECT * FROM VALUES {rows} AS t(lncrna, disease, score, fdr, gs, prediction, release, loaded_at)")
+    kept = latest_associations(table).orderBy("lncrna").selectExpr("string(score)", "gs", "prediction").collect()
+    assert [tuple(r) for r in kept] == [("0.2", 0, 0), ("0.1", 1, 1), ("NaN", 0, 1), ("NaN", 0, 0), (None, 1, 1)]
