@@ -6,8 +6,8 @@ task, and one evaluation run may hold a large share of all rows. Instead:
 
 1. count positives ``p`` and negatives ``n`` per (group, distinct score);
    map-side combining makes ties cheap, however many rows share a score;
-2. cut each group's distinct scores into ranges at approximate quantiles
-   (the cut points affect only balance, never the result);
+2. sort these counts over all tasks by ranges of at most about a million scores,
+   so a group has as many ranges as it needs;
 3. take running sums inside each (group, range), a bounded window;
 4. add the totals of all more-positive ranges, from a table of one row per
    range.
@@ -18,13 +18,12 @@ overflow.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Quantile grid from which each group's cut points are taken, and the target
-# number of distinct scores per range.
-GRID = 1024
+from factorlab.sinks.tables import write_result
+
+# Target number of distinct scores per range.
 KEYS_PER_RANGE = 1_000_000
 
 
@@ -51,25 +50,16 @@ def _keyed(df: DataFrame, group: list[str], score: str, label: str, higher_is_po
 
 
 def _ranged(keyed: DataFrame, group: list[str], keys_per_range: int) -> DataFrame:
-    """Assign each distinct key a range number; range 0 holds the smallest keys.
+    """Store the counts sorted into ranges ``rng``; within a group, range numbers rise as scores get less positive.
 
-    Each group gets about one range per ``keys_per_range`` distinct keys (at
-    most ``GRID``): its cut points are every step-th point of a fixed
-    quantile grid, so a small group is one range and a huge one is split
-    finely, and a key's range costs one comparison per cut of its own group.
+    The ranges are cut at sampled scores, which affects only their sizes. Storing
+    fixes them, should an executor be lost later, and keeps nothing in memory.
     """
-    fractions = [i / GRID for i in range(1, GRID)]
-    stats = keyed.groupBy(*group).agg(F.percentile_approx("key", fractions, 10 * GRID).alias("grid"),
-                                      F.count(F.lit(1)).alias("n_keys"))
-    n_ranges = F.least(F.lit(GRID), F.greatest(F.lit(1), F.ceil(F.col("n_keys") / F.lit(keys_per_range))))
-    step = F.ceil(F.lit(GRID) / n_ranges)
-    cuts = stats.select(*group, F.filter("grid", lambda c, i: ((i + 1) % step) == 0).alias("cuts"))
-    # The cut table is tiny (groups x ranges); materialize it once so every
-    # use of it, including a recomputation after a lost executor, sees the
-    # same cut points.
-    cuts = cuts.checkpoint(eager=True)
-    joined = keyed.join(cuts, group, "inner")
-    return joined.withColumn("rng", F.size(F.filter("cuts", lambda c: c < F.col("key")))).drop("cuts")
+    spark = keyed.sparkSession
+    counts = write_result(spark, keyed, "score_counts")
+    ranges = max(1, -(-counts.count() // keys_per_range))
+    ordered = counts.repartitionByRange(ranges, *group, F.desc("key")).withColumn("rng", F.spark_partition_id())
+    return write_result(spark, ordered, "score_ranges")
 
 
 def _whole(df: DataFrame, group: list[str]) -> tuple[DataFrame, list[str]]:
@@ -89,16 +79,14 @@ def roc_points(df: DataFrame, group: list[str], score: str = "score", label: str
     """
     if not group:
         return roc_points(*_whole(df, group), score, label, higher_is_positive, keys_per_range, origin).drop("_all")
-    # The per-score counts feed both the cut points and the running sums; keep them once.
-    keyed = _keyed(df, group, score, label, higher_is_positive).persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = _ranged(keyed, group, keys_per_range)
+    ranged = _ranged(_keyed(df, group, score, label, higher_is_positive), group, keys_per_range)
 
     in_range = Window.partitionBy(*group, "rng").orderBy(F.desc("key")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("tp_in", F.sum("p").over(in_range)).withColumn("fp_in", F.sum("n").over(in_range))
 
     totals = ranged.groupBy(*group, "rng").agg(F.sum("p").alias("rp"), F.sum("n").alias("rn"))
-    higher = Window.partitionBy(*group).orderBy(F.desc("rng")).rowsBetween(Window.unboundedPreceding, -1)
+    higher = Window.partitionBy(*group).orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
     totals = (
         totals.withColumn("tp_off", F.coalesce(F.sum("rp").over(higher), F.lit(0)))
@@ -211,11 +199,11 @@ def approx_auc(df: DataFrame, group: list[str], score: str = "score", label: str
         F.sum(F.when(F.col("mixed"), F.col("p").cast("double") * F.col("n"))).alias("_e"),
     )
     pn = F.col("P").cast("double") * F.col("N").cast("double")
-    est = est.select(
+    est = write_result(df.sparkSession, est.select(
         *group,
         F.when(pn > 0, F.col("_s") / (2.0 * pn)).alias("auc_estimate"),
         F.when(pn > 0, F.coalesce(F.col("_e"), F.lit(0.0)) / (2.0 * pn)).alias("error_bound"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ), "auc_estimates")
     good = est.where(F.col("error_bound").isNull() | (F.col("error_bound") <= tolerance))
     bad = est.where(F.col("error_bound") > tolerance).select(*group)
     if bad.isEmpty():

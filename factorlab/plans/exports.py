@@ -9,8 +9,8 @@ from factorlab.functions.vectors import format_vector_line
 from factorlab.operators import factorization as fz
 from factorlab.operators import roc
 from factorlab.operators.metrics import drop_unscored, rmse
-from factorlab.operators.tables import as_text, attach_labels
-from factorlab.plans.common import clean_associations, clean_ratings
+from factorlab.operators.tables import as_text
+from factorlab.plans.common import clean_associations, clean_ratings, write_result
 from factorlab.plans.landing import factor_lines, read_triples
 from factorlab.plans.models import association_holdout, rating_holdout
 from factorlab.session import new_output_dir
@@ -41,30 +41,35 @@ def rmse_of_exported_factors(spark: SparkSession, base: str) -> DataFrame:
     return rmse(score_pairs_with_exported_factors(spark, base), "rating", "prediction")
 
 
-def attach_gold_labels(spark: SparkSession, base: str) -> DataFrame:
-    """Scored held-out associations paired with their gold label by (lncrna, disease).
+def scored_associations(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out clean associations with the exported lncRNA model's prediction: lncrna, disease, fdr, gs, prediction.
 
-    Predictions come from the exported lncRNA model; labels come from the
-    clean associations, one per pair, joined by key so no row order matters.
+    The label travels with its pair through the scoring, so it needs no join of
+    its own. Pairs without a label are left out.
     """
     _, test = association_holdout(spark, base, store=False)
-    scored = fz.score_with_factors(test.select("lncrna", "disease"),
-                                   exported_factors(spark, base, "lncrna", "user"),
-                                   exported_factors(spark, base, "lncrna", "item"), "lncrna", "disease")
-    return attach_labels(scored, test, ["lncrna", "disease"], "gs").select("lncrna", "disease", "prediction", "gs")
+    return fz.score_with_factors(test.where("gs IS NOT NULL").select("lncrna", "disease", "fdr", "gs"),
+                                 exported_factors(spark, base, "lncrna", "user"),
+                                 exported_factors(spark, base, "lncrna", "item"), "lncrna", "disease")
+
+
+def attach_gold_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Scored held-out associations with the gold label of their pair: lncrna, disease, prediction, gs."""
+    return scored_associations(spark, base).select("lncrna", "disease", "prediction", "gs")
 
 
 def export_scored_columns(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write 'lncrna,disease,fdr,prediction,gs' lines, keeping the pair key with every value."""
-    _, test = association_holdout(spark, base, store=False)
-    labelled = attach_gold_labels(spark, base).join(test.select("lncrna", "disease", "fdr"), ["lncrna", "disease"])
-    lines = labelled.select(
-        "lncrna", "disease",
-        F.concat_ws(",", as_text("lncrna"), as_text("disease"), as_text("fdr"), as_text("prediction"), as_text("gs"))
-        .alias("line"))
-    target = out or new_output_dir(spark, "scored_columns")
-    write_lines(lines, "line", target)
-    return lines
+    columns = ("lncrna", "disease", "fdr", "prediction", "gs")
+    rows = scored_associations(spark, base).select("lncrna", "disease", F.concat_ws(",", *[as_text(c) for c in columns]).alias("line"))
+    return export_lines(rows, out or new_output_dir(spark, "scored_columns"))
+
+
+def export_lines(rows: DataFrame, out: str) -> DataFrame:
+    """Write the column ``line`` as text to ``out`` and return all rows; each line is computed once."""
+    stored = write_result(rows.sparkSession, rows, "exported_lines")
+    write_lines(stored, "line", out)
+    return stored
 
 
 def association_auc_from_exported_factors(spark: SparkSession, base: str) -> DataFrame:
@@ -79,9 +84,7 @@ def export_ratings_as_triples(spark: SparkSession, base: str, out: str | None =
     """Write clean ratings as 'user,movie,rating' lines (rating with one decimal)."""
     lines = clean_ratings(spark, base).select(
         "user_id", "movie_id", F.format_string("%d,%d,%.1f", "user_id", "movie_id", "rating").alias("line"))
-    target = out or new_output_dir(spark, "rating_triples")
-    write_lines(lines, "line", target)
-    return lines
+    return export_lines(lines, out or new_output_dir(spark, "rating_triples"))
 
 
 def train_export_factors(spark: SparkSession, base: str, rank: int = 10, iterations: int = 10,

@@ -108,3 +108,9 @@ def test_best_cutoff_and_average_precision_by_hand(spark):
     r, = roc.best_cutoff(df, ["run"]).collect()
     assert (r.run, r.cutoff, r.precision, r.recall) == (1, 0.6, 0.75, 1.0)
     assert abs(r.average_precision - 29 / 36) < 1e-12 and abs(r.f1 - 6 / 7) < 1e-12
+
+
+def test_a_large_group_has_as_many_ranges_as_it_needs(spark):
+    rows = spark.range(5500).selectExpr("'one' AS g", "double(id) AS key", "id % 2 AS p", "1 - id % 2 AS n")
+    sizes = [r["count"] for r in roc._ranged(rows, ["g"], 5).groupBy("g", "rng").count().collect()]
+    assert sum(sizes) == 5500 and len(sizes) > 1024 * 0.8 and max(sizes) < 50
