@@ -8,13 +8,14 @@ its class times that of the word within the class.
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 HIDDEN, PER_CLASS = 16, 64
 WINDOW, STREAMS, STEPS, RATE = 16, 64, 500, 0.01
 WIDE = 512  # most streams of a pass over many texts
+LEAST_STEPS = 1_000  # steps of a pass over a small corpus; it takes fewer streams for them
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -52,6 +53,20 @@ class Descent:
             self.w[k] -= (rate * self.first[k] / (np.sqrt(self.second[k]) + 1e-7)).astype(np.float32)
 
 
+def runs_of(texts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The words of all arrays end to end, in runs of ``size``; the last may be shorter."""
+    held, n = [], 0
+    for words in texts:
+        held.append(words)
+        n += len(words)
+        if n >= size:
+            flat = np.concatenate(held)
+            yield from (flat[i:i + size] for i in range(0, n - size + 1, size))
+            held, n = [flat[n - n % size:]], n % size
+    if n:
+        yield np.concatenate(held)
+
+
 class LanguageModel:
     """Weights by name in ``w``; ``end`` is the word that ends (and precedes) every text."""
 
@@ -145,14 +160,17 @@ class LanguageModel:
         out.w = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.w.items(), np.split(flat, cuts))}
         return out
 
-    def learn(self, runs: Iterable[np.ndarray], rate: float) -> int:
-        """Train once over all words of the runs, which hold whole texts end to end; returns their number."""
+    def learn(self, texts: Iterable[np.ndarray], rate: float, corpus: int) -> int:
+        """Train once over all words of whole texts end to end; returns their number.
+
+        ``corpus`` is the number of words in all tasks, from which the number of words
+        in a step follows. How the texts are cut into arrays makes no difference.
+        """
         descent, seen = Descent(self.w), 0
-        for flat in runs:
-            if not len(flat):
-                continue
+        most = min(WIDE, max(16, corpus // (LEAST_STEPS * WINDOW)))
+        for flat in runs_of(texts, most * WINDOW * 16):
             seen += len(flat)
-            streams = min(WIDE, -(-len(flat) // WINDOW))
+            streams = min(most, -(-len(flat) // WINDOW))
             span = -(-len(flat) // streams)
             # The last streams are filled up with the first words. Each stream goes on from the end of the one before.
             words = np.resize(flat, (streams, span)).T

@@ -27,7 +27,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.llm import words as W
@@ -196,6 +196,53 @@ def link_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root[np.isin(root, linked)] = linked[0]
 
 
+def weight(most_bytes: int) -> Column:
+    """Bytes of a text, at least so many that a family of ``most_bytes`` has no more than 10,000 texts."""
+    return F.greatest(F.octet_length("text"), F.lit(most_bytes // 10_000))
+
+
+def family_sets(members: DataFrame, size: int, most_bytes: int) -> DataFrame:
+    """Store the shingle set of each text beside its family: family, node, own (weight), n and set."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([s.astype(np.int64) for _, s in _sets_of_each(texts, size)], pa.list_(pa.int64()))
+
+    sets = members.select("family", "node", weight(most_bytes).alias("own"), shingles("text").alias("set"))
+    return write_result(members.sparkSession, sets, "family-shingles").withColumn("n", F.size("set"))
+
+
+def regions_of(sets: DataFrame, large: DataFrame, radius: float) -> DataFrame:
+    """The pairs of pivot regions that each text belongs to: family, node, own, region.
+
+    Pivots are texts picked by a hash. Shared shingles with them are counted by a join on the
+    shingle, so no row carries a pivot's text. ``large`` has each family's number of texts, n.
+    """
+    # The hash picks about four times the pivots needed, whatever the size of the family.
+    draw = F.pmod(F.xxhash64("node", "family"), F.lit(1 << 30)) / (1 << 30)
+    drawn = sets.join(large.select("family", F.col("n").alias("texts")), "family").where(draw * F.col("texts") < 4 * PIVOTS)
+    pivots = write_result(sets.sparkSession, drawn.withColumn("pivot", F.row_number().over(Window.partitionBy("family").orderBy("node")) - 1)
+                          .where(F.col("pivot") < PIVOTS).select("family", "pivot", "n", "set"), "pivots")
+    common = (
+        sets.select("family", "node", F.explode("set").alias("shingle"))
+        .join(pivots.select("family", "pivot", F.explode("set").alias("shingle")), ["family", "shingle"])
+        .groupBy("family", "node", "pivot").agg(F.count("*").alias("times"))
+        .groupBy("family", "node").agg(F.map_from_entries(F.collect_list(F.struct("pivot", "times"))).alias("common"))
+    )
+    sizes = pivots.groupBy("family").agg(F.array_sort(F.collect_list(F.struct("pivot", "n"))).alias("pivots"))
+
+    def distance(pivot: Column) -> Column:
+        times = F.coalesce(F.try_element_at("common", pivot["pivot"]), F.lit(0))
+        return 1 - times / (F.col("n") + pivot["n"] - times)
+
+    far = sets.select("family", "node", "own", "n").join(common, ["family", "node"], "left").join(sizes, "family").select(
+        "family", "node", "own", F.transform("pivots", distance).alias("far"))
+    near = far.withColumn("near", (F.array_position("far", F.array_min("far")) - 1).cast("int"))
+    return near.select("family", "node", "own", "near", F.array_min("far").alias("least"), F.posexplode("far").alias("other", "distance")) \
+        .where(F.col("distance") - F.col("least") <= 2 * radius + 1e-9) \
+        .select("family", "node", "own", F.concat_ws("-", F.least("near", "other"), F.greatest("near", "other")).alias("region"))
+
+
 def split_by_rare_shingles(members: DataFrame, size: int, percent: int, most_bytes: int) -> DataFrame:
     """Split each family into the texts that share one of their rarest shingles.
 
@@ -205,13 +252,8 @@ def split_by_rare_shingles(members: DataFrame, size: int, percent: int, most_byt
     blocks, and each two blocks become a family. Every link lies inside some family.
     """
 
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([s.astype(np.int64) for _, s in _sets_of_each(texts, size)], pa.list_(pa.int64()))
-
-    sets = write_result(members.sparkSession, members.select(
-        "family", "node", F.octet_length("text").alias("own"), shingles("text").alias("set")), "family-shingles")
-    rows = sets.select("family", "node", "own", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    sets = family_sets(members, size, most_bytes)
+    rows = sets.select("family", "node", "own", "n", F.explode("set").alias("shingle"))
     shared = rows.groupBy("family", "shingle").agg(F.count("*").alias("times")).where("times > 1")
     # Shingles of one text only come first in the order and link nothing.
     first = F.expr(f"n - (n * {percent} + 99) div 100 + 1 - (n - size(shared))").cast("int")
@@ -247,37 +289,15 @@ def split_families(members: DataFrame, size: int, percent: int, most_bytes: int)
     radius = 1 - percent / 100
     spark = members.sparkSession
 
-    @F.arrow_udf("array<string>")
-    def pairs(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        out, known = [], {}
-        for text, around in zip(texts, pivots.to_pylist()):
-            around = tuple(around)
-            if around not in known:
-                known = {around: [s for _, s in _sets_of_each(pa.array(around, pa.string()), size)]}
-            own = next(s for _, s in _sets_of_each(pa.array([text.as_py()], pa.string()), size))
-            common = np.array([len(np.intersect1d(own, p, assume_unique=True)) for p in known[around]])
-            far = 1 - common / np.maximum(1, np.array([len(p) for p in known[around]]) + len(own) - common)
-            near = int(far.argmin())
-            out.append([f"{min(near, j)}-{max(near, j)}" for j in np.flatnonzero(far - far[near] <= 2 * radius + 1e-9)])
-        return pa.array(out, pa.list_(pa.string()))
-
     ready: list[DataFrame] = []
     while True:
-        sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+        sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.sum(weight(most_bytes)).alias("bytes"))
         large = write_result(spark, sizes.where((F.col("bytes") > most_bytes) & (F.col("n") > PIVOTS)), "large-families")
         if large.isEmpty():
             return reduce(DataFrame.union, ready, members)
         ready.append(members.join(large, "family", "left_anti"))
-        # A hash picks about four times the pivots needed, whatever the size of the family.
-        draw = F.pmod(F.xxhash64("node", "family"), F.lit(1 << 30)) / (1 << 30)
-        pivots = (
-            members.join(large, "family").where(draw * F.col("n") < 4 * PIVOTS)
-            .groupBy("family").agg(F.slice(F.array_sort(F.collect_set("text")), 1, PIVOTS).alias("pivots"))
-        )
-        regions = write_result(
-            spark, members.join(write_result(spark, pivots, "pivots"), "family")
-            .select("family", "node", F.octet_length("text").alias("own"), F.explode(pairs("text", "pivots")).alias("region")),
-            "regions")
+        sets = family_sets(members.join(large, "family", "left_semi"), size, most_bytes)
+        regions = write_result(spark, regions_of(sets, large, radius), "regions")
         parts = regions.groupBy("family", "region").agg(F.sum("own").alias("part"))
         parts = parts.groupBy("family").agg(F.max("part").alias("most"), F.sum("part").alias("all")).join(large, "family")
         halved = write_result(spark, parts.where("2 * most <= bytes and all <= 2 * bytes").select("family"), "halved-families")

@@ -3,8 +3,9 @@
 Word counts cover all training texts and stay distributed. Only words above a
 frequency that at most ``COMMON`` words reach are sent to every task; counts of
 rarer words are joined. The recurrent model starts from a small sample and then
-learns from every training text: in each round, batches of texts train copies of
-the model side by side, whose weights are averaged by their number of words. It
+learns from every training text: in each round, every task trains a copy of the
+model on all of its texts, and the copies' weights are averaged by their number of
+words. It
 predicts the most frequent words and the event of any other word, whose own
 probability then follows from its count.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from factorlab.llm import words as W
 from factorlab.llm.gru import LanguageModel
 from factorlab.llm.rows import about
-from factorlab.llm.sums import total
+from factorlab.llm.sums import total_of_tasks
 from factorlab.plans.common import write_result
 
 COMMON = 200_000  # words whose counts every task holds
@@ -71,13 +72,13 @@ def learn_all(model: LanguageModel, texts: DataFrame, numbered: Callable[[pa.Arr
     for turn, rate in enumerate(RATES):
         start = model.weights()
 
-        def trained(batch: pa.Array) -> np.ndarray:
+        def trained(batches: Iterator[pa.Array]) -> np.ndarray:
             own = model.with_weights(start)
-            seen = own.learn(numbered(batch), rate)
+            seen = own.learn((run for batch in batches for run in numbered(batch)), rate, words)
             return np.append(own.weights().astype(np.float64), 1) * seen
 
         drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(len(RATES))) == turn)
-        summed = total(drawn, trained, (len(start) + 1,))
+        summed = total_of_tasks(drawn, trained, (len(start) + 1,))
         if summed[-1]:
             model = model.with_weights(summed[:-1] / summed[-1])
     return model

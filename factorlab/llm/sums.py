@@ -13,16 +13,19 @@ SLICES = 16
 
 
 def total(texts: DataFrame, measure: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of ``measure`` (a float64 array of the given shape) over the batches of the table's one text column.
+    """Sum of ``measure`` (a float64 array of the given shape) over the batches of the table's one text column."""
+    return total_of_tasks(texts, lambda batches: sum(map(measure, batches), np.zeros(shape)), shape)
 
-    Each task adds up its own batches. The tasks' sums are cut into slices that
-    are added in parallel, each in one task that holds one piece per partition.
+
+def total_of_tasks(texts: DataFrame, measure: Callable[[Iterator[pa.Array]], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Sum of ``measure``, which takes all of a task's batches of the table's one text column, over all tasks.
+
+    The tasks' results are cut into slices that are added in parallel, each in one
+    task that holds one piece per partition.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(shape)
-        for batch in batches:
-            own += measure(batch.column(0))
+        own = measure(batch.column(0) for batch in batches)
         parts = [p.tobytes() for p in np.array_split(own.ravel(), SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], ["part", "data"])
 
