@@ -106,16 +106,13 @@ def sampled_segmentations(spark: SparkSession, base: str) -> DataFrame:
 
     ``restored`` tells whether the pieces decode to the document's text.
     """
-    known = vocabulary()
-    encoded = segmentation.encode(documents(spark, base).select("doc_id", "text"), known)
-    rows = segmentation.decode(segmentation_rows(encoded, F.xxhash64(text_of("text")).alias("text_hash")), known)
-    return rows.withColumn("restored", F.xxhash64("decoded") == F.col("text_hash")).drop("decoded", "text_hash")
+    return segmentation_rows(segmentation.encode(documents(spark, base).select("doc_id", "text"), vocabulary()))
 
 
-def segmentation_rows(encoded: DataFrame, *more: Column) -> DataFrame:
-    """One row for each segmentation, with further columns of its document if given."""
-    rows = encoded.select(field("doc_id").alias("doc_id"), *more, F.posexplode_outer("segmentations").alias("place", "s"))
-    return rows.select("*", F.size("s.pieces").alias("n_pieces"), "s.*").drop("s")
+def segmentation_rows(encoded: DataFrame) -> DataFrame:
+    """One row for each segmentation."""
+    rows = encoded.select(field("doc_id").alias("doc_id"), F.posexplode_outer("segmentations").alias("place", "s"))
+    return rows.select("*", F.size("s.pieces").alias("n_pieces"), "s.*").drop("s").withColumn("restored", F.coalesce("restored", F.lit(True)))
 
 
 def tokenizer_file(name: str) -> bytes:

@@ -18,6 +18,7 @@ decoding gives back every text exactly.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,16 +26,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorlab.llm import words as W
 from factorlab.llm.rows import as_records, field, text_of
 
 SHIFT = 2.7
 SAMPLES = 2
+TEXTS = 1 << 20  # bytes of text whose segmentations a worker holds at a time
 DECODED = 1 << 18  # pieces decoded at a time, which bounds memory
 FAINT = 40.0  # log weight below which regions are left closed
 BYTE_WEIGHT = -14.0  # log weight of one byte without a piece
-RESULT = "array<struct<pieces:array<int>,log_prob:double,value:double,inclusion:double>>"
+SEGMENTATIONS = "array<struct<pieces:array<int>,log_prob:double,value:double,inclusion:double,restored:boolean>>"
 
 
 def noise(key: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
@@ -302,26 +305,39 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, k: int = SAMPLES, id_col: st
     """Each row with its sampled segmentations: record, segmentations.
 
     Each segmentation has its piece ids, log probability, perturbed value (they
-    come in falling order) and the chance of being among the ``k`` given the best
-    value left out, by which estimates over the sample are weighted. The
-    identifier seeds the row; rows without one share a seed. Null and empty texts
-    have no segmentation.
+    come in falling order), the chance of being among the ``k`` given the best
+    value left out, by which estimates over the sample are weighted, and whether
+    its pieces decode to the text. The identifier seeds the row; rows without one
+    share a seed. Null and empty texts have no segmentation.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf(RESULT)
     def sampled(texts: pa.Array, keys: pa.Array) -> pa.Array:
         rows = segment(texts, keys, shared.value, k)
         flat = [s for r in rows for s in r]
+        counts = np.array([len(r) for r in rows], np.int64)
         ends = np.cumsum([0] + [len(s["pieces"]) for s in flat]).astype(np.int32)
         pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([s["pieces"] for s in flat] or [np.zeros(0, np.int32)])))
+        # The space put before each text is taken off again by decoding.
+        whole = pc.utf8_slice_codeunits(texts, 1).take(pa.array(np.repeat(np.arange(len(rows)), counts)))
         names = ["log_prob", "value", "inclusion"]
-        found = pa.StructArray.from_arrays([pieces, *[pa.array([s[n] for s in flat], pa.float64()) for n in names]], ["pieces", *names])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(r) for r in rows]).astype(np.int32)), found)
+        found = pa.StructArray.from_arrays(
+            [pieces, *[pa.array([s[n] for s in flat], pa.float64()) for n in names], pc.equal(shared.value.decode(pieces), whole)],
+            ["pieces", *names, "restored"])
+        return pa.ListArray.from_arrays(pa.array(np.append(0, counts.cumsum()).astype(np.int32)), found)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A batch goes out in slices of bounded size, so no worker holds all of its segmentations.
+            for first, end, _, _ in W.slices(batch.column(1), TEXTS):
+                part = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([part.column(0), sampled(part.column(1), part.column(2))], ["record", "segmentations"])
 
     text = text_of(text_col)
     spaced = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
-    return as_records(docs).withColumn("segmentations", sampled(spaced, F.xxhash64(field(id_col))))
+    rows = as_records(docs).select("record", spaced.alias("text"), F.xxhash64(field(id_col)).alias("key"))
+    segmentations = StructType.fromDDL(f"segmentations {SEGMENTATIONS}").fields
+    return rows.mapInArrow(encoded, StructType([rows.schema["record"], *segmentations]))
 
 
 def decode(segmentations: DataFrame, vocabulary: Vocabulary, pieces_col: str = "pieces") -> DataFrame:
