@@ -229,6 +229,34 @@ def test_pages_drop_what_a_host_repeats(spark):
                      10: "Text 10 Call us now", 11: "Text 11 Call us now"}
 
 
+def main_texts(spark, pages):
+    rows = [(i, "http://a.example/", p, "x") for i, p in enumerate(pages)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string, host string"))
+    return [r["main_text"] for r in found.orderBy("record.page_id").collect()]
+
+
+def test_pages_keep_an_article_that_stands_on_many_pages(spark):
+    # Made up for the test: one article whose counter changes, below a menu without a telling name.
+    page = "<div class=x7><a href=/>Home</a> <a href=/b>About</a></div><h1><a href=/c>Rain</a></h1><p>It rained all day.</p><p>Viewed {} times</p>"
+    assert main_texts(spark, [page.format(i) for i in range(5)]) == [f"Rain It rained all day. Viewed {i} times" for i in range(5)]
+
+
+def test_pages_keep_sentences_that_repeat_at_different_places(spark):
+    # Made up for the test: each page has the same sentence somewhere in the middle, and the same notice at its end.
+    def page(i):
+        body = [f"Paragraph {i} {j} of a long text" for j in range(5 + i)]
+        return [*body[:1 + i % 4], "So it goes.", *body[1 + i % 4:]]
+    pages = ["<p>" + "<p>".join([*page(i), "Call us now"]) for i in range(8)]
+    assert main_texts(spark, pages) == [" ".join(page(i)) for i in range(8)]
+
+
+def test_pages_keep_articles_in_wrappers_with_odd_names(spark):
+    long = "word " * 200_000
+    pages = ["<div class='content has-sidebar'><p>One</p><div class=sidebar>Menu</div></div>",
+             "<form id=whole><main><p>Two</p></main><input></form>", f"<p>{long}</p>"]
+    assert main_texts(spark, pages) == ["One", "Two", long.strip()]
+
+
 def test_urls(spark):
     rows = [("http://WWW.Example.com/en/1?x", "www.example.com/en/"), ("http://b.example.com/en/", "example.com/en/"),
             ("http://a.com", None), ("http://a.com/x", "com/"), ("no url", None), (None, None), ("http://xcom/", None)]
