@@ -8,13 +8,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import alignment, exact_dedup, html_text, jaccard, leaks, lm_scores, pii, quality, segmentation, sharding
+from factorlab.llm import alignment, exact_dedup, html_text, jaccard, leaks, lm_scores, pii, quality, segmentation, sharding, urls
+from factorlab.llm.labelled_urls import UNWANTED, WANTED
 from factorlab.llm.rows import field, text_of
 from factorlab.session import new_output_dir
 from factorlab.sinks.tables import write_result
 
 SHARDS = 40
 QUALITY_THRESHOLD = 0.3
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -88,6 +90,18 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
                         F.length("main_text").cast("long").alias("n_chars"))
 
 
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """The starter table of labelled URLs: url, blocked."""
+    return spark.createDataFrame([(u, 0) for u in WANTED] + [(u, 1) for u in UNWANTED], "url string, blocked int")
+
+
+def judge_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to read each web page, by rules or else by a model of URLs."""
+    pages = spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url")
+    judged = urls.judge(pages, urls.fit(labelled_urls(spark)), URL_RULES)
+    return judged.select(field("page_id").alias("page_id"), "host", "path", "rule", "verdict", "score")
+
+
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Per document, its log10 probability; a fifth of the documents is held out of training."""
     docs = documents(spark, base).select("doc_id", "text")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ MAX_LABELLED = 100_000
 BITS = 16
 SIZES = (2, 3, 4)
 STEPS = 400
+BLOCKED_SHARE = 0.4  # of all URLs, whatever their share of the labelled ones; URLs unlike any of these are allowed
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,8 +49,9 @@ def first_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
 
 
 def ngrams(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed character n-grams of each URL, ends marked, and the URL that has them."""
+    """Hashed character n-grams of each URL, ends marked, and the URL that has them. A leading ``www.`` tells nothing."""
     found, owners = [], []
+    hosts = pc.replace_substring_regex(hosts, r"^www\.", "")
     for salt, part in enumerate((hosts, paths)):
         raw, at = W.utf8(part)
         owner = np.repeat(np.arange(len(part)), np.diff(at) + 2)
@@ -80,7 +83,7 @@ class UrlModel:
 def fit(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked", ridge: float = 1e-3) -> UrlModel:
     """Fit on labelled URLs (label 1: block). Rows without a URL or label are passed over.
 
-    Both classes weigh the same. With labels of one class only, or none, the
+    ``BLOCKED_SHARE`` sets the weight of the classes. With labels of one class only, or none, the
     model allows everything.
     """
     rows = (
@@ -95,7 +98,7 @@ def fit(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked", r
         return UrlModel(np.zeros(1 << BITS), -1.0)
     features, owner = ngrams(*(pa.concat_arrays(rows[c].chunks) for c in ("host", "path")))
     value = 1 / np.sqrt(np.bincount(owner, minlength=len(label)))[owner]
-    share = np.where(label == 1, 0.5 / label.sum(), 0.5 / (len(label) - label.sum()))
+    share = np.where(label == 1, BLOCKED_SHARE / label.sum(), (1 - BLOCKED_SHARE) / (len(label) - label.sum()))
     weights, bias = np.zeros(1 << BITS), 0.0
     for step in range(STEPS):
         margin = np.bincount(owner, weights[features] * value, len(label)) + bias

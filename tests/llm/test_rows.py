@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, html_text, jaccard, leaks, lm_scores, pii, quality, queries, segmentation, sharding, urls
+from factorlab.llm import (exact_dedup, html_text, jaccard, labelled_urls, leaks, lm_scores, pii, quality, queries,
+                           segmentation, sharding, urls)
 from factorlab.session import new_output_dir
 
 WORDS = "red green blue stone river cloud north south light water paper glass field house seven early".split()
@@ -267,3 +268,34 @@ def test_urls(spark):
     assert all(found[u]["rule"] == rule for u, rule in rows)
     assert (found["http://spam99.org/"]["verdict"], found["http://news99.org/"]["verdict"]) == ("block", "allow")
     assert urls.judge(table.limit(0), urls.fit(labelled.limit(0)), rules).count() == 0
+
+
+def test_urls_of_unknown_sites(spark):
+    wanted = """https://www.bbc.co.uk/news/science-environment https://github.com/apache/spark https://www.nhs.uk/conditions/asthma/
+        https://fr.wiktionary.org/wiki/maison https://www.sueddeutsche.de/kultur/theater https://www.cambridge.org/core/journals
+        https://www.lego.com/en-us/themes https://www.aljazeera.com/news/2022/3/1/floods https://www.berkeley.edu/research
+        https://www.bonappetit.com/recipe/roast-chicken https://www.space.com/saturn-rings https://www.nobelprize.org/prizes/physics/
+        https://www.tate.org.uk/art/artists https://www.sncf.com/fr/itineraire https://golang.org/doc/effective_go
+        https://www.audubon.org/field-guide/bird/osprey https://www.irs.gov/forms-instructions https://www.ted.com/talks
+        https://vimeo.com/channels/documentaries https://www.heise.de/ratgeber/""".split()
+    # Made up for the test.
+    unwanted = """http://grand-casino-spins.net/bonus http://viagra-online-pharmacy.org/buy http://xxx-tube-girls.net/porn
+        http://instant-payday-cash.org/loans http://replica-watches-shop.net/rolex http://crack-serial-download.org/keygen
+        http://account-verify-login.net/secure http://adserver-click.net/track http://cheap-backlinks-seo.org/buy
+        http://sexy-webcams.net/live http://win-free-iphone.org/claim http://poker-slots-bonus.org/play
+        http://weightloss-pills-buy.net/trial http://crypto-profit-doubler.org/invest http://torrent-free-movies.net/watch
+        http://buy-instagram-likes.net/cheap http://bestbetting-odds.org/football http://cheap-meds-rx.net/order
+        http://adult-hookup-dating.org/tonight http://lottery-winner-prize.net/claim""".split()
+    known = {u.split("/")[2] for u in labelled_urls.WANTED + labelled_urls.UNWANTED}
+    assert known.isdisjoint(u.split("/")[2] for u in wanted + unwanted)
+    table = spark.createDataFrame([(u, v) for v, us in (("allow", wanted), ("block", unwanted)) for u in us], "url string, right string")
+    found = urls.judge(table, urls.fit(queries.labelled_urls(spark)), {}).collect()
+    for verdict in ("allow", "block"):
+        assert sum(r["verdict"] == verdict == r["record"]["right"] for r in found) >= 0.8 * 20
+
+
+def test_long_and_repeated_urls(spark):
+    long = "http://a.org/" + "x/" * 100_000
+    table = spark.createDataFrame([(long,), (long,), ("http://a.org/",), ("http://a.org/",)], "url string")
+    rows = urls.judge(table, urls.fit(queries.labelled_urls(spark)), {}).collect()
+    assert len(rows) == 4 and len({(r["path"], r["score"]) for r in rows}) == 2
