@@ -150,6 +150,22 @@ def test_leaks_of_a_part(spark, docs):
     assert {k: v for k, v in found.items() if v} == {20: [5]}
 
 
+def test_leaks_with_replaced_words(spark):
+    import random
+    # Made up for the test: texts of a large vocabulary with frequent and rare words.
+    draw = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(20_000)]
+    weights = [1 / (i + 3) for i in range(20_000)]
+    text = lambda n: draw.choices(vocabulary, weights, k=n)
+    items = [text(draw.randint(15, 60)) for _ in range(100)]
+    changed = [[w if draw.random() > 0.2 else text(1)[0] for w in item] for item in items]
+    rows = [(i, " ".join([*text(80), *words, *text(80)])) for i, words in enumerate(changed + [text(40) for _ in range(900)])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r["record"]["doc_id"], x["item_id"]) for r in leaks.find(table, bench, leaks.fit(table)).collect() for x in r["leaks"]}
+    assert all(doc == item for doc, item in found) and len(found) >= 90
+
+
 def test_language_model_scores(docs, empty, monkeypatch):
     import math
     monkeypatch.setattr(lm_scores, "COMMON", 12)
