@@ -13,7 +13,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from factorlab.operators import cleaning
+from factorlab.operators import cleaning, merge
 from factorlab.operators.merge import merge_by_day, merged_table
 from factorlab.streaming import feeds
 from tests.helpers import same_rows
@@ -117,6 +117,48 @@ def test_merge_takes_rows_that_arrive_later_on_a_merged_day(spark, feed, scratch
     assert same_rows(record.collect(), whole.collect())
 
 
+def test_merge_resumes_at_the_date_where_it_stopped(spark, feed, scratch, monkeypatch):
+    feed = feed.where(F.col("ingested_at") < "2024-01-05")
+    target, passes, merge_dates = os.path.join(scratch, "merged"), [], merge.merge_dates
+
+    def stop_at_third(spark, feed, target, sizes):
+        if len(passes) == 2:
+            raise RuntimeError("stopped")
+        passes.append(list(sizes))
+        merge_dates(spark, feed, target, sizes)
+
+    monkeypatch.setattr(merge, "merge_dates", stop_at_third)
+    with pytest.raises(RuntimeError):
+        merge_by_day(spark, feed, target, rows_at_once=1)
+    done = [d for dates in passes for d in dates]
+    until = feed.where(F.to_date("ingested_at") <= F.lit(done[-1]))
+    assert same_rows(merged_table(spark, target).collect(), cleaning.latest_ratings(until).collect())
+    monkeypatch.setattr(merge, "merge_dates", lambda *a: (passes.append(list(a[3])), merge_dates(*a)))
+    record = merge_by_day(spark, feed, target, rows_at_once=1)
+    dates = [d for own in passes for d in own]
+    assert len(dates) == len(set(dates)) and dates == sorted(dates) and len(dates) > 3
+    assert same_rows(record.collect(), merge_by_day(spark, feed, os.path.join(scratch, "at-once")).collect())
+    assert same_rows(merged_table(spark, target).collect(), cleaning.latest_ratings(feed).collect())
+
+
+def test_late_rows_of_a_merged_day_survive_a_stop(spark, feed, scratch, monkeypatch):
+    feed = feed.where(F.col("ingested_at") < "2024-01-05")
+    target, merge_dates = os.path.join(scratch, "merged"), merge.merge_dates
+    merge_by_day(spark, feed.where("user_id % 2 = 0 or ingested_at >= '2024-01-03'"), target)
+
+    def only_first(*given):
+        merge_dates(*given)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(merge, "merge_dates", only_first)
+    with pytest.raises(RuntimeError):
+        merge_by_day(spark, feed, target, rows_at_once=100)
+    monkeypatch.undo()
+    record = merge_by_day(spark, feed, target)
+    assert same_rows(record.collect(), merge_by_day(spark, feed, os.path.join(scratch, "at-once")).collect())
+    assert same_rows(merged_table(spark, target).collect(), cleaning.latest_ratings(feed).collect())
+
+
 def test_movie_stats_survive_restart(spark, feed, scratch):
     src, target, ckpt = (os.path.join(scratch, x) for x in ("src", "target", "ckpt"))
     write_files(feed.where(F.col("ingested_at") < "2024-01-08"), src + "/a", 2)
