@@ -103,9 +103,13 @@ def top_concentration(clean: DataFrame, key: str = "movie_id", k: int = 20) -> D
     ).withColumn("cumulative_share", F.sum("share").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct values per key; repeats never change a sketch."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("approx_distinct"))
+def approx_distinct(df: DataFrame, key: str, value: str, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct values per key; repeats never change a sketch.
+
+    A sketch has 2 to the power of ``precision`` registers once it needs them (a standard
+    error of 0.8% at 14); a key with few values takes a few bytes.
+    """
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)).alias("approx_distinct"))
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, quantiles: list[float],

@@ -141,11 +141,11 @@ def movie_concentration_top20(spark: SparkSession, base: str, k: int = 20) -> Da
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct raters per movie over the raw feed rows with valid ids, estimated by HyperLogLog++."""
+    """Distinct raters per movie over the raw feed rows with valid ids, estimated by HyperLogLog sketches."""
     feed = tables.movie_ratings(spark, base)
     ok = F.col("user_id").between(1, 2147483647) & F.col("movie_id").between(1, 2147483647)
     rows = feed.where(ok).select(F.col("movie_id").cast("int").alias("movie_id"), "user_id")
-    return profiles.approx_distinct(rows, "movie_id", "user_id", rsd=0.01).withColumnRenamed(
+    return profiles.approx_distinct(rows, "movie_id", "user_id").withColumnRenamed(
         "approx_distinct", "approx_raters")
 
 

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from factorlab.operators.profiles import approx_distinct
 from factorlab.plans import associations, ratings
 from factorlab.plans.common import clean_associations, clean_ratings
 from factorlab.sources import tables
@@ -52,3 +53,11 @@ def test_distinct_raters_within_bound(spark, odd):
     errors = [abs(est[m] - n) / n for m, n in exact.items()]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
+
+
+def test_sketches_of_keys_with_few_values_stay_small(spark):
+    rows = spark.range(3000).selectExpr("cast(id % 1000 as int) as k", "id as v")
+    found = approx_distinct(rows.unionByName(rows), "k", "v")
+    assert {r.approx_distinct for r in found.collect()} == {3}
+    # Buffers of a fixed size would take 13 KB a key in every task.
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
