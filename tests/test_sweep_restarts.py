@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from factorlab.operators import factorization as fz
 from factorlab.operators.sweeps import rank_sweep
 from factorlab.plans import sweeps
 
@@ -41,3 +42,19 @@ def test_objective_never_rises_with_iterations(spark, small):
 def test_scoring_training_pairs_raises_the_auc(spark, small):
     auc = {r.protocol: r.auc for r in sweeps.association_holdout_auc(spark, small).collect()}
     assert auc["with_train_20"] > auc["holdout_20"] > 0.5
+
+
+def test_fits_drop_shuffle_files_every_few_iterations(spark):
+    assert 1 <= fz.make_als(spark, 2, max_iter=100).getCheckpointInterval() <= 5
+
+
+def test_pairs_are_not_shuffled_with_factors(spark):
+    rows = spark.range(400).selectExpr("cast(id % 20 as int) as user_id", "cast(id % 19 as int) as item_id", "cast(id % 5 as double) as rating")
+    model = fz.fit(rows, 2, 2, item="item_id")
+    was = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fz.score(model, rows, "user_id", "item_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
+    assert plan.count("BroadcastHashJoin") == 1
