@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from factorlab.operators import factorization as fz
+from factorlab.operators import sweeps as operators
 from factorlab.operators.sweeps import rank_sweep
 from factorlab.plans import sweeps
 
@@ -33,6 +34,24 @@ def test_other_parameters_or_rows_never_return_stored_results(spark, scratch):
     assert errors(train, 0.05) == first and len(os.listdir(table)) == 3
 
 
+def test_fits_on_many_rows_run_one_at_a_time(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(u, i, float((u * i) % 5)) for u in range(12) for i in range(9)],
+                                 "user int, item int, rating double")
+    running, most, fit = [], [], operators.rank_metrics
+
+    def watched(*given):
+        running.append(1)
+        most.append(len(running))
+        found = fit(*given)
+        running.pop()
+        return found
+
+    monkeypatch.setattr(operators, "rank_metrics", watched)
+    monkeypatch.setattr(operators, "ROWS_AT_ONCE", 100, raising=False)
+    found = rank_sweep(rows, rows, (1, 2, 3), os.path.join(scratch, "sweep"), "user", "item", "rating", max_iter=2)
+    assert found.count() == 3 and max(most) == 1
+
+
 def test_objective_never_rises_with_iterations(spark, small):
     rows = sweeps.iteration_sweep(spark, small, iterations=(1, 2, 5, 10)).orderBy("max_iter").collect()
     values = [r.objective for r in rows]
