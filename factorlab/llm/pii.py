@@ -8,7 +8,7 @@ proposals kept out of the fit, selects those to redact. Matches that pass their
 rule are always kept.
 
 No labelled spans exist, so the trees learn from the rules' own checks (digit
-counts, check digit, number ranges) on a bounded sample of the corpus. All work,
+counts, check digit, number ranges) on all texts of the corpus. All work,
 scoring included, is column expressions: the trees become CASE expressions
 inside the text's row, so spans are never shuffled.
 """
@@ -19,10 +19,11 @@ from dataclasses import dataclass, field as attribute
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlab.llm.rows import about, as_records, text_of
+from factorlab.llm.rows import as_records, text_of
+from factorlab.plans.common import write_result
 
 KINDS = ("email", "ip", "card", "phone")
 # Each rule matches from the start of a run or the end of the last match, so long runs are read once.
@@ -39,8 +40,6 @@ NARROW = {
     "phone": r"\+[0-9]{1,3}[\x20-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20-]?[0-9]{3,4}[\x20-]?[0-9]{3,4}(?![0-9])",
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-SAMPLE = 4_000  # proposals that the trees are fitted and the thresholds set on
-TEXTS = 50_000  # texts that proposals are drawn from
 PRECISION = 0.98
 SPAN = "struct<kind:string,start:int,end:int,valid:boolean,features:array<double>>"
 
@@ -131,38 +130,36 @@ def tree_sql(node) -> str:
             f"THEN {tree_sql(node.leftChild())} ELSE {tree_sql(node.rightChild())} END")
 
 
-def fit(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> SpanModel:
-    """Fit trees and thresholds on at most ``sample`` proposals from about ``TEXTS`` texts.
+def fit(docs: DataFrame, text_col: str = "text") -> SpanModel:
+    """Fit trees on the proposals of all texts, and set thresholds on a quarter of them kept out of the fit.
 
-    Both are drawn by a hash of text and place. Without proposals of
-    both outcomes there is nothing to learn; the model then adds no span.
+    Equal proposals count as one row with a weight, so the fit's table grows with
+    the formats found, not with the texts. Without proposals of both outcomes
+    there is nothing to learn; the model then adds no span.
     """
-    texts = about(as_records(docs).select(text_of(text_col).alias("text")), TEXTS, "text")
-    drawn = (
-        propose(texts.where(F.col("text").rlike("[0-9@]")))
-        .select(F.xxhash64("text").alias("draw"), F.explode("proposed").alias("x")).select("draw", "x.*")
-        .orderBy(F.xxhash64("draw", "start", "end", "kind")).limit(sample)
-        .select("kind", F.col("valid").cast("double").alias("label"), "features",
-                (F.pmod(F.xxhash64("draw", "start"), F.lit(4)) == 0).alias("held"))
-    ).toPandas()
-    used = drawn[~drawn.held]
-    if used.label.nunique() < 2:
+    texts = as_records(docs).select(text_of(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    held = F.pmod(F.xxhash64("draw", "x.start"), F.lit(4)) == 0
+    found = propose(texts).select(F.xxhash64("text").alias("draw"), F.explode("proposed").alias("x")).groupBy(
+        F.col("x.kind").alias("kind"), F.col("x.valid").cast("double").alias("label"),
+        F.col("x.features").alias("features"), held.alias("held"))
+    rows = write_result(docs.sparkSession, found.agg(F.count("*").cast("double").alias("weight")), "span-proposals")
+    used = rows.where("not held")
+    if used.select("label").distinct().count() < 2:
         return SpanModel()
-    rows = docs.sparkSession.createDataFrame(drawn, "kind string, label double, features array<double>, held boolean")
-    train = rows.where("not held").select("label", array_to_vector("features").alias("features")).coalesce(1)
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=5).fit(train)
+    train = used.select("label", "weight", array_to_vector("features").alias("features"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=5, weightCol="weight").fit(train)
     trees = zip(model.treeWeights, model.trees)
     margin = " + ".join(f"{w!r}D * ({tree_sql(t._call_java('rootNode'))})" for w, t in trees)
-    held = rows.where("held").select("kind", "label", F.struct("features").alias("x")).selectExpr(
-        "kind", "label", f"{margin} as score").toPandas()
-    thresholds = {}
-    for kind, own in held.sort_values("score", ascending=False, kind="stable").groupby("kind"):
-        # The least score at which this and all better proposals reach the precision, ties included.
-        levels = own.groupby("score").label.agg(["sum", "count"]).sort_index(ascending=False).cumsum()
-        good = levels[levels["sum"] >= PRECISION * levels["count"]]
-        if len(good):
-            thresholds[kind] = float(good.index.min())
-    return SpanModel(margin, thresholds)
+    levels = (
+        rows.where("held").select("kind", "label", "weight", F.struct("features").alias("x"))
+        .selectExpr("kind", "label * weight as valid", "weight", f"{margin} as score")
+        .groupBy("kind", "score").agg(F.sum("valid").alias("valid"), F.sum("weight").alias("weight"))
+    )
+    # The least score at which this and all better proposals reach the precision, ties included.
+    better = Window.partitionBy("kind").orderBy(F.desc("score"))
+    good = levels.select("kind", "score", (F.sum("valid").over(better) >= PRECISION * F.sum("weight").over(better)).alias("good"))
+    least = good.where("good").groupBy("kind").agg(F.min("score").alias("score")).orderBy("kind").collect()
+    return SpanModel(margin, {r["kind"]: r["score"] for r in least})
 
 
 def find(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:

@@ -111,6 +111,13 @@ def test_personal_data(docs, empty):
     assert clean == "write to [email] or [ip]"
 
 
+def test_personal_data_model_learns_from_every_text(spark):
+    # Made-up numbers and addresses: very many of one kind and a few of another.
+    cards = spark.range(9000).selectExpr("concat('card ', cast(4000000000000000 + id * 7919 as string)) as text")
+    emails = spark.range(8).selectExpr("concat('write to user', id, '@example.org') as text")
+    assert set(pii.fit(cards.unionByName(emails)).thresholds) == {"card", "email"}
+
+
 def test_quality_holds_out(spark, docs, empty):
     rows = [(i, " ".join((w.upper() + "!!") if i % 3 == 0 else w + str(i) for w in WORDS[i % 9:]), None, None) for i in range(240)]
     table = spark.createDataFrame(rows, SCHEMA)
