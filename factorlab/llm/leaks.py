@@ -2,7 +2,7 @@
 
 Passages of documents and items are compared in a latent space, the leading
 directions of the corpus's TF-IDF passages, found by a randomised singular value
-decomposition over a bounded sample. Pairs with a high cosine are candidates.
+decomposition over all of them. Pairs with a high cosine are candidates.
 A candidate counts when the item's words appear in order near the passage
 (longest common subsequence); with fewer of them in order it is a paraphrase, and
 counts only if the item's answer is there too. An unbroken run of ``RUN`` words of the
@@ -24,17 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.llm import words as W
-from factorlab.llm.rows import about, as_records, text_of
-from factorlab.llm.sums import total
-from factorlab.plans.common import write_result
+from factorlab.llm.rows import as_records, text_of
+from factorlab.llm.sums import total_of_tasks
 
 BITS = 16
 RANK, EXTRA = 32, 16  # latent dimensions, and further ones that the decomposition tries
-SAMPLE = 4_000  # documents whose passages the latent space is fitted on
 STEP, STEPS = 5, 3  # passages of 15 words begin at every fifth word
 COSINE = 0.6
 COMMON = 1e-3
-SUMMED = 6  # tasks that add up the sample's matrices
+SUMMED = 8  # tasks at most that add up the passages' matrices, each of which they write once
 VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.5, 0.5  # shares of an item's words in order, and of its answer's words
 RUN = 25  # words of an item in one piece that are no chance
 MAX_ITEMS = 200_000
@@ -58,6 +56,27 @@ def passage_starts(text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text_at[owner] + STEP * place, owner
 
 
+def in_steps(term: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms in rows of ``STEP`` words, filled up at the end of each text, and whether a passage begins at a row.
+
+    Texts with words have ``STEPS`` rows at least. The last rows, which no whole passage follows, are left out of the second array.
+    """
+    length = np.diff(text_at)
+    rows = np.where(length > 0, np.maximum(STEPS, -(-length // STEP)), 0)
+    last = np.cumsum(rows)
+    steps = np.full(int(last[-1]) * STEP, 1 << BITS)
+    steps[np.arange(len(term)) + np.repeat((last - rows) * STEP - text_at[:-1], length)] = term
+    begins = np.ones(int(last[-1]), bool)
+    for i in range(1, STEPS):
+        begins[last[rows > 0] - i] = False
+    return steps.reshape(-1, STEP), begins[:1 - STEPS]
+
+
+def in_passages(values: np.ndarray) -> np.ndarray:
+    """Sum over ``STEPS`` rows from each row on."""
+    return sum(values[i:len(values) - STEPS + 1 + i] for i in range(STEPS))
+
+
 def sums_at(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of the values of each passage."""
     running = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, 0, dtype=np.float64)])
@@ -79,8 +98,8 @@ class LatentSpace:
         return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
 
-def fit(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> LatentSpace:
-    """Term weights from all documents; latent directions from about ``sample`` of them."""
+def fit(docs: DataFrame, text_col: str = "text") -> LatentSpace:
+    """Term weights and latent directions from the passages of all documents."""
     texts = as_records(docs).select(text_of(text_col).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,34 +113,38 @@ def fit(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> Latent
     seen[counts["term"].to_numpy()] = counts["times"].to_numpy()
     # A word rarely occurs twice in 15 words, so its occurrences stand for the passages that have it.
     weight = np.maximum(0, np.log(COMMON * (seen.sum() + 1) / (seen + 1))).astype(np.float32)
-    # Stored first, so that its few rows lie in few partitions and each makes one partial sum.
-    drawn = write_result(docs.sparkSession, about(texts, sample, "text"), "passage-sample").coalesce(SUMMED)
+    passages = texts.coalesce(SUMMED)
 
     def spread(basis: np.ndarray, gram: bool):
         """For passages A: A'(A basis), or the small product (A basis)'(A basis)."""
-        def measure(batch: pa.Array) -> np.ndarray:
-            out = np.zeros((basis.shape[1],) * 2 if gram else basis.shape)
-            for _, _, term, text_at in terms(batch):
-                starts, owner = passage_starts(text_at)
-                ends = np.minimum(starts + STEP * STEPS, text_at[owner + 1])
-                scale = 1 / np.sqrt(np.maximum(1e-9, sums_at(weight[term] ** 2, starts, ends)))
-                placed = sums_at(basis[term] * weight[term, None], starts, ends) * scale[:, None]
+        # The last row stands for places without a word.
+        placing = np.append(basis * weight[:, None], np.zeros((1, basis.shape[1]), np.float32), 0)
+        mass = np.append(weight ** 2, np.float32(0))
+
+        def measure(batches: Iterator[pa.Array]) -> np.ndarray:
+            out = np.zeros((basis.shape[1],) * 2 if gram else placing.shape)
+            for _, _, term, text_at in (t for batch in batches for t in terms(batch)):
+                if not len(term):
+                    continue
+                steps, begins = in_steps(term, text_at)
+                scale = begins / np.sqrt(np.maximum(1e-9, in_passages(mass[steps].sum(1, np.float64))))
+                by_row = sum((placing[steps[:, i]] for i in range(STEP)), np.zeros((len(steps), basis.shape[1])))
+                placed = in_passages(by_row) * scale[:, None]
                 if gram:
                     out += placed.T @ placed
                     continue
-                back = np.zeros((len(term) + 1, basis.shape[1]))
-                np.add.at(back, starts, placed * scale[:, None])
-                np.add.at(back, ends, -placed * scale[:, None])
-                order = np.argsort(term, kind="stable")
-                own, first = np.unique(term[order], return_index=True)
-                if len(own):
-                    out[own] += np.add.reduceat((np.cumsum(back, 0)[:-1] * weight[term, None])[order], first)
-            return out
+                placed *= scale[:, None]
+                back = np.zeros((len(steps), basis.shape[1]))
+                for i in range(STEPS):
+                    back[i:i + len(placed)] += placed
+                own, place = np.unique(steps.ravel(), return_inverse=True)
+                out[own] += np.stack([np.bincount(place, np.repeat(b, STEP), len(own)) for b in back.T], 1)
+            return out if gram else out[:-1] * weight[:, None]
         return measure
 
     start = np.random.default_rng(3).standard_normal((1 << BITS, RANK + EXTRA)).astype(np.float32)
-    basis = np.linalg.qr(total(drawn, spread(start, False), start.shape))[0].astype(np.float32)
-    _, turned = np.linalg.eigh(total(drawn, spread(basis, True), (RANK + EXTRA,) * 2))
+    basis = np.linalg.qr(total_of_tasks(passages, spread(start, False), start.shape))[0].astype(np.float32)
+    _, turned = np.linalg.eigh(total_of_tasks(passages, spread(basis, True), (RANK + EXTRA,) * 2))
     return LatentSpace(weight, (basis @ turned[:, ::-1][:, :RANK]).astype(np.float32))
 
 

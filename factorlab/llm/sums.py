@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame
 SLICES = 16
 
 
-def total(texts: DataFrame, measure: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of ``measure`` (a float64 array of the given shape) over the batches of the table's one text column."""
-    return total_of_tasks(texts, lambda batches: sum(map(measure, batches), np.zeros(shape)), shape)
-
-
 def total_of_tasks(texts: DataFrame, measure: Callable[[Iterator[pa.Array]], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Sum of ``measure``, which takes all of a task's batches of the table's one text column, over all tasks.
 

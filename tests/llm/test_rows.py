@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +120,16 @@ def test_personal_data_model_learns_from_every_text(spark):
     assert set(pii.fit(cards.unionByName(emails)).thresholds) == {"card", "email"}
 
 
+def test_latent_space_covers_every_text(spark):
+    # Twenty made-up texts with words of their own among thousands of texts of very frequent words.
+    own = [" ".join(f"w{i}x{j}" for j in range(8)) for i in range(20)]
+    frequent = spark.range(9000).selectExpr("concat_ws(' ', array_repeat(concat('many', id % 50), 20)) as text")
+    space = leaks.fit(frequent.unionByName(spark.createDataFrame([(t,) for t in own], "text string")))
+    for _, _, term, _ in leaks.terms(pa.array(own)):
+        placed = np.linalg.norm(space.directions[term], axis=1)
+        assert (space.weight[term] > 0).all() and (placed > 1e-3).all()
+
+
 def test_quality_holds_out(spark, docs, empty):
     rows = [(i, " ".join((w.upper() + "!!") if i % 3 == 0 else w + str(i) for w in WORDS[i % 9:]), None, None) for i in range(240)]
     table = spark.createDataFrame(rows, SCHEMA)
