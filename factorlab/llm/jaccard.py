@@ -32,14 +32,14 @@ from pyspark.sql import functions as F
 
 from factorlab.llm import words as W
 from factorlab.llm.components import components
-from factorlab.llm.rows import about, as_records, field, text_of
+from factorlab.llm.rows import as_records, field, text_of
 from factorlab.plans.common import write_result
 
 SHINGLE_BITS = 48
 FAMILY_BYTES = 32 << 20  # text of one task; larger families are split around pivots
 PIVOTS = 12
 LEVEL_GROWTH = 1.4
-COMMON_SAMPLE, COMMON_TEXTS = 6_000, 4  # shingles in so many texts of a sample are common
+COUNTED, COMMON_TEXTS = 6_000, 4  # shingles in 4 of 6,000 different texts are common
 MOST_COMMON = 100_000  # bounds what each task holds; further ones stay in the parts
 
 
@@ -144,18 +144,41 @@ def local_stars(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """Sorted shingles that many texts share, judged by a sample; they only steer how texts are grouped."""
+    """Sorted shingles that many texts share; they only steer how texts are grouped.
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, keys in _sets_of(batch.column(0), size):
-                own = keys & np.uint64((1 << SHINGLE_BITS) - 1)
-                yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int64))], ["shingle"])
-
-    # Copies of one text are no sign of a common passage.
-    drawn = about(texts.select("text", "content"), COMMON_SAMPLE, "content").dropDuplicates(["content"]).select("text")
-    counts = drawn.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_TEXTS)
-    found = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow()
+    Each task counts the shingles of its own texts, in runs of at least ``COUNTED``. A shingle
+    that is common among all texts is so in at least one run, so none is missed.
+    """
+
+    def frequent(sets: list[np.ndarray], n: int) -> pa.RecordBatch:
+        shingle, times = np.unique(np.concatenate(sets), return_counts=True)
+        often = times >= max(COMMON_TEXTS, COMMON_TEXTS * n / COUNTED)
+        return pa.RecordBatch.from_arrays([pa.array(shingle[often].astype(np.int64)), pa.array(times[often])], ["shingle", "times"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A full run waits for the next one, so that a short rest is counted with it.
+        full, n_full, sets, n, seen = [], 0, [], 0, np.zeros(0, np.uint64)
+        for texts_, keys in (s for batch in batches for s in _sets_of(batch.column(0), size)):
+            # Copies of one text are no sign of a common passage.
+            whole = set_hashes(keys, texts_)[1]
+            fresh = np.zeros(texts_, bool)
+            fresh[np.unique(whole, return_index=True)[1]] = True
+            fresh &= ~np.isin(whole, seen)
+            seen = np.append(seen, whole[fresh])
+            own = keys[fresh[(keys >> np.uint64(SHINGLE_BITS)).astype(np.int64)]]
+            sets.append(own & np.uint64((1 << SHINGLE_BITS) - 1))
+            n += int(fresh.sum())
+            if n >= COUNTED:
+                if full:
+                    yield frequent(full, n_full)
+                full, n_full, sets, n, seen = sets, n, [], 0, seen[-n:]
+        if full or sets:
+            yield frequent(full + sets, n_full + n)
+
+    # Tasks with few texts would take chance repeats for common passages.
+    runs = texts.select("text").coalesce(max(1, texts.count() // COUNTED))
+    counts = runs.mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
+    found = counts.orderBy(F.desc("times"), "shingle").limit(MOST_COMMON).toArrow()
     return np.sort(found["shingle"].to_numpy()).astype(np.uint64)
 
 

@@ -6,8 +6,9 @@ indicators by dual coordinate descent. Beside words, the n-grams run over word
 shapes (case, punctuation, repetition of the word before), which carry over to
 words that the labelled texts lack.
 
-The model is fitted on a sample of labelled texts. Its size is bounded by the
-``sample`` argument, so the fit needs the same memory for any corpus.
+All labelled texts are dealt into parts of bounded size. Each part is fitted by
+one task, and the model is the mean of all parts' models, so the fit needs the
+same memory for any corpus.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.llm import words as W
-from factorlab.llm.rows import about, as_records, field, text_of
+from factorlab.llm.rows import as_records, field, text_of
+from factorlab.llm.sums import SCHEMA, sliced, total
 
-SAMPLE = 6_000  # labelled texts that a model is fitted on
+PART = 6_000  # labelled texts that one task fits a model on
 BITS = 18
 EPOCHS = 12
 COST = 0.1
@@ -37,17 +39,15 @@ _KIND[33] = 4
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weight of each indicator, and the scale from a margin to a probability."""
+    """Weight of each indicator and a constant, which add up to the log odds of class 1."""
 
     weights: np.ndarray
-    bias: float
-    slope: float
     offset: float
 
     def score(self, features: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
         """Probability of class 1 for each text."""
-        margin = np.bincount(owner, self.weights[features], texts) * norms(owner, texts) + self.bias
-        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
+        odds = np.bincount(owner, self.weights[features], texts) * norms(owner, texts) + self.offset
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def norms(owner: np.ndarray, texts: int) -> np.ndarray:
@@ -73,8 +73,8 @@ def indicators(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "quality", sample: int = SAMPLE) -> QualityModel:
-    """Fit on at most ``sample`` labelled texts, drawn by a hash of their identifier.
+        label_col: str = "quality", part: int = PART) -> QualityModel:
+    """Fit on all labelled texts, about ``part`` of them in each task.
 
     Labels other than 0 and 1 and rows without an identifier are passed over.
     With fewer than two classes among the labelled texts, every score is the
@@ -84,30 +84,30 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
         .where("id is not null and label in (0, 1)").dropDuplicates(["id"])
     )
-    drawn = about(known, 2 * sample, "id").orderBy(F.xxhash64("id"), "id").limit(sample)
+    parts = max(1, -(-known.count() // part))
 
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        out = []
-        for first, end, raw, at in W.slices(texts):
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
+        x = []
+        for first, end, raw, at in W.slices(rows["text"].combine_chunks()):
             features, owner = indicators(raw, at)
-            cuts = np.searchsorted(owner, np.arange(end - first + 1))
-            out += [features[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-        return pa.array(out, pa.binary())
+            x += np.split(features.astype(np.int32), np.searchsorted(owner, np.arange(1, end - first)))
+        model = fit_rows(x, rows["label"].to_numpy())
+        return pa.table([*sliced(np.append(model.weights, [model.offset, 1.0]))], ["part", "data"])
 
-    rows = (
-        as_records(docs).withColumn("id", field(id_col)).join(F.broadcast(drawn), "id")
-        .select("id", "label", packed(text_of(text_col)).alias("features"))
-    ).toArrow().sort_by("id")
-    x = [np.frombuffer(b.as_py(), np.int32) for b in rows["features"]]
-    return fit_rows(x, rows["label"].to_numpy())
+    rows = as_records(docs).withColumn("id", field(id_col)).join(known, "id").select(
+        F.pmod(F.xxhash64("id"), F.lit(parts)).alias("group"), "id", "label", text_of(text_col).alias("text"))
+    summed = total(rows.groupBy("group").applyInArrow(learn, SCHEMA))
+    if not len(summed):
+        return fit_rows([], np.zeros(0, np.int64))
+    return QualityModel(summed[:-2] / summed[-1], float(summed[-2] / summed[-1]))
 
 
 def fit_rows(x: list[np.ndarray], label: np.ndarray) -> QualityModel:
     """Fit on three quarters of the rows and scale margins to probabilities on the rest."""
     size = 1 << BITS
     share = (label.sum() + 1) / (len(label) + 2)
-    constant = QualityModel(np.zeros(size, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
+    constant = QualityModel(np.zeros(size), float(np.log(share / (1 - share))))
     order = np.random.default_rng(7).permutation(len(x))
     held, used = order[::4], np.setdiff1d(order, order[::4])
     if len(set(label[used])) < 2 or len(set(label[held])) < 2:
@@ -135,7 +135,7 @@ def fit_rows(x: list[np.ndarray], label: np.ndarray) -> QualityModel:
     weights *= ratio
     margin = np.array([weights[x[i]].sum() * scale[i] + bias for i in held])
     slope, offset = calibrate(margin, label[held])
-    return QualityModel(weights.astype(np.float32), bias, slope, offset)
+    return QualityModel(slope * weights.astype(np.float32).astype(np.float64), slope * bias + offset)
 
 
 def calibrate(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from factorlab.llm import (exact_dedup, html_text, jaccard, labelled_urls, leaks, lm_scores, pii, quality, queries,
                            segmentation, sharding, urls)
+from factorlab.llm import words as W
 from factorlab.session import new_output_dir
 
 WORDS = "red green blue stone river cloud north south light water paper glass field house seven early".split()
@@ -141,6 +142,25 @@ def test_quality_holds_out(spark, docs, empty):
     assert quality.score(empty, quality.fit(empty, labels.limit(0))).count() == 0
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Each text has one word that no other has.
+    rows = [(i, f"{'good' if i % 2 else 'bad'} text own{i}", None, None) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    model = quality.fit(spark.createDataFrame(rows, SCHEMA), labels, part=50)
+    own, _ = quality.indicators(*W.utf8(pa.array([f"own{i}" for i in range(400)])))
+    # A quarter of each part sets the scale of its model.
+    assert np.count_nonzero(model.weights[np.unique(own)]) > 250
+
+
+def test_common_shingles_are_counted_in_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "COUNTED", 100)
+    passages = [" ".join(f"p{k}w{j}" for j in range(3)) for k in range(20)]
+    texts = [f"{passages[i // 50]} a{i} b{i} c{i}" for i in range(1000)]
+    table = spark.createDataFrame([(t,) for t in texts + ["only copies here"] * 50], "text string").repartition(1).sortWithinPartitions("text")
+    keys = lambda rows: jaccard.shingle_sets(*W.utf8(pa.array(rows)), 3) & np.uint64((1 << jaccard.SHINGLE_BITS) - 1)
+    assert set(jaccard.common_shingles(table, 3)) == set(keys(passages))
+
+
 def test_leaks(spark, docs, empty):
     item = "which brown fox jumps quickly over seven lazy dogs near the old stone bridge at night"
     other = item.replace("quickly", "slowly").replace("old", "new")
