@@ -53,6 +53,22 @@ def test_top_items_with_many_ties_and_a_very_active_user(spark, monkeypatch, low
     assert len(got[7]) == 5 and set(got) == set(users)
 
 
+def test_search_scores_few_of_many_items():
+    rng = np.random.default_rng(5)
+    users, factors = rng.standard_normal((300, 4)), rng.standard_normal((40_000, 4))
+    scored = []
+
+    class Counted(recommend.Items):
+        def scores(self, users, group):
+            found = super().scores(users, group)
+            scored.append(found.size)
+            return found
+
+    top, ids = Counted(np.arange(len(factors)), factors).best(users, np.zeros(0, np.int64), 10)
+    assert (ids == np.argsort(-(users @ factors.T), axis=1)[:, :10]).all()
+    assert sum(scored) < 0.25 * users.shape[0] * factors.shape[0]
+
+
 def test_top_items_without_items_or_users(spark):
     some, none = spark.createDataFrame([(1, [1.0])], VECTORS), spark.createDataFrame([], VECTORS)
     seen = spark.createDataFrame([(1, 1)], "u int, i int")
