@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from factorlab.llm.sums import SCHEMA, sliced, total
 
 PART = 6_000  # labelled texts that one task fits a model on
 BITS = 18
+MOST_BITS = 1 << 27  # of the bitmap that tells which texts have a label
 EPOCHS = 12
 COST = 0.1
 
@@ -81,12 +83,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     share of class 1 (0.5 without any label).
     """
     known = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+        labels.select(F.col(id_col).try_cast(docs.schema[id_col].dataType).alias("id"), F.col(label_col).cast("int").alias("label"))
         .where("id is not null and label in (0, 1)").dropDuplicates(["id"])
     )
-    parts = max(1, -(-known.count() // part))
-
-    def learn(rows: pa.Table) -> pa.Table:
+    n_known = known.count()
+    group = F.pmod(F.xxhash64("id"), F.lit(max(1, -(-n_known // part)))).alias("group")
+
+    def learn(texts: pa.Table, known: pa.Table) -> pa.Table:
+        place = pc.index_in(texts["id"], known["id"].combine_chunks())
+        rows = texts.append_column("label", known["label"].take(place)).filter(place.is_valid())
+        if not len(rows):
+            return pa.table([[], []], pa.schema([("part", pa.int32()), ("data", pa.binary())]))
         rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
         x = []
         for first, end, raw, at in W.slices(rows["text"].combine_chunks()):
@@ -95,14 +102,28 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         model = fit_rows(x, rows["label"].to_numpy())
         return pa.table([*sliced(np.append(model.weights, [model.offset, 1.0]))], ["part", "data"])
 
-    rows = as_records(docs).withColumn("id", field(id_col)).join(known, "id").select(
-        F.pmod(F.xxhash64("id"), F.lit(parts)).alias("group"), "id", "label", text_of(text_col).alias("text"))
-    summed = total(rows.groupBy("group").applyInArrow(learn, SCHEMA))
+    texts = as_records(docs).select(field(id_col).alias("id"), text_of(text_col).alias("text"))
+    summed = total(likely_labelled(texts, known, n_known).select(group, "id", "text").groupBy("group").cogroup(
+        known.select(group, "id", "label").groupBy("group")).applyInArrow(learn, SCHEMA))
     if not len(summed):
         return fit_rows([], np.zeros(0, np.int64))
     return QualityModel(summed[:-2] / summed[-1], float(summed[-2] / summed[-1]))
 
 
+def likely_labelled(texts: DataFrame, known: DataFrame, n_known: int) -> DataFrame:
+    """All texts whose ``id`` is among the ``n_known`` of ``known``, and few others, without a shuffle of texts.
+
+    A bitmap of the known identifiers' hashes, of 16 MB at most, goes to every executor. With up to six million
+    identifiers, one in twenty of the other texts stays at most.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(min(MOST_BITS, 1 << (32 * n_known).bit_length())))
+    page, bit = F.bitmap_bucket_number(place).alias("page"), F.bitmap_bit_position(place)
+    bitmap = known.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.select("*", page, bit.cast("int").alias("bit")).join(F.broadcast(bitmap), "page").where(
+        F.getbit(byte, F.col("bit") % 8) == 1).select(*texts.columns)
+
+
 def fit_rows(x: list[np.ndarray], label: np.ndarray) -> QualityModel:
     """Fit on three quarters of the rows and scale margins to probabilities on the rest."""
     size = 1 << BITS

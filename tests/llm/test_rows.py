@@ -152,6 +152,20 @@ def test_quality_learns_from_every_labelled_text(spark):
     assert np.count_nonzero(model.weights[np.unique(own)]) > 250
 
 
+def test_texts_without_a_label_are_dropped_where_they_are_read(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id", "concat('text ', id) as text").unionByName(
+        spark.createDataFrame([(None, "no id"), (21, "again")], "id long, text string"))
+    for step in (7, 100_000):
+        known = spark.range(-4900, 5000, step).selectExpr("id", "1 as label")
+        likely = quality.likely_labelled(texts, known, known.count())
+        assert likely.join(known, "id").count() == texts.join(known, "id").count()
+        assert likely.join(known, "id", "left_anti").count() < 500
+        # Only the labels' identifiers are shuffled, never a text.
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", likely._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+        assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_common_shingles_are_counted_in_all_texts(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "COUNTED", 100)
     passages = [" ".join(f"p{k}w{j}" for j in range(3)) for k in range(20)]
